@@ -8,7 +8,7 @@ string schema cannot do.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A body counts only when it is one JSON object, with white space around it allowed.
@@ -32,14 +32,46 @@ def _path(name: str) -> str:
     return "$['" + name.replace("'", "\\'") + "']"
 
 
-def field(v: Column, name: str) -> Column:
+class Prepared:
+    """Stands for a body whose fields ``prepare`` already extracted into columns.
+
+    Passing ``P`` instead of the VARIANT column makes every helper below read
+    the extracted ``_f_<name>`` (sub-variant), ``_t_<name>`` (JSON type) and
+    ``_s_<name>`` (text) columns, so each field is looked up once per row and
+    the generated code stays small however many checks use it.
+    """
+
+
+P = Prepared()
+
+
+def prepare(df: DataFrame, names: list[str], v: str = "v") -> DataFrame:
+    """Extract the named fields of the VARIANT column ``v`` into helper columns."""
+    names = list(dict.fromkeys(names))
+    df = df.select("*", *[F.try_variant_get(F.col(v), _path(n), "variant").alias(f"_f_{n}") for n in names])
+    return df.select(
+        "*",
+        *[F.schema_of_variant(F.col(f"_f_{n}")).alias(f"_t_{n}") for n in names],
+        *[F.try_variant_get(F.col(f"_f_{n}"), "$", "string").alias(f"_s_{n}") for n in names],
+    )
+
+
+def drop_prepared(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c[:3] in ("_f_", "_t_", "_s_")])
+
+
+def field(v, name: str) -> Column:
     """The field as a VARIANT; SQL NULL when absent, a VARIANT null when JSON null."""
+    if v is P:
+        return F.col(f"_f_{name}")
     return F.try_variant_get(v, _path(name), "variant")
 
 
-def jtype(v: Column, name: str | None = None) -> Column:
+def jtype(v, name: str | None = None) -> Column:
     """JSON type of a field: NULL (absent), 'VOID' (null), 'BIGINT', 'DECIMAL(p,s)',
     'DOUBLE', 'STRING', 'BOOLEAN', 'OBJECT<...>' or 'ARRAY<...>'."""
+    if v is P and name is not None:
+        return F.col(f"_t_{name}")
     target = v if name is None else field(v, name)
     return F.schema_of_variant(target)
 
@@ -72,8 +104,10 @@ def is_whole_number(v: Column, name: str | None = None) -> Column:
     return F.coalesce(numeric & as_long.isNotNull() & (as_double == F.floor(as_double)), F.lit(False))
 
 
-def text(v: Column, name: str | None = None) -> Column:
+def text(v, name: str | None = None) -> Column:
     """The field as text: a string's content, a number's digits, NULL for null/absent."""
+    if v is P and name is not None:
+        return F.col(f"_s_{name}")
     target = v if name is None else field(v, name)
     return F.try_variant_get(target, "$", "string")
 
@@ -91,7 +125,7 @@ def is_truthy(v: Column, name: str) -> Column:
     falsy = (
         t.isNull()
         | (t == "VOID")
-        | ((t == "STRING") & (F.try_variant_get(f, "$", "string") == ""))
+        | ((t == "STRING") & (text(v, name) == ""))
         | ((t == "BOOLEAN") & ~F.coalesce(F.try_variant_get(f, "$", "boolean"), F.lit(True)))
         | (
             ((t == "BIGINT") | t.startswith("DECIMAL") | (t == "DOUBLE"))
@@ -110,7 +144,7 @@ def read_as(v: Column, name: str, dtype: str) -> tuple[Column, Column]:
     """
     t = jtype(v, name)
     f = field(v, name)
-    s = F.try_variant_get(f, "$", "string")
+    s = text(v, name)
     nullish = t.isNull() | (t == "VOID")
     if dtype in ("bigint", "int"):
         from_number = F.when(is_whole_number(v, name), F.try_variant_get(f, "$", dtype))
@@ -134,3 +168,16 @@ def read_as(v: Column, name: str, dtype: str) -> tuple[Column, Column]:
         raise ValueError(f"unsupported column type {dtype}")
     readable = nullish | value.isNotNull()
     return F.when(~nullish, value), F.coalesce(readable, F.lit(False))
+
+
+def read_fields(df: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
+    """Add ``_v_<name>`` (typed value) and ``_ok_<name>`` (readable) for prepared fields.
+
+    Each value is computed once in its own projection; checks that follow
+    refer to the columns instead of repeating the expression.
+    """
+    cols = []
+    for name, dtype in fields:
+        value, ok = read_as(P, name, dtype)
+        cols += [value.cast(dtype).alias(f"_v_{name}"), ok.alias(f"_ok_{name}")]
+    return df.select("*", *cols)
