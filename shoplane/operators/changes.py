@@ -30,6 +30,7 @@ class Change:
 
     tables: dict[str, DataFrame] = dc_field(default_factory=dict)
     outcomes: DataFrame | None = None
+    added: dict[str, DataFrame] = dc_field(default_factory=dict)
 
 
 def first_reason(checks: list[tuple[Column, str]]) -> Column:
