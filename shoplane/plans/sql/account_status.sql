@@ -1,6 +1,6 @@
 -- Login attempts resolved to an account and its state; no password is compared.
 WITH reqs AS (
-    SELECT DISTINCT request_id, body FROM api_request WHERE route IN ('POST /new_loginn', 'POST /loginn')
+    SELECT DISTINCT request_id, CASE WHEN json_valid(body) THEN body END AS body FROM api_request WHERE route IN ('POST /new_loginn', 'POST /loginn')
 ), probes AS (
     SELECT request_id,
            CASE WHEN regexp_full_match(body, '\s*\{[\s\S]*\}\s*') AND json_valid(body) AND json_type(body) = 'OBJECT'
