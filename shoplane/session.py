@@ -19,6 +19,9 @@ SESSION_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Request bodies are small but costly to parse; keep post-shuffle tasks
+    # from being merged below this size so parsing stays parallel.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
 }
