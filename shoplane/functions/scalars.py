@@ -114,3 +114,13 @@ def html_escape(c: Column | str) -> Column:
     for raw, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&#39;")):
         c = F.replace(c, F.lit(raw), F.lit(entity))
     return c
+
+
+def order_links(order_id: Column | str, base_url: str) -> Column:
+    """Shop, invoice and tracking links of an order."""
+    oid = col(order_id).cast("string")
+    return F.struct(
+        F.lit(base_url).alias("shop"),
+        F.concat(F.lit(f"{base_url}/invoice/"), oid).alias("invoice"),
+        F.concat(F.lit(f"{base_url}/orders/"), oid).alias("track"),
+    )

@@ -23,7 +23,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplane.functions.ranking import max_key, rank_within
@@ -115,7 +115,51 @@ def _accept_uploads(cand: DataFrame, images: DataFrame) -> DataFrame:
     return accepted
 
 
-def add_images(shop: Shop) -> Change:
+def _number_accepted(acc: DataFrame, images: DataFrame, legacy: bool) -> DataFrame:
+    """SortOrders of every accepted upload's files, folding each product's accepted uploads in order.
+
+    A product has at most ``QUOTA`` accepted uploads, so the folded array is
+    bounded by the quota.  The default numbers files after the gallery's highest
+    SortOrder (-1 when there is none).  ``legacy`` reproduces the original shop:
+    a highest SortOrder of 0 counts as none, and when the gallery is empty the
+    first file gets 0 without advancing the counter (0, 0, 1, ...).
+    """
+    stored = images.filter(F.col("ProductID").isNotNull()).groupBy(F.col("ProductID").alias("_sp")).agg(
+        F.count(F.lit(1)).alias("_count0"), F.max("SortOrder").alias("_m0")
+    )
+    per_product = acc.groupBy(F.col("ProductID").alias("_pp")).agg(
+        F.sort_array(F.collect_list(F.struct("request_id", "n"))).alias("_ups")
+    )
+    joined = per_product.join(stored, F.col("_pp") == F.col("_sp"), "left")
+    out_type = "array<struct<request_id:bigint,sorts:array<bigint>>>"
+    init = F.struct(
+        F.coalesce(F.col("_count0"), F.lit(0)).cast("bigint").alias("count"),
+        F.col("_m0").cast("bigint").alias("m"),
+        F.array().cast(out_type).alias("out"),
+    )
+
+    def step(st, up):
+        idx = F.sequence(F.lit(0), up["n"] - 1)
+        if legacy:
+            base = F.when(st["m"].isNull() | (st["m"] == 0), F.lit(0)).otherwise(st["m"] + 1)
+            sorts = F.when(
+                st["count"] == 0, F.transform(idx, lambda i: F.when(i == 0, F.lit(0)).otherwise(i - 1))
+            ).otherwise(F.transform(idx, lambda i: base + i))
+        else:
+            base = F.coalesce(st["m"], F.lit(-1)) + 1
+            sorts = F.transform(idx, lambda i: base + i)
+        sorts = sorts.cast("array<bigint>")
+        return F.struct(
+            (st["count"] + up["n"]).cast("bigint").alias("count"),
+            F.greatest(st["m"], F.array_max(sorts)).cast("bigint").alias("m"),
+            F.concat(st["out"], F.array(F.struct(up["request_id"].alias("request_id"), sorts.alias("sorts")))).cast(out_type).alias("out"),
+        )
+
+    folded = joined.select(F.explode(F.aggregate("_ups", init, step)["out"]).alias("_u"))
+    return folded.select(F.col("_u.request_id").alias("_nrid"), F.col("_u.sorts").alias("sorts"))
+
+
+def add_images(shop: Shop, legacy: bool = False) -> Change:
     """Apply every logged upload: checks, the quota, and numbering after the gallery's maximum."""
     work_dir(shop.spark)
     uploads = _upload_requests(shop).checkpoint(eager=True)
@@ -123,17 +167,16 @@ def add_images(shop: Shop) -> Change:
     accepted = _accept_uploads(cand, shop.product_image).withColumn("_accepted", F.lit(True))
     flagged = uploads.join(accepted, "request_id", "left")
     ok = F.coalesce(F.col("_accepted"), F.lit(False))
-    flagged = flagged.withColumn("reason", F.when(ok, F.lit(None)).otherwise(F.coalesce(F.col("reason"), F.lit("quota_exceeded"))))
-    top = shop.product_image.filter(F.col("ProductID").isNotNull()).groupBy(F.col("ProductID").alias("_tp")).agg(
-        F.max("SortOrder").alias("_m0")
+    flagged = flagged.withColumn(
+        "reason", F.when(ok, F.lit(None)).otherwise(F.coalesce(F.col("reason"), F.lit("quota_exceeded")))
     )
-    acc = flagged.filter(F.col("reason").isNull()).join(top, F.col("ProductID") == F.col("_tp"), "left")
-    before = Window.partitionBy("ProductID").orderBy("request_id").rowsBetween(Window.unboundedPreceding, -1)
-    acc = acc.withColumn(
-        "first_sort_order",
-        (F.coalesce(F.col("_m0"), F.lit(-1)) + F.coalesce(F.sum("n").over(before), F.lit(0)) + 1).cast("bigint"),
+    acc = flagged.filter(F.col("reason").isNull())
+    numbered = acc.join(_number_accepted(acc, shop.product_image, legacy), F.col("request_id") == F.col("_nrid"))
+    outcomes = flagged.join(
+        numbered.select(F.col("request_id").alias("_ar"), F.col("sorts")[0].alias("first_sort_order")),
+        F.col("request_id") == F.col("_ar"),
+        "left",
     )
-    outcomes = flagged.join(acc.select(F.col("request_id").alias("_ar"), "first_sort_order"), F.col("request_id") == F.col("_ar"), "left")
     is_ok = F.col("reason").isNull()
     outcomes = outcomes.select(
         "request_id",
@@ -141,18 +184,18 @@ def add_images(shop: Shop) -> Change:
         F.when(is_ok, F.lit(OK)).otherwise(F.lit(INVALID)).alias("status"),
         "reason",
         F.when(is_ok, F.col("n")).cast("int").alias("added"),
-        F.when(is_ok, F.col("first_sort_order")).alias("first_sort_order"),
+        F.when(is_ok, F.col("first_sort_order")).cast("bigint").alias("first_sort_order"),
     )
-    files = acc.select("request_id", "request_ts", "ProductID", "first_sort_order", F.posexplode("urls").alias("pos", "Image_url"))
+    files = numbered.select("request_id", "request_ts", "ProductID", "sorts", F.posexplode("urls").alias("pos", "Image_url"))
     files = rank_within(files, [], [F.col("request_id").asc(), F.col("pos").asc()], "_r")
     new_images = files.select(
         (max_key(shop.product_image, "ImageId") + F.col("_r")).cast("bigint").alias("ImageId"),
         "ProductID",
         "Image_url",
-        (F.col("first_sort_order") + F.col("pos")).cast("bigint").alias("SortOrder"),
+        F.col("sorts")[F.col("pos")].cast("bigint").alias("SortOrder"),
         F.col("request_ts").alias("UploadedAt"),
     )
-    return Change({"product_image": shop.product_image.unionByName(new_images)}, outcomes)
+    return Change({"product_image": shop.product_image.unionByName(new_images)}, outcomes, {"product_image": new_images})
 
 
 # --------------------------------------------------------------------------- covers

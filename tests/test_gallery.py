@@ -80,3 +80,19 @@ def test_a_rejected_upload_takes_no_slots(spark):
     )
     got = sorted((r.request_id, r.reason, r.first_sort_order) for r in G.add_images(shop).outcomes.collect())
     assert got == [(1, "quota_exceeded", None), (2, None, 3)]
+
+
+@pytest.mark.parametrize(
+    "stored, legacy, want",
+    [
+        ([], False, [0, 1, 2]),
+        ([], True, [0, 0, 1]),
+        ([(1, 7, 0)], False, [1, 2, 3]),
+        ([(1, 7, 0)], True, [0, 1, 2]),
+    ],
+)
+def test_upload_numbering(spark, stored, legacy, want):
+    shop = _shop(spark, stored, [(R.IMAGE_UPLOAD, "7", '{"files": ["a.jpg", "b.png", "c.jpeg"]}')])
+    change = G.add_images(shop, legacy=legacy)
+    got = sorted(r.SortOrder for r in change.added["product_image"].collect())
+    assert got == sorted(want)
