@@ -295,3 +295,130 @@ def delete_images(shop: Shop) -> Change:
         "request_id", "key", status.alias("status"), F.when(F.col("_done").isNotNull(), asset_public_id("_url")).alias("asset_id")
     )
     return Change({"product_image": table}, outcomes)
+
+
+# --------------------------------------------------------------------------- all gallery changes together
+
+_GALLERY_EVENTS = (
+    "g long, kind string, request_id long, ImageId long, SortOrder long, n int, ids array<long>, target long"
+)
+_GALLERY_OUT = "ProductID long, ImageId long, SortOrder long, accepted_rid long"
+
+
+def _replay_gallery(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One product: stored images, then its uploads, cover changes and deletes in request order."""
+    g = int(pdf["g"].iloc[0])
+    images = pdf[pdf["kind"] == "image"]
+    sort = {int(i): (None if pd.isna(s) else int(s)) for i, s in zip(images["ImageId"], images["SortOrder"])}
+    accepted = []
+    events = pdf[pdf["kind"] != "image"].sort_values("request_id")
+    for kind, rid, n, ids, target in zip(events["kind"], events["request_id"], events["n"], events["ids"], events["target"]):
+        if kind == "upload":
+            if len(sort) + int(n) > QUOTA:
+                continue
+            top = max((s for s in sort.values() if s is not None), default=-1)
+            for pos in range(int(n)):
+                sort[int(ids[pos])] = top + 1 + pos
+            accepted.append(int(rid))
+        elif kind == "cover":
+            t = int(target)
+            if t in sort:
+                for h in list(sort):
+                    if h != t and sort[h] == 0:
+                        sort[h] = h
+                sort[t] = 0
+        elif kind == "delete":
+            t = int(target)
+            if t in sort:
+                was_cover = sort.pop(t) == 0
+                if was_cover and sort:
+                    first = min(sort, key=lambda i: (sort[i] is not None, sort[i] if sort[i] is not None else 0, i))
+                    sort[first] = 0
+    rows = [(g, h, s, None) for h, s in sort.items()] + [(g, None, None, rid) for rid in accepted]
+    return pd.DataFrame(rows, columns=["ProductID", "ImageId", "SortOrder", "accepted_rid"]).astype(
+        {"ProductID": "int64", "ImageId": "Int64", "SortOrder": "Int64", "accepted_rid": "Int64"}
+    )
+
+
+def apply_gallery_changes(shop: Shop) -> Change:
+    """Replay all logged uploads, cover changes and deletes together, per product in request order.
+
+    A cover change or delete may name an image created by an earlier upload in
+    the same log, whose id depends on which uploads of every product were
+    accepted.  The replay therefore runs in rounds: each round numbers the
+    files of the uploads accepted so far first (those numbers are final once
+    the accepted set stops changing), routes every cover change and delete to
+    the product owning its image, and replays each product.  Rounds repeat
+    until the accepted uploads are the same twice in a row.  Requests naming no
+    image are no-ops; images of products missing from the catalog are kept.
+    """
+    spark = shop.spark
+    work_dir(spark)
+    images = shop.product_image
+    uploads = _upload_requests(shop).filter(F.col("reason").isNull()).checkpoint(eager=True)
+    files = uploads.select("request_id", "request_ts", "ProductID", F.posexplode("urls").alias("pos", "Image_url"))
+    targets = R.with_key(R.requests_of(shop.api_request, R.IMAGE_SET_COVER, R.IMAGE_DELETE)).select(
+        "request_id", F.when(F.col("route") == R.IMAGE_SET_COVER, "cover").otherwise("delete").alias("kind"), "key"
+    )
+    base = max_key(images, "ImageId")
+    stored_owner = images.filter(F.col("ProductID").isNotNull()).select(F.col("ImageId").alias("_oid"), F.col("ProductID").alias("_og"))
+    stored_events = images.filter(F.col("ProductID").isNotNull()).select(
+        F.col("ProductID").alias("g"), F.lit("image").alias("kind"), F.lit(None).cast("bigint").alias("request_id"),
+        "ImageId", "SortOrder", F.lit(None).cast("int").alias("n"), F.lit(None).cast("array<bigint>").alias("ids"),
+        F.lit(None).cast("bigint").alias("target"),
+    )
+    accepted_prev = spark.createDataFrame([], "request_id bigint")
+    seen: list[set] = []
+    while True:
+        flagged = files.join(accepted_prev.withColumn("_acc", F.lit(0)), "request_id", "left").withColumn(
+            "_acc", F.coalesce(F.col("_acc"), F.lit(1))
+        )
+        numbered = rank_within(flagged, [], [F.col("_acc").asc(), F.col("request_id").asc(), F.col("pos").asc()], "_r")
+        numbered = numbered.withColumn("guess", (base + F.col("_r")).cast("bigint")).checkpoint(eager=True)
+        owner = stored_owner.unionByName(numbered.select(F.col("guess").alias("_oid"), F.col("ProductID").alias("_og")))
+        routed = targets.join(owner, F.col("key") == F.col("_oid"), "inner").select(
+            F.col("_og").alias("g"), "kind", "request_id", F.lit(None).cast("bigint").alias("ImageId"),
+            F.lit(None).cast("bigint").alias("SortOrder"), F.lit(None).cast("int").alias("n"),
+            F.lit(None).cast("array<bigint>").alias("ids"), F.col("key").alias("target"),
+        )
+        upload_events = numbered.groupBy("request_id", "ProductID").agg(
+            F.sort_array(F.collect_list(F.struct("pos", "guess"))).alias("_f")
+        ).select(
+            F.col("ProductID").alias("g"), F.lit("upload").alias("kind"), "request_id",
+            F.lit(None).cast("bigint").alias("ImageId"), F.lit(None).cast("bigint").alias("SortOrder"),
+            F.size("_f").cast("int").alias("n"), F.transform("_f", lambda e: e["guess"]).alias("ids"),
+            F.lit(None).cast("bigint").alias("target"),
+        )
+        events = stored_events.unionByName(upload_events).unionByName(routed)
+        replayed = events.groupBy("g").applyInPandas(_replay_gallery, _GALLERY_OUT).checkpoint(eager=True)
+        accepted_now = replayed.filter(F.col("accepted_rid").isNotNull()).select(F.col("accepted_rid").alias("request_id"))
+        changed = (
+            accepted_now.exceptAll(accepted_prev).limit(1).count() + accepted_prev.exceptAll(accepted_now).limit(1).count()
+        )
+        if not changed:
+            break
+        signature = accepted_now.agg(F.count(F.lit(1)), F.sum("request_id"), F.sum(F.col("request_id") * F.col("request_id"))).first()
+        if tuple(signature) in [tuple(s) for s in seen]:
+            break
+        seen.append(tuple(signature))
+        accepted_prev = accepted_now.checkpoint(eager=True)
+    final = replayed.filter(F.col("ImageId").isNotNull())
+    new_meta = numbered.filter(F.col("_acc") == 0).select(
+        F.col("guess").alias("_nid"), F.col("Image_url").alias("_nurl"), F.col("request_ts").alias("_nts")
+    )
+    stored = images.select(F.col("ImageId").alias("_sid"), F.col("Image_url").alias("_surl"), F.col("UploadedAt").alias("_sts"))
+    table = (
+        final.join(stored, F.col("ImageId") == F.col("_sid"), "left")
+        .join(new_meta, F.col("ImageId") == F.col("_nid"), "left")
+        .select(
+            "ImageId",
+            "ProductID",
+            F.coalesce(F.col("_surl"), F.col("_nurl")).alias("Image_url"),
+            "SortOrder",
+            F.coalesce(F.col("_sts"), F.col("_nts")).alias("UploadedAt"),
+        )
+    )
+    untouched = images.filter(F.col("ProductID").isNull())
+    deleted_orphans = targets.filter(F.col("kind") == "delete").select(F.col("key").alias("_gone"))
+    table = table.unionByName(untouched.join(deleted_orphans, F.col("ImageId") == F.col("_gone"), "left_anti"))
+    return Change({"product_image": table}, None)

@@ -18,3 +18,7 @@ def set_cover(spark: SparkSession, root: str) -> DataFrame:
 
 def delete_images(spark: SparkSession, root: str) -> DataFrame:
     return G.delete_images(Shop(spark, root)).tables["product_image"]
+
+
+def apply_gallery_changes(spark: SparkSession, root: str) -> DataFrame:
+    return G.apply_gallery_changes(Shop(spark, root)).tables["product_image"]

@@ -151,3 +151,43 @@ def replay_register(users: list[dict], reqs: list[dict]) -> dict[int, tuple]:
             if id_number is not None:
                 ids.add(id_number)
     return out
+
+
+def replay_gallery_log(images: list[dict], products: set, reqs: list[dict], quota: int = 5) -> dict[int, tuple]:
+    """Uploads, cover changes and deletes in request order, with ids given out at insert time."""
+    rows = {i["ImageId"]: [i["ProductID"], i["SortOrder"]] for i in images}
+    next_id = max(rows, default=0) + 1
+    for r in reqs:
+        key = path_key(r["path_id"])
+        if r["route"] == "POST /api/products/:productId/images":
+            body = body_object(r["body"])
+            files = body.get("files") if body is not None else None
+            if body is None or key is None or not isinstance(files, list) or not 0 < len(files) <= quota:
+                continue
+            if not all(isinstance(f, str) and IMAGE_FILE.search(f) for f in files) or key not in products:
+                continue
+            mine = [s for p, s in rows.values() if p == key]
+            if len(mine) + len(files) > quota:
+                continue
+            top = max((s for s in mine if s is not None), default=-1)
+            for pos in range(len(files)):
+                rows[next_id] = [key, top + 1 + pos]
+                next_id += 1
+        elif r["route"] == "PUT /api/images/:imageId/set-cover":
+            if key not in rows:
+                continue
+            p = rows[key][0]
+            if p is not None:
+                for iid, (q, s) in rows.items():
+                    if q == p and iid != key and s == 0:
+                        rows[iid][1] = iid
+            rows[key][1] = 0
+        elif r["route"] == "DELETE /api/images/:imageId":
+            if key not in rows:
+                continue
+            p, s = rows.pop(key)
+            left = [i for i, (q, _) in rows.items() if p is not None and q == p]
+            if s == 0 and left:
+                first = min(left, key=lambda i: sort_key(rows[i][1], i))
+                rows[first][1] = 0
+    return {i: tuple(v) for i, v in rows.items()}

@@ -96,3 +96,13 @@ def test_upload_numbering(spark, stored, legacy, want):
     change = G.add_images(shop, legacy=legacy)
     got = sorted(r.SortOrder for r in change.added["product_image"].collect())
     assert got == sorted(want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_gallery_changes_together_equal_one_replay_of_the_log(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    table = G.apply_gallery_changes(Shop(spark, root)).tables["product_image"]
+    got = {r.ImageId: (r.ProductID, r.SortOrder) for r in table.collect()}
+    products = {p["ProductId"] for p in replay.table(root, "product")}
+    reqs = replay.requests(root, R.IMAGE_UPLOAD, R.IMAGE_SET_COVER, R.IMAGE_DELETE)
+    assert got == replay.replay_gallery_log(replay.table(root, "product_image"), products, reqs)
