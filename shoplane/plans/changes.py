@@ -96,3 +96,9 @@ def delete_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_requests(spark: SparkSession, root: str) -> DataFrame:
     return intake.parse_requests(Shop(spark, root).api_request)
+
+
+def apply_change_log(spark: SparkSession, root: str) -> DataFrame:
+    from shoplane.operators.changelog import apply_change_log as replay
+
+    return replay(Shop(spark, root)).outcomes
