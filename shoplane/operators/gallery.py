@@ -389,7 +389,9 @@ def apply_gallery_changes(shop: Shop) -> Change:
             F.size("_f").cast("int").alias("n"), F.transform("_f", lambda e: e["guess"]).alias("ids"),
             F.lit(None).cast("bigint").alias("target"),
         )
-        events = stored_events.unionByName(upload_events).unionByName(routed)
+        changing = upload_events.select("g").unionByName(routed.select("g")).distinct()
+        touched_images = stored_events.join(changing, "g", "left_semi")
+        events = touched_images.unionByName(upload_events).unionByName(routed)
         replayed = events.groupBy("g").applyInPandas(_replay_gallery, _GALLERY_OUT).checkpoint(eager=True)
         accepted_now = replayed.filter(F.col("accepted_rid").isNotNull()).select(F.col("accepted_rid").alias("request_id"))
         changed = (
@@ -402,13 +404,19 @@ def apply_gallery_changes(shop: Shop) -> Change:
             break
         seen.append(tuple(signature))
         accepted_prev = accepted_now.checkpoint(eager=True)
-    final = replayed.filter(F.col("ImageId").isNotNull())
+    replayed_products = replayed.select(F.col("ProductID").alias("_rp")).distinct()
+    kept = images.filter(F.col("ProductID").isNotNull()).join(
+        replayed_products, F.col("ProductID") == F.col("_rp"), "left_anti"
+    )
+    final = replayed.filter(F.col("ImageId").isNotNull()).select("ProductID", "ImageId", "SortOrder").unionByName(
+        kept.select("ProductID", "ImageId", "SortOrder")
+    )
     new_meta = numbered.filter(F.col("_acc") == 0).select(
         F.col("guess").alias("_nid"), F.col("Image_url").alias("_nurl"), F.col("request_ts").alias("_nts")
     )
     stored = images.select(F.col("ImageId").alias("_sid"), F.col("Image_url").alias("_surl"), F.col("UploadedAt").alias("_sts"))
     table = (
-        final.join(stored, F.col("ImageId") == F.col("_sid"), "left")
+        final.select("ProductID", "ImageId", "SortOrder").join(stored, F.col("ImageId") == F.col("_sid"), "left")
         .join(new_meta, F.col("ImageId") == F.col("_nid"), "left")
         .select(
             "ImageId",
