@@ -389,7 +389,7 @@ def apply_gallery_changes(shop: Shop) -> Change:
             F.size("_f").cast("int").alias("n"), F.transform("_f", lambda e: e["guess"]).alias("ids"),
             F.lit(None).cast("bigint").alias("target"),
         )
-        changing = upload_events.select("g").unionByName(routed.select("g")).distinct()
+        changing = upload_events.select("g").unionByName(routed.select("g")).distinct().checkpoint(eager=True)
         touched_images = stored_events.join(changing, "g", "left_semi")
         events = touched_images.unionByName(upload_events).unionByName(routed)
         replayed = events.groupBy("g").applyInPandas(_replay_gallery, _GALLERY_OUT).checkpoint(eager=True)
@@ -404,9 +404,8 @@ def apply_gallery_changes(shop: Shop) -> Change:
             break
         seen.append(tuple(signature))
         accepted_prev = accepted_now.checkpoint(eager=True)
-    replayed_products = replayed.select(F.col("ProductID").alias("_rp")).distinct()
     kept = images.filter(F.col("ProductID").isNotNull()).join(
-        replayed_products, F.col("ProductID") == F.col("_rp"), "left_anti"
+        changing.select(F.col("g").alias("_rp")), F.col("ProductID") == F.col("_rp"), "left_anti"
     )
     final = replayed.filter(F.col("ImageId").isNotNull()).select("ProductID", "ImageId", "SortOrder").unionByName(
         kept.select("ProductID", "ImageId", "SortOrder")
