@@ -72,10 +72,9 @@ def apply_change_log(shop: Shop) -> M.Change:
     placed, _ = K.place_orders(state)
     state = _settle(state, placed.tables)
     answered.append(_outcomes(placed.outcomes))
-    for family in (G.add_images, G.set_cover, G.delete_images):
-        answered.append(_outcomes(family(state).outcomes))
     gallery = G.apply_gallery_changes(state)
     state = state.with_tables(**gallery.tables)
+    answered.append(_outcomes(gallery.outcomes))
     decided = answered[0]
     for part in answered[1:]:
         decided = decided.unionByName(part)

@@ -302,7 +302,7 @@ def delete_images(shop: Shop) -> Change:
 _GALLERY_EVENTS = (
     "g long, kind string, request_id long, ImageId long, SortOrder long, n int, ids array<long>, target long"
 )
-_GALLERY_OUT = "ProductID long, ImageId long, SortOrder long, accepted_rid long"
+_GALLERY_OUT = "ProductID long, ImageId long, SortOrder long, accepted_rid long, event_rid long, event_status string"
 
 
 def _replay_gallery(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -310,33 +310,45 @@ def _replay_gallery(pdf: pd.DataFrame) -> pd.DataFrame:
     g = int(pdf["g"].iloc[0])
     images = pdf[pdf["kind"] == "image"]
     sort = {int(i): (None if pd.isna(s) else int(s)) for i, s in zip(images["ImageId"], images["SortOrder"])}
-    accepted = []
+    accepted, answers = [], []
     events = pdf[pdf["kind"] != "image"].sort_values("request_id")
     for kind, rid, n, ids, target in zip(events["kind"], events["request_id"], events["n"], events["ids"], events["target"]):
+        rid = int(rid)
         if kind == "upload":
             if len(sort) + int(n) > QUOTA:
+                answers.append((rid, "quota_exceeded"))
                 continue
             top = max((s for s in sort.values() if s is not None), default=-1)
             for pos in range(int(n)):
                 sort[int(ids[pos])] = top + 1 + pos
-            accepted.append(int(rid))
+            accepted.append(rid)
+            answers.append((rid, OK))
         elif kind == "cover":
             t = int(target)
-            if t in sort:
-                for h in list(sort):
-                    if h != t and sort[h] == 0:
-                        sort[h] = h
-                sort[t] = 0
+            if t not in sort:
+                answers.append((rid, NOT_FOUND))
+                continue
+            for h in list(sort):
+                if h != t and sort[h] == 0:
+                    sort[h] = h
+            sort[t] = 0
+            answers.append((rid, OK))
         elif kind == "delete":
             t = int(target)
-            if t in sort:
-                was_cover = sort.pop(t) == 0
-                if was_cover and sort:
-                    first = min(sort, key=lambda i: (sort[i] is not None, sort[i] if sort[i] is not None else 0, i))
-                    sort[first] = 0
-    rows = [(g, h, s, None) for h, s in sort.items()] + [(g, None, None, rid) for rid in accepted]
-    return pd.DataFrame(rows, columns=["ProductID", "ImageId", "SortOrder", "accepted_rid"]).astype(
-        {"ProductID": "int64", "ImageId": "Int64", "SortOrder": "Int64", "accepted_rid": "Int64"}
+            if t not in sort:
+                answers.append((rid, NOT_FOUND))
+                continue
+            was_cover = sort.pop(t) == 0
+            if was_cover and sort:
+                first = min(sort, key=lambda i: (sort[i] is not None, sort[i] if sort[i] is not None else 0, i))
+                sort[first] = 0
+            answers.append((rid, OK))
+    rows = [(g, h, s, None, None, None) for h, s in sort.items()]
+    rows += [(g, None, None, rid, None, None) for rid in accepted]
+    rows += [(g, None, None, None, rid, status) for rid, status in answers]
+    columns = ["ProductID", "ImageId", "SortOrder", "accepted_rid", "event_rid", "event_status"]
+    return pd.DataFrame(rows, columns=columns).astype(
+        {"ProductID": "int64", "ImageId": "Int64", "SortOrder": "Int64", "accepted_rid": "Int64", "event_rid": "Int64", "event_status": "object"}
     )
 
 
@@ -367,7 +379,7 @@ def apply_gallery_changes(shop: Shop) -> Change:
         "ImageId", "SortOrder", F.lit(None).cast("int").alias("n"), F.lit(None).cast("array<bigint>").alias("ids"),
         F.lit(None).cast("bigint").alias("target"),
     )
-    accepted_prev = spark.createDataFrame([], "request_id bigint")
+    accepted_prev = uploads.select("request_id")
     seen: list[set] = []
     while True:
         flagged = files.join(accepted_prev.withColumn("_acc", F.lit(0)), "request_id", "left").withColumn(
@@ -428,4 +440,20 @@ def apply_gallery_changes(shop: Shop) -> Change:
     untouched = images.filter(F.col("ProductID").isNull())
     deleted_orphans = targets.filter(F.col("kind") == "delete").select(F.col("key").alias("_gone"))
     table = table.unionByName(untouched.join(deleted_orphans, F.col("ImageId") == F.col("_gone"), "left_anti"))
-    return Change({"product_image": table}, None)
+    upload_answers = _upload_requests(shop).select("request_id", "reason")
+    answers = replayed.filter(F.col("event_rid").isNotNull()).select(
+        F.col("event_rid").alias("_erid"), F.col("event_status").alias("_es")
+    )
+    status_of = targets.unionByName(upload_answers.select("request_id", F.lit("upload").alias("kind"), F.lit(None).cast("bigint").alias("key")))
+    joined = status_of.join(upload_answers.withColumnRenamed("request_id", "_urid"), F.col("request_id") == F.col("_urid"), "left").join(
+        answers, F.col("request_id") == F.col("_erid"), "left"
+    )
+    status = (
+        F.when(F.col("_es") == OK, F.lit(OK))
+        .when(F.col("kind") == "upload", F.lit(INVALID))
+        .when(F.col("key").isNull(), F.lit(INVALID))
+        .otherwise(F.lit(NOT_FOUND))
+    )
+    reason = F.when(F.col("kind") == "upload", F.coalesce(F.col("reason"), F.when(F.col("_es") != OK, F.col("_es"))))
+    outcomes = joined.select("request_id", status.alias("status"), reason.alias("reason"))
+    return Change({"product_image": table}, outcomes)

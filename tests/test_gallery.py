@@ -106,3 +106,17 @@ def test_gallery_changes_together_equal_one_replay_of_the_log(spark, data_dir, f
     products = {p["ProductId"] for p in replay.table(root, "product")}
     reqs = replay.requests(root, R.IMAGE_UPLOAD, R.IMAGE_SET_COVER, R.IMAGE_DELETE)
     assert got == replay.replay_gallery_log(replay.table(root, "product_image"), products, reqs)
+
+
+def test_gallery_replay_answers_each_gallery_request_once(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    change = G.apply_gallery_changes(Shop(spark, root))
+    asked = len(replay.requests(root, R.IMAGE_UPLOAD, R.IMAGE_SET_COVER, R.IMAGE_DELETE))
+    out = change.outcomes
+    assert out.count() == asked == out.select("request_id").distinct().count()
+    alone = G.add_images(Shop(spark, root)).outcomes.select("request_id", "reason").collect()
+    mine = {r.request_id: r.reason for r in out.collect()}
+    # Uploads rejected before the quota check get the same reason either way.
+    for r in alone:
+        if r.reason not in (None, "quota_exceeded"):
+            assert mine[r.request_id] == r.reason
