@@ -41,9 +41,15 @@ def long_date(c: Column | str) -> Column:
     return F.coalesce(F.date_format(col(c), "MMMM dd, yyyy"), F.lit(""))
 
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
 def epoch_millis(ts: Column | str) -> Column:
-    """Milliseconds since the epoch of a UTC wall-clock timestamp."""
-    return F.unix_millis(col(ts).cast("timestamp"))
+    """Milliseconds since the epoch of a UTC wall-clock timestamp, truncated.
+
+    Computed as a wall-clock difference, so the session time zone plays no part.
+    """
+    return F.timestamp_diff("MILLISECOND", F.expr(_EPOCH), col(ts).cast("timestamp_ntz"))
 
 
 def order_number(ts: Column | str) -> Column:
@@ -52,8 +58,9 @@ def order_number(ts: Column | str) -> Column:
 
 
 def audit_time(ts: Column | str) -> Column:
-    """A write time as stored: cut to whole seconds."""
-    return F.date_trunc("second", col(ts)).cast("timestamp_ntz")
+    """A write time as stored: cut to whole seconds (wall-clock arithmetic, no time zone)."""
+    seconds = F.timestamp_diff("SECOND", F.expr(_EPOCH), col(ts).cast("timestamp_ntz"))
+    return F.timestamp_add("SECOND", seconds, F.expr(_EPOCH))
 
 
 def address_line2(address2: Column, city: Column, province: Column, zipcode: Column, country: Column) -> Column:

@@ -48,3 +48,8 @@ def test_face_image_path(spark):
 def test_path_key(spark):
     df = spark.createDataFrame([(" 12",), ("12.0",), ("0",), ("abc",), (None,)], "p string")
     assert [r.k for r in df.select(X.path_key("p").alias("k")).collect()] == [12, None, None, None, None]
+
+
+def test_audit_time_cuts_to_seconds(spark):
+    ts = dt.datetime(2024, 3, 10, 2, 30, 5, 999999)
+    assert one(spark, X.audit_time("c"), "c timestamp_ntz", ts) == dt.datetime(2024, 3, 10, 2, 30, 5)
