@@ -43,3 +43,15 @@ def orders_by_user(spark: SparkSession, root: str) -> DataFrame:
 
 def items_by_order(spark: SparkSession, root: str) -> DataFrame:
     return O.items_by_order(Shop(spark, root))
+
+
+def product_sales(spark: SparkSession, root: str) -> DataFrame:
+    from shoplane.operators.reports import product_sales as report
+
+    return report(Shop(spark, root))
+
+
+def customer_summary(spark: SparkSession, root: str) -> DataFrame:
+    from shoplane.operators.reports import customer_summary as report
+
+    return report(Shop(spark, root))
