@@ -11,7 +11,7 @@ order, but none of them loops over requests:
 * Cover changes have a closed form: the product's last chosen image becomes
   the cover, and every other image that was a cover at some point (the
   original covers and every earlier chosen image) is demoted to its ImageId.
-* Deletes replay per product in a grouped Pandas function, because a removed
+* Deletes replay per product in a grouped Arrow function, because a removed
   cover promotes the then-first remaining image.  A group holds one gallery
   plus the deletes of its existing images (repeats are dropped first), so its
   size is bounded by the gallery, not by the number of requests.
@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import sys
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -233,33 +233,35 @@ def set_cover(shop: Shop) -> Change:
 # --------------------------------------------------------------------------- deletes
 
 _REPLAY_SCHEMA = "ImageId long, SortOrder long, removed boolean, removed_by long"
+_REPLAY_ARROW = pa.schema(
+    [("ImageId", pa.int64()), ("SortOrder", pa.int64()), ("removed", pa.bool_()), ("removed_by", pa.int64())]
+)
 
 
-def _replay_deletes(pdf: pd.DataFrame) -> pd.DataFrame:
+def _replay_deletes(group: pa.Table) -> pa.Table:
     """One product: its images and the deletes of them, replayed in request order."""
-    images = pdf[pdf["kind"] == "image"]
-    sort = {int(i): (None if pd.isna(s) else int(s)) for i, s in zip(images["ImageId"], images["SortOrder"])}
+    cols = {name: group.column(name).to_pylist() for name in group.column_names}
+    sort, deletes = {}, []
+    for kind, rid, iid, so in zip(cols["kind"], cols["request_id"], cols["ImageId"], cols["SortOrder"]):
+        if kind == "image":
+            sort[iid] = so
+        else:
+            deletes.append((rid, iid))
     alive = set(sort)
     removed_by = {}
-    deletes = pdf[pdf["kind"] == "delete"].sort_values("request_id")
-    for rid, iid in zip(deletes["request_id"], deletes["ImageId"]):
-        iid = int(iid)
+    for rid, iid in sorted(deletes):
         if iid not in alive:
             continue
         alive.discard(iid)
-        removed_by[iid] = int(rid)
+        removed_by[iid] = rid
         if sort[iid] == 0 and alive:
             first = min(alive, key=lambda i: (sort[i] is not None, sort[i] if sort[i] is not None else 0, i))
             sort[first] = 0
-    return pd.DataFrame(
-        {
-            "ImageId": list(sort),
-            "SortOrder": [sort[i] for i in sort],
-            "removed": [i not in alive for i in sort],
-            "removed_by": [removed_by.get(i) for i in sort],
-        },
-        columns=["ImageId", "SortOrder", "removed", "removed_by"],
-    ).astype({"ImageId": "int64", "SortOrder": "Int64", "removed": "bool", "removed_by": "Int64"})
+    ids = list(sort)
+    return pa.table(
+        [ids, [sort[i] for i in ids], [i not in alive for i in ids], [removed_by.get(i) for i in ids]],
+        schema=_REPLAY_ARROW,
+    )
 
 
 def delete_images(shop: Shop) -> Change:
@@ -276,7 +278,7 @@ def delete_images(shop: Shop) -> Change:
     deletes = first_delete.filter(F.col("_ip").isNotNull()).select(
         F.lit("delete").alias("kind"), "request_id", F.col("_iid").alias("ImageId"), F.lit(None).cast("bigint").alias("SortOrder"), F.col("_ip").alias("g")
     )
-    replayed = gallery.unionByName(deletes).groupBy("g").applyInPandas(_replay_deletes, _REPLAY_SCHEMA)
+    replayed = gallery.unionByName(deletes).groupBy("g").applyInArrow(_replay_deletes, _REPLAY_SCHEMA)
     replayed = replayed.select(
         F.col("ImageId").alias("_rid"), F.col("SortOrder").alias("_rsort"), F.col("removed").alias("_removed"), "removed_by"
     )
@@ -303,53 +305,61 @@ _GALLERY_EVENTS = (
     "g long, kind string, request_id long, ImageId long, SortOrder long, n int, ids array<long>, target long"
 )
 _GALLERY_OUT = "ProductID long, ImageId long, SortOrder long, accepted_rid long, event_rid long, event_status string"
+_GALLERY_ARROW = pa.schema(
+    [
+        ("ProductID", pa.int64()),
+        ("ImageId", pa.int64()),
+        ("SortOrder", pa.int64()),
+        ("accepted_rid", pa.int64()),
+        ("event_rid", pa.int64()),
+        ("event_status", pa.string()),
+    ]
+)
 
 
-def _replay_gallery(pdf: pd.DataFrame) -> pd.DataFrame:
+def _replay_gallery(group: pa.Table) -> pa.Table:
     """One product: stored images, then its uploads, cover changes and deletes in request order."""
-    g = int(pdf["g"].iloc[0])
-    images = pdf[pdf["kind"] == "image"]
-    sort = {int(i): (None if pd.isna(s) else int(s)) for i, s in zip(images["ImageId"], images["SortOrder"])}
+    cols = {name: group.column(name).to_pylist() for name in group.column_names}
+    g = cols["g"][0]
+    sort, events = {}, []
+    for kind, rid, iid, so, n, ids, target in zip(
+        cols["kind"], cols["request_id"], cols["ImageId"], cols["SortOrder"], cols["n"], cols["ids"], cols["target"]
+    ):
+        if kind == "image":
+            sort[iid] = so
+        else:
+            events.append((rid, kind, n, ids, target))
+    events.sort(key=lambda e: e[0])
     accepted, answers = [], []
-    events = pdf[pdf["kind"] != "image"].sort_values("request_id")
-    for kind, rid, n, ids, target in zip(events["kind"], events["request_id"], events["n"], events["ids"], events["target"]):
-        rid = int(rid)
+    for rid, kind, n, ids, target in events:
         if kind == "upload":
-            if len(sort) + int(n) > QUOTA:
+            if len(sort) + n > QUOTA:
                 answers.append((rid, "quota_exceeded"))
                 continue
-            top = max((s for s in sort.values() if s is not None), default=-1)
-            for pos in range(int(n)):
-                sort[int(ids[pos])] = top + 1 + pos
+            top = max((v for v in sort.values() if v is not None), default=-1)
+            for pos in range(n):
+                sort[ids[pos]] = top + 1 + pos
             accepted.append(rid)
             answers.append((rid, OK))
+        elif target not in sort:
+            answers.append((rid, NOT_FOUND))
         elif kind == "cover":
-            t = int(target)
-            if t not in sort:
-                answers.append((rid, NOT_FOUND))
-                continue
             for h in list(sort):
-                if h != t and sort[h] == 0:
+                if h != target and sort[h] == 0:
                     sort[h] = h
-            sort[t] = 0
+            sort[target] = 0
             answers.append((rid, OK))
-        elif kind == "delete":
-            t = int(target)
-            if t not in sort:
-                answers.append((rid, NOT_FOUND))
-                continue
-            was_cover = sort.pop(t) == 0
+        else:
+            was_cover = sort.pop(target) == 0
             if was_cover and sort:
                 first = min(sort, key=lambda i: (sort[i] is not None, sort[i] if sort[i] is not None else 0, i))
                 sort[first] = 0
             answers.append((rid, OK))
-    rows = [(g, h, s, None, None, None) for h, s in sort.items()]
+    rows = [(g, h, v, None, None, None) for h, v in sort.items()]
     rows += [(g, None, None, rid, None, None) for rid in accepted]
     rows += [(g, None, None, None, rid, status) for rid, status in answers]
-    columns = ["ProductID", "ImageId", "SortOrder", "accepted_rid", "event_rid", "event_status"]
-    return pd.DataFrame(rows, columns=columns).astype(
-        {"ProductID": "int64", "ImageId": "Int64", "SortOrder": "Int64", "accepted_rid": "Int64", "event_rid": "Int64", "event_status": "object"}
-    )
+    names = ["ProductID", "ImageId", "SortOrder", "accepted_rid", "event_rid", "event_status"]
+    return pa.table([list(c) for c in zip(*rows)] if rows else [[] for _ in names], schema=_GALLERY_ARROW)
 
 
 def apply_gallery_changes(shop: Shop) -> Change:
@@ -404,7 +414,7 @@ def apply_gallery_changes(shop: Shop) -> Change:
         changing = upload_events.select("g").unionByName(routed.select("g")).distinct().checkpoint(eager=True)
         touched_images = stored_events.join(changing, "g", "left_semi")
         events = touched_images.unionByName(upload_events).unionByName(routed)
-        replayed = events.groupBy("g").applyInPandas(_replay_gallery, _GALLERY_OUT).checkpoint(eager=True)
+        replayed = events.groupBy("g").applyInArrow(_replay_gallery, _GALLERY_OUT).checkpoint(eager=True)
         accepted_now = replayed.filter(F.col("accepted_rid").isNotNull()).select(F.col("accepted_rid").alias("request_id"))
         changed = (
             accepted_now.exceptAll(accepted_prev).limit(1).count() + accepted_prev.exceptAll(accepted_now).limit(1).count()
