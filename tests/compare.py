@@ -60,3 +60,15 @@ def assert_same(df: DataFrame, sql: str, root: str) -> None:
     assert len(srows) == len(drows), (len(srows), len(drows))
     for a, b in zip(srows, drows):
         assert a == b, f"\nspark:  {a}\nduckdb: {b}"
+
+
+def folder_root(data_dir: str, folder: str) -> str:
+    """The table folder of one test data set; the test is skipped when the set is absent."""
+    import os
+
+    import pytest
+
+    root = f"{data_dir}/{folder}"
+    if not os.path.isdir(root):
+        pytest.skip(f"no test data set {folder}")
+    return root

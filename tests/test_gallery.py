@@ -8,13 +8,14 @@ from shoplane.operators import gallery as G
 from shoplane.sources import requests as R
 from shoplane.sources.tables import SCHEMAS, Shop
 from tests import replay
+from tests.compare import folder_root
 
 FOLDERS = ["sf0.01", "odd"]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_set_cover_equals_replay(spark, data_dir, folder):
-    root = f"{data_dir}/{folder}"
+    root = folder_root(data_dir, folder)
     got = {r.ImageId: r.SortOrder for r in G.set_cover(Shop(spark, root)).tables["product_image"].collect()}
     want = replay.replay_set_cover(replay.table(root, "product_image"), replay.requests(root, R.IMAGE_SET_COVER))
     assert got == want
@@ -22,7 +23,7 @@ def test_set_cover_equals_replay(spark, data_dir, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_delete_images_equals_replay(spark, data_dir, folder):
-    root = f"{data_dir}/{folder}"
+    root = folder_root(data_dir, folder)
     got = {r.ImageId: r.SortOrder for r in G.delete_images(Shop(spark, root)).tables["product_image"].collect()}
     want = replay.replay_delete_images(replay.table(root, "product_image"), replay.requests(root, R.IMAGE_DELETE))
     assert got == want
@@ -30,7 +31,7 @@ def test_delete_images_equals_replay(spark, data_dir, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_add_images_equals_replay(spark, data_dir, folder):
-    root = f"{data_dir}/{folder}"
+    root = folder_root(data_dir, folder)
     change = G.add_images(Shop(spark, root))
     got = {
         r.request_id: (r.ProductID, r.status, r.reason, r.added, r.first_sort_order) for r in change.outcomes.collect()
@@ -100,7 +101,7 @@ def test_upload_numbering(spark, stored, legacy, want):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_gallery_changes_together_equal_one_replay_of_the_log(spark, data_dir, folder):
-    root = f"{data_dir}/{folder}"
+    root = folder_root(data_dir, folder)
     table = G.apply_gallery_changes(Shop(spark, root)).tables["product_image"]
     got = {r.ImageId: (r.ProductID, r.SortOrder) for r in table.collect()}
     products = {p["ProductId"] for p in replay.table(root, "product")}
@@ -109,7 +110,7 @@ def test_gallery_changes_together_equal_one_replay_of_the_log(spark, data_dir, f
 
 
 def test_gallery_replay_answers_each_gallery_request_once(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
+    root = folder_root(data_dir, "sf0.01")
     change = G.apply_gallery_changes(Shop(spark, root))
     asked = len(replay.requests(root, R.IMAGE_UPLOAD, R.IMAGE_SET_COVER, R.IMAGE_DELETE))
     out = change.outcomes

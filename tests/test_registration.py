@@ -8,11 +8,12 @@ from shoplane.operators.registration import register_users
 from shoplane.sources import requests as R
 from shoplane.sources.tables import SCHEMAS, Shop
 from tests import replay
+from tests.compare import folder_root
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_register_users_equals_replay(spark, data_dir, folder):
-    root = f"{data_dir}/{folder}"
+    root = folder_root(data_dir, folder)
     change = register_users(Shop(spark, root))
     rows = change.outcomes.collect()
     got = {r.request_id: (r.status, r.reason) for r in rows}

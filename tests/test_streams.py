@@ -10,6 +10,7 @@ from shoplane.sources.tables import SCHEMAS, Shop, read_table
 from shoplane.streaming import checkout as SC
 from shoplane.streaming import notices as SN
 from shoplane.streaming import outbox as SO
+from tests.compare import folder_root
 
 FOLDER = "odd"
 
@@ -19,7 +20,7 @@ def _rows(df, cols):
 
 
 def test_checkout_stream_equals_batch_and_survives_replay_and_restart(spark, data_dir):
-    root = f"{data_dir}/{FOLDER}"
+    root = folder_root(data_dir, FOLDER)
     base = tempfile.mkdtemp(prefix="checkout-stream-")
     first = SC.run_checkout_stream(spark, root, f"{base}/out", f"{base}/ck")
     change, _ = place_orders(Shop(spark, root))
@@ -38,7 +39,7 @@ def test_checkout_stream_equals_batch_and_survives_replay_and_restart(spark, dat
 
 
 def test_outbox_stream_holds_each_order_once(spark, data_dir):
-    root = f"{data_dir}/{FOLDER}"
+    root = folder_root(data_dir, FOLDER)
     base = tempfile.mkdtemp(prefix="outbox-stream-")
     got = SO.run_outbox_stream(spark, root, f"{base}/out", f"{base}/ck")
     cols = ["OrderId", "first_request_id", "first_request_ts", "request_count", "recipient"]
@@ -49,7 +50,7 @@ def test_outbox_stream_holds_each_order_once(spark, data_dir):
 
 
 def test_notice_stream_answers_each_notice_once(spark, data_dir):
-    root = f"{data_dir}/{FOLDER}"
+    root = folder_root(data_dir, FOLDER)
     base = tempfile.mkdtemp(prefix="notices-")
     got = SN.run_notice_stream(spark, root, f"{base}/out", f"{base}/ck")
     SN.notice_batch_processor(f"{base}/out")(read_table(spark, root, "payment_notice"), 99)
