@@ -9,7 +9,6 @@ states plus outcomes) to a new folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplane.operators import changes as M
 from shoplane.operators import intake
