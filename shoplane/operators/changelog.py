@@ -68,7 +68,7 @@ def apply_change_log(shop: Shop) -> M.Change:
     for family in FAMILIES:
         change = family(state)
         state = _settle(state, change.tables)
-        answered.append(_outcomes(change.outcomes))
+        answered.append(_outcomes(change.outcomes).checkpoint(eager=True))
     placed, _ = K.place_orders(state)
     state = _settle(state, placed.tables)
     answered.append(_outcomes(placed.outcomes))
