@@ -56,3 +56,19 @@ def test_notice_stream_answers_each_notice_once(spark, data_dir):
     SN.notice_batch_processor(f"{base}/out")(read_table(spark, root, "payment_notice"), 99)
     answers = SN.read_sink(spark, f"{base}/out", SN.ANSWER_SCHEMA)
     assert answers.count() == got.count() == read_table(spark, root, "payment_notice").select("notice_id").distinct().count()
+
+
+def test_request_intake_runs_on_the_log_as_a_stream(spark, data_dir):
+    from shoplane.operators.intake import parse_requests
+    from shoplane.streaming.batches import stream_table
+
+    root = folder_root(data_dir, FOLDER)
+    stream = parse_requests(stream_table(spark, root, "api_request", SCHEMAS["api_request"]))
+    query = stream.writeStream.format("memory").queryName("intake_stream_test").outputMode("append").trigger(
+        availableNow=True
+    ).start()
+    query.awaitTermination()
+    got = spark.table("intake_stream_test")
+    want = parse_requests(read_table(spark, root, "api_request"))
+    cols = ["request_id", "status", "reason"]
+    assert _rows(got, cols) == _rows(want, cols)
