@@ -133,7 +133,7 @@ def number_new_rows(candidates: DataFrame, table: DataFrame, key: str) -> DataFr
 
 
 def outcome_columns(numbered: DataFrame, key: str, stored: list[str], lead: list[str] | None = None) -> DataFrame:
-    """Contract-shaped outcome rows: every column after reason is NULL for rejects."""
+    """Outcome rows in output order: every column after reason is NULL for rejects."""
     ok = F.col("reason").isNull()
     cols = [F.col(c) for c in (lead or [])]
     cols += [

@@ -10,7 +10,7 @@ order, but none of them loops over requests:
   ``QUOTA`` rounds whatever the data size.
 * Cover changes have a closed form: the product's last chosen image becomes
   the cover, and every other image that was a cover at some point (the
-  original covers and every earlier chosen image) is demoted to its ImageId.
+  covers before the first request and every earlier chosen image) is demoted to its ImageId.
 * Deletes replay per product in a grouped Arrow function, because a removed
   cover promotes the then-first remaining image.  A group holds one gallery
   plus the deletes of its existing images (repeats are dropped first), so its
@@ -120,7 +120,7 @@ def _number_accepted(acc: DataFrame, images: DataFrame, legacy: bool) -> DataFra
 
     A product has at most ``QUOTA`` accepted uploads, so the folded array is
     bounded by the quota.  The default numbers files after the gallery's highest
-    SortOrder (-1 when there is none).  ``legacy`` reproduces the original shop:
+    SortOrder (-1 when there is none).  ``legacy`` keeps the older numbering rule:
     a highest SortOrder of 0 counts as none, and when the gallery is empty the
     first file gets 0 without advancing the counter (0, 0, 1, ...).
     """
