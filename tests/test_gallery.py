@@ -44,6 +44,7 @@ def test_add_images_equals_replay(spark, data_dir, folder):
 
 
 def _shop(spark, images, reqs):
+    # Made-up gallery and requests for one product (id 7).
     ts = dt.datetime(2024, 1, 1)
     image_rows = [(i, p, f"https://img.example/image/upload/v1/p/{i}.png", s, ts) for i, p, s in images]
     req_rows = [(n, ts, route, path, body) for n, (route, path, body) in enumerate(reqs, start=1)]
