@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplane.functions.ranking import max_key, rank_within
-from shoplane.functions.scalars import asset_public_id
+from shoplane.functions.scalars import asset_public_id, path_key
 from shoplane.operators.changes import INVALID, NOT_FOUND, OK, Change
 from shoplane.session import work_dir
 from shoplane.sources import requests as R
@@ -45,7 +45,9 @@ IMAGE_TYPES = r"(?i)\.(jpg|jpeg|png)$"
 
 
 def _upload_requests(shop: Shop) -> DataFrame:
-    reqs = R.with_body(R.with_key(R.requests_of(shop.api_request, R.IMAGE_UPLOAD)))
+    reqs = R.with_body(R.requests_of(shop.api_request, R.IMAGE_UPLOAD)).withColumn(
+        "key", path_key("path_id", positive=False)
+    )
     files = F.try_variant_get(F.col("v"), "$.files", "array<variant>")
     reqs = reqs.select("request_id", "request_ts", "key", "v", files.alias("_files"))
     n = F.size("_files")

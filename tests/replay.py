@@ -96,7 +96,7 @@ def replay_add_images(images: list[dict], products: set, reqs: list[dict], quota
             top[i["ProductID"]] = max(top.get(i["ProductID"], -1), i["SortOrder"])
     out = {}
     for r in reqs:
-        body, key = body_object(r["body"]), path_key(r["path_id"])
+        body, key = body_object(r["body"]), path_key(r["path_id"], positive=False)
         files = body.get("files") if body is not None else None
         if body is None or key is None:
             reason = "malformed"
@@ -158,7 +158,7 @@ def replay_gallery_log(images: list[dict], products: set, reqs: list[dict], quot
     rows = {i["ImageId"]: [i["ProductID"], i["SortOrder"]] for i in images}
     next_id = max(rows, default=0) + 1
     for r in reqs:
-        key = path_key(r["path_id"])
+        key = path_key(r["path_id"], positive=r["route"] != "POST /api/products/:productId/images")
         if r["route"] == "POST /api/products/:productId/images":
             body = body_object(r["body"])
             files = body.get("files") if body is not None else None
