@@ -356,7 +356,7 @@ def create_admins(shop: Shop) -> Change:
     """Create admin accounts; only a password hash is required.  The hash is stored, never returned."""
     reqs = J.prepare(R.with_body(R.requests_of(shop.api_request, R.ADMIN_CREATE)), ADMIN_FIELDS + ["AdminPasswordHash"])
     v = J.P
-    hash_text = F.when(J.is_string(v, "AdminPasswordHash"), J.text(v, "AdminPasswordHash"))
+    hash_text = J.read_as(v, "AdminPasswordHash", "string")[0]
     missing = F.col("v").isNull() | hash_text.isNull() | (hash_text == "")
     stamp = audit_time("request_ts")
     candidates = reqs.select(

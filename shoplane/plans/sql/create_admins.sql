@@ -7,7 +7,7 @@ WITH reqs AS (
            CASE WHEN regexp_full_match(body, '\s*\{[\s\S]*\}\s*') AND json_type(body) = 'OBJECT' THEN body::JSON END AS j
     FROM reqs
 ), v AS (
-    SELECT *, CASE WHEN j IS NULL OR NOT coalesce((json_type(j, '$.AdminPasswordHash') = 'VARCHAR' AND json_extract_string(j, '$.AdminPasswordHash') <> ''), false) THEN 'missing_field' END AS reason FROM b
+    SELECT *, CASE WHEN j IS NULL OR NOT coalesce((json_type(j, '$.AdminPasswordHash') NOT IN ('NULL', 'OBJECT', 'ARRAY') AND json_extract_string(j, '$.AdminPasswordHash') <> ''), false) THEN 'missing_field' END AS reason FROM b
 )
 SELECT request_id, CASE WHEN reason IS NULL THEN 'ok' ELSE 'invalid' END AS status, reason,
        CAST(CASE WHEN reason IS NULL THEN (SELECT coalesce(max(AdminId), 0) FROM admin_tb)
