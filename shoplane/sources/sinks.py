@@ -9,14 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_documents(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_documents(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
     """Write nested results as JSON lines, keeping NULL fields."""
-    df.write.mode(mode).option("ignoreNullFields", "false").json(path)
-
-
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write one table state as Parquet."""
-    df.write.mode(mode).parquet(path)
+    writer = df.write.mode(mode).option("ignoreNullFields", "false")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.json(path)
+
+
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
+    """Write one table state as Parquet, optionally partitioned (for example orders by month),
+    so later reads that filter on the partition column skip whole folders."""
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
 
 
 def write_change(change, out_dir: str, order: list[str] | None = None) -> dict[str, str]:
