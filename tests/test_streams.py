@@ -72,3 +72,25 @@ def test_request_intake_runs_on_the_log_as_a_stream(spark, data_dir):
     want = parse_requests(read_table(spark, root, "api_request"))
     cols = ["request_id", "status", "reason"]
     assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_checkout_stream_over_many_micro_batches(spark, data_dir):
+    root = folder_root(data_dir, FOLDER)
+    base = tempfile.mkdtemp(prefix="checkout-batches-")
+    # The same log split into four files by arrival order; exact replays of a
+    # request keep its id and may land in another file than the first copy.
+    log = read_table(spark, root, "api_request")
+    log.withColumn("_part", F.pmod(F.hash("request_id", F.rand(7)), F.lit(4))).repartition(4, "_part").drop(
+        "_part"
+    ).write.parquet(f"{base}/tables/api_request.parquet")
+    for name in ("product", "shop_order", "order_items"):
+        read_table(spark, root, name).write.parquet(f"{base}/tables/{name}.parquet")
+    got = SC.run_checkout_stream(spark, f"{base}/tables", f"{base}/out", f"{base}/ck", max_files_per_trigger=1)
+    batches = spark.read.parquet(f"{base}/out/outcomes").select("batch_id").distinct().count()
+    assert batches > 1
+    change, _ = place_orders(Shop(spark, root))
+    cols = ["request_id", "status", "reason", "OrderNumber", "line_count", "subtotal", "deliveryFee", "TotalAmount"]
+    assert _rows(got, cols) == _rows(change.outcomes, cols)
+    ids = got.filter(F.col("status") == "ok").select("OrderId")
+    top = read_table(spark, root, "shop_order").agg(F.max("OrderId")).first()[0]
+    assert ids.count() == ids.distinct().count() and ids.agg(F.min("OrderId")).first()[0] > top
