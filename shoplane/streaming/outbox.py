@@ -55,8 +55,10 @@ def outbox_result(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     return rows.join(held, "OrderId", "left_semi").select(*OUTBOX_COLUMNS)
 
 
-def run_outbox_stream(spark: SparkSession, root: str, out_dir: str, checkpoint: str) -> DataFrame:
-    stream = stream_table(spark, root, "api_request", SCHEMAS["api_request"]).filter(
+def run_outbox_stream(
+    spark: SparkSession, root: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    stream = stream_table(spark, root, "api_request", SCHEMAS["api_request"], max_files_per_trigger).filter(
         F.col("route") == R.CONFIRMATION_MAIL
     )
     run_available(stream, outbox_batch_processor(root, out_dir), checkpoint)

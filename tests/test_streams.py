@@ -2,6 +2,7 @@
 
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoplane.operators.checkout import place_orders
@@ -94,3 +95,20 @@ def test_checkout_stream_over_many_micro_batches(spark, data_dir):
     ids = got.filter(F.col("status") == "ok").select("OrderId")
     top = read_table(spark, root, "shop_order").agg(F.max("OrderId")).first()[0]
     assert ids.count() == ids.distinct().count() and ids.agg(F.min("OrderId")).first()[0] > top
+
+
+def test_outbox_stream_over_many_micro_batches_with_late_requests(spark, data_dir):
+    root = folder_root(data_dir, FOLDER)
+    base = tempfile.mkdtemp(prefix="outbox-batches-")
+    # Newest requests first: each order's lowest request id arrives in a later batch.
+    log = read_table(spark, root, "api_request")
+    log.withColumn("_part", F.ntile(4).over(Window.orderBy(F.col("request_id").desc()))).repartition(4, "_part").drop(
+        "_part"
+    ).write.parquet(f"{base}/tables/api_request.parquet")
+    for name in ("shop_order", "order_items", "user_tb", "address", "product_image"):
+        read_table(spark, root, name).write.parquet(f"{base}/tables/{name}.parquet")
+    got = SO.run_outbox_stream(spark, f"{base}/tables", f"{base}/out", f"{base}/ck", max_files_per_trigger=1)
+    cols = ["OrderId", "first_request_id", "first_request_ts", "request_count", "recipient"]
+    assert _rows(got, cols) == _rows(confirmation_outbox(Shop(spark, root)), cols)
+    held = SO.read_sink(spark, f"{base}/out/outbox", SO.OUTBOX_SCHEMA)
+    assert held.count() == held.select("OrderId").distinct().count()
