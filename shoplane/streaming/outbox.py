@@ -16,7 +16,7 @@ from shoplane.functions import jsonbody as J
 from shoplane.operators.confirmations import OUTBOX_COLUMNS, outbox_rows, render_confirmations
 from shoplane.sources import requests as R
 from shoplane.sources.tables import SCHEMAS, Shop
-from shoplane.streaming.batches import read_sink, run_available, stream_table, unanswered, write_batch
+from shoplane.streaming.batches import batch_path, read_sink, run_available, stream_table, unanswered, write_batch
 
 REQUEST_SCHEMA = "request_id BIGINT, request_ts TIMESTAMP_NTZ, OrderId BIGINT"
 OUTBOX_SCHEMA = "OrderId BIGINT, recipient STRING, subject STRING, html STRING"
@@ -34,8 +34,9 @@ def outbox_batch_processor(root: str, out_dir: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         seen = read_sink(spark, f"{out_dir}/requests", REQUEST_SCHEMA, before=batch_id)
-        fresh = unanswered(valid_confirmation_requests(batch), seen, "request_id")
-        write_batch(fresh, f"{out_dir}/requests", batch_id)
+        write_batch(unanswered(valid_confirmation_requests(batch), seen, "request_id"), f"{out_dir}/requests", batch_id)
+        # The batch's new requests, read back from where they were just written.
+        fresh = spark.read.schema(REQUEST_SCHEMA).parquet(batch_path(f"{out_dir}/requests", batch_id))
         shop = Shop(spark, root)
         held = read_sink(spark, f"{out_dir}/outbox", OUTBOX_SCHEMA, before=batch_id)
         named = unanswered(outbox_rows(shop, fresh).select("OrderId"), held, "OrderId")
