@@ -14,33 +14,33 @@ near the threshold or above are confirmed on the full shingle sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shoplane.functions.components import connected_components
 from shoplane.llm import tokens
 from shoplane.llm.batches import bound_batches
-from shoplane.session import fresh_path, work_dir
+from shoplane.session import work_dir
 
 STRIPS = 32
 KEEP = 5
 #: Estimates of a pair this far below the threshold (over four standard deviations) rule it out.
 MARGIN = 0.15
 #: Lists are compared pair by pair once they hold at most this many open pairs per entry.
-PAIRS_PER_ENTRY = 4
+PAIRS_PER_ENTRY = 2
 
 _STRIP_STARTS = np.arange(STRIPS, dtype=np.uint64) << np.uint64(59)
 _WEIGHTS = tokens.mix(np.arange(1, KEEP + 1, dtype=np.uint64)) | np.uint64(1)
-_SKETCH = "doc_id long, n_shingles long, set_id long, lists array<long>, sketch binary, shingles binary"
 
 
 def shingle_set(words: np.ndarray, length: int) -> np.ndarray:
     """The sorted distinct hashes of all word runs; fewer words than ``length`` are one run."""
-    return np.unique(tokens.runs(words, min(length, max(len(words), 1))))
+    return np.unique(tokens.runs(words, max(1, min(length, len(words)))))
 
 
 def sketch(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,41 +72,42 @@ def _unpack(data: bytes) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
-def _sketches(docs: DataFrame, length: int) -> DataFrame:
+def _documents(docs: DataFrame, length: int, describe: Callable[[np.ndarray], tuple], columns: pa.Schema) -> DataFrame:
+    """``columns`` of each (id, text) row, which ``describe`` makes of its shingle set."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts = batch.column(0), batch.column(1)
-            for first, last in tokens.slices(texts):
-                data, offsets = tokens.text_buffer(texts.slice(first, last - first))
+            for first, last in tokens.slices(batch.column(1)):
+                part = batch.slice(first, last - first)
+                data, offsets = tokens.text_buffer(part.column(1))
                 starts, ends, at = tokens.SPACED.spans(data, offsets)
                 words = tokens.SPACED.hashes(data, starts, ends)
-                rows = []
-                for i in range(last - first):
-                    if at[i] == at[i + 1]:
-                        rows.append((0, None, [], b"", b""))
-                        continue
-                    values = shingle_set(words[at[i] : at[i + 1]], length)
-                    kept, keys = sketch(values)
-                    set_id = int(tokens.mix(values).sum(dtype=np.uint64).view(np.int64))
-                    rows.append((len(values), set_id, keys.view(np.int64), kept.tobytes(), _pack(values)))
-                n, set_ids, keys, kept, packed = zip(*rows)
+                sets = (shingle_set(words[a:b], length) for a, b in zip(at[:-1], at[1:]))
+                made = zip(*map(describe, sets))
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        ids.slice(first, last - first),
-                        pa.array(n, pa.int64()),
-                        pa.array(set_ids, pa.int64()),
-                        pa.array(keys, pa.list_(pa.int64())),
-                        pa.array(kept, pa.binary()),
-                        pa.array(packed, pa.binary()),
-                    ],
-                    ["doc_id", "n_shingles", "set_id", "lists", "sketch", "shingles"],
+                    [part.column(0).cast(pa.int64()), *[pa.array(x, c.type) for x, c in zip(made, columns)]],
+                    ["doc_id", *columns.names],
                 )
 
     bound_batches(docs.sparkSession)
-    return docs.mapInArrow(run, _SKETCH)
+    return docs.mapInArrow(run, from_arrow_schema(pa.schema([("doc_id", pa.int64()), *columns])))
+
+
+def _listed(values: np.ndarray) -> tuple:
+    if not len(values):
+        return 0, None, []
+    return len(values), int(tokens.mix(values).sum(dtype=np.uint64).view(np.int64)), sketch(values)[1].view(np.int64)
+
+
+def _stored(values: np.ndarray) -> tuple:
+    return (sketch(values)[0].tobytes(), _pack(values)) if len(values) else (b"", b"")
+
+
+_LISTED = pa.schema([("n_shingles", pa.int64()), ("set_id", pa.int64()), ("lists", pa.list_(pa.int64()))])
+_STORED = pa.schema([("sketch", pa.binary()), ("shingles", pa.binary())])
 
 
-def _confirmed(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The (a, b) pairs whose full shingle sets are similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +124,7 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame
             yield ids.filter(pa.array(kept, pa.bool_()))
 
     def side(name: str) -> DataFrame:
-        return sketches.select(
+        return sets.select(
             F.col("doc_id").alias(name), F.col("sketch").alias(f"sketch_{name}"), F.col("shingles").alias(f"all_{name}")
         )
 
@@ -143,29 +144,33 @@ def _close(size_a: str, size_b: str, percent: int):
     return F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * percent
 
 
-def _links(entries: DataFrame, sketches: DataFrame, percent: int) -> DataFrame | None:
+def _links(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
     """Enough confirmed links to connect whatever the lists connect.
 
     A list of many near copies has more pairs than can be compared, and needs
-    few of them.  While such lists are open, every document meets one member of
-    its lists, a different one each round, and connected documents are not
-    compared again.  The pairs left between different components are then
+    few of them.  While such lists are open, every document meets one host from
+    its lists, and connected documents are not compared again.  The first hosts
+    are the documents that share lists with most others: in a family of edited
+    copies, those closest to the original.  Later ones are drawn by lot, weighted
+    in the same way.  The pairs left between different components are then
     compared exhaustively, so no connection is missed.
     """
     found, labelled, size = None, entries.withColumn("component", F.col("doc_id")), entries.count()
     left, before = _open_pairs(labelled), float("inf")
     turn = 0
     while left > PAIRS_PER_ENTRY * size and left < 0.9 * before:
-        host = F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("order"), "doc_id", "component", "n_shingles"))
+        lot = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(turn)), 1) / 2.0**63
+        order = F.ln(lot) / F.pow("met", F.lit(4)) if turn else F.col("met")
+        host = F.max(F.struct(order.alias("order"), "doc_id", "component", "n_shingles"))
         hosts = labelled.groupBy("list").agg(host.alias("host"))
         pairs = (
             labelled.join(hosts, "list")
             .where((F.col("component") != F.col("host.component")) & _close("n_shingles", "host.n_shingles", percent))
             .groupBy("doc_id")
-            .agg(F.min("host").alias("host"))
+            .agg(F.max("host").alias("host"))
             .select(F.col("doc_id").alias("a"), F.col("host.doc_id").alias("b"))
         )
-        new = _confirmed(pairs, sketches, percent).checkpoint()
+        new = _confirmed(pairs, sets, percent).checkpoint()
         found = new if found is None else found.unionByName(new)
         labelled = _labelled(entries, found).checkpoint()
         before, left, turn = left, _open_pairs(labelled), turn + 1
@@ -178,7 +183,7 @@ def _links(entries: DataFrame, sketches: DataFrame, percent: int) -> DataFrame |
             .select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b"))
             .distinct()
         )
-        new = _confirmed(pairs, sketches, percent).checkpoint()
+        new = _confirmed(pairs, sets, percent).checkpoint()
         found = new if found is None else found.unionByName(new)
     return found
 
@@ -201,19 +206,21 @@ def near_duplicate_groups(
     """
     spark = docs.sparkSession
     work_dir(spark)
-    path = fresh_path(spark, "sketches")
-    _sketches(docs.select(F.col(id_col).cast("long"), F.col(text_col)), shingle_words).write.parquet(path)
-    sketches = spark.read.parquet(path)
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    sketches = _documents(docs, shingle_words, _listed, _LISTED).checkpoint()
 
     # Equal sets are one class; only its smallest id is compared with others.
     named = sketches.where("doc_id is not null and n_shingles > 0")
     classes = named.groupBy("set_id").agg(F.min("doc_id").alias("first_id")).checkpoint()
     firsts = named.join(classes.select(F.col("first_id").alias("doc_id"), "set_id"), ["doc_id", "set_id"])
     entries = firsts.select("doc_id", "n_shingles", F.explode("lists").alias("list"))
-    shared = entries.groupBy("list").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("list")
-    entries = entries.join(shared, "list").distinct().checkpoint()
+    shared = entries.groupBy("list").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = F.sum("n").over(Window.partitionBy("doc_id")).cast("double")
+    entries = entries.join(shared, "list").distinct().withColumn("met", met).drop("n").checkpoint()
 
-    links = _links(entries, sketches, percent)
+    # Only documents that share a list are needed again, with their whole sets.
+    asked = docs.join(entries.select("doc_id").distinct(), "doc_id", "left_semi")
+    links = _links(entries, _documents(asked, shingle_words, _stored, _STORED).checkpoint(), percent)
     if links is not None:
         parts = connected_components(links).withColumnRenamed("id", "first_id")
         classes = classes.join(parts, "first_id", "left")
