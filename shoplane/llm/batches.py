@@ -1,10 +1,14 @@
-"""Limits on what one Python task holds."""
+"""Limits on what one task holds."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shoplane.session import work_dir
 
 BATCH_BYTES = 32 << 20
+BROADCAST_ROWS = 200_000
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -15,3 +19,15 @@ def bound_batches(spark: SparkSession) -> None:
     key = "spark.sql.execution.arrow.maxBytesPerBatch"
     if int(spark.conf.get(key, str(2**31 - 1)).rstrip("b")) > BATCH_BYTES:
         spark.conf.set(key, str(BATCH_BYTES))
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Store a table of narrow rows, and mark it for broadcast if it has at most BROADCAST_ROWS."""
+    work_dir(table.sparkSession)
+    table = table.checkpoint()
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
+def without(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows whose id is not among ``dropped``; rows without an id stay."""
+    return docs.join(broadcast_if_small(dropped.select(id_col).distinct()), id_col, "left_anti").select(docs.columns)

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplane.llm.batches import broadcast_if_small
 from shoplane.llm.running_totals import running_totals
+from shoplane.session import work_dir
 
 WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
@@ -52,6 +54,20 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epo
     return levels.select("source", "source_size", F.least("limit", share).alias("target"))
 
 
+def _taken(rows: DataFrame, weights: tuple[int, ...], max_epochs: int, seed: int) -> DataFrame:
+    """Add source_size, target and taken to rows of id, source and size."""
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    targets = source_targets(sizes, weights, max_epochs).withColumnRenamed("source", "_source")
+    rows = rows.withColumn("key", F.shiftrightunsigned(F.xxhash64("id", "size", F.lit(seed)), 1))
+    rows = running_totals(rows, ["source"], [], "key", F.col("size"))
+    rows = rows.join(broadcast_if_small(targets), F.col("source").eqNullSafe(F.col("_source")))
+    budget = F.round("target").cast("long")
+    epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
+    rest = budget - epochs * F.col("source_size") - F.col("before")
+    taken = epochs * F.col("size") + F.greatest(F.least(rest, F.col("size")), F.lit(0))
+    return rows.withColumn("taken", taken.cast("long"))
+
+
 def mix_sources(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -69,15 +85,40 @@ def mix_sources(
     source.  Reruns take the same.  Rows that repeat an id and size may swap places.
     Other columns are ignored.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sizes, weights, max_epochs).select(F.col("source").alias("_source"), "source_size", "target")
-    rows = rows.withColumn("key", F.shiftrightunsigned(F.xxhash64("doc_id", "size", F.lit(seed)), 1))
-    rows = running_totals(rows, ["source"], [], "key", F.col("size"))
-    budget = F.round("target").cast("long")
-    epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
-    rest = budget - epochs * F.col("source_size") - F.col("before")
-    taken = epochs * F.col("size") + F.greatest(F.least(rest, F.col("size")), F.lit(0))
-    return rows.join(targets, F.col("source").eqNullSafe(F.col("_source"))).select(
-        "doc_id", "size", "source", "source_size", "target", taken.cast("long").alias("taken")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
+    work_dir(docs.sparkSession)
+    mixed = _taken(rows.checkpoint(), weights, max_epochs, seed)
+    return mixed.select(F.col("id").alias("doc_id"), "size", "source", "source_size", "target", "taken")
+
+
+def _first_words(text: Column, count: Column) -> Column:
+    """The text up to the end of its ``count``-th word and the whitespace after it."""
+    pieces = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    blank = text.rlike(r"^[\x20\x09-\x0D]").cast("int")
+    return F.array_join(F.slice(pieces, 1, count.cast("int") + blank), "")
+
+
+def mixed_documents(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    weights: tuple[int, ...] = WEIGHTS,
+    max_epochs: int = MAX_EPOCHS,
+    seed: int = SEED,
+) -> DataFrame:
+    """The mix itself: each document as often as it is taken, with all its columns.
+
+    The document at a source's cut ends where the budget does.  Documents without
+    words are never taken.
+    """
+    rows = docs.select(
+        F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), F.struct("*").alias("row")
     )
+    taken = _taken(rows, weights, max_epochs, seed).where("taken > 0")
+    whole, part = F.floor(F.col("taken") / F.col("size")).cast("int"), F.col("taken") % F.col("size")
+    copies = F.concat(F.array_repeat("size", whole), F.when(part > 0, F.array(part)).otherwise(F.array().cast("array<bigint>")))
+    copied = taken.select("row", "size", F.explode(copies).alias("words"))
+    text = F.col("row")[text_col]
+    cut = F.when(F.col("words") < F.col("size"), _first_words(text, F.col("words"))).otherwise(text)
+    return copied.select(*[cut.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])

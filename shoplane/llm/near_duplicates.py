@@ -1,20 +1,27 @@
 """Near-duplicate documents by bottom-k sketches of their word shingles.
 
-One hash function orders all shingles.  Its range is cut into STRIPS strips and
-a document retains its KEEP smallest values of each, so a sketch holds up to
-k = STRIPS * KEEP values.  Inverted lists over the values retained in a strip
-bring together documents that agree on that strip.  Two documents of similarity
-s do so in a given strip with probability s**KEEP: at 0.8 one pair in 300,000
-shares no list.  Passages that many unlike documents share rarely fill a strip,
-so frequent text makes no long lists.
-
-Pairs from the lists are estimated on the union of their sketches, and those
-near the threshold or above are confirmed on the full shingle sets.
+One hash function orders all shingles, as on a circle.  From each of POINTS fixed
+points a document retains the KEEP values that follow.  Inverted lists over the
+values retained at a point bring together documents that agree on all of them,
+which documents of similarity s do with probability s**KEEP: at 0.8 one pair in
+300,000 shares no list.  Short documents retain everything, and are listed under
+every run of values so long that similar documents must have one in common.
+Passages that many unlike documents share rarely fill a run, so frequent text
+makes no long lists.
+
+Pairs from the lists are estimated on the union of their sketches, and those near
+the threshold or above are confirmed on the full shingle sets.
+
+A family of many edited copies has more pairs than can be compared.  Each document
+first meets one host, the one of its lists that shares lists with most others.
+Two documents that are not both similar to their host can only be similar if they
+differ from it in the same shingles, so they are looked up by those differences.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +34,14 @@ from shoplane.llm import tokens
 from shoplane.llm.batches import bound_batches
 from shoplane.session import work_dir
 
-STRIPS = 32
+POINTS = 32
 KEEP = 5
-#: Estimates of a pair this far below the threshold (over four standard deviations) rule it out.
+#: Sets of up to this size are listed under all their runs.
+SHORT = 128
+#: Estimates of a pair this far below a limit (over four standard deviations) rule it out.
 MARGIN = 0.15
-#: Lists are compared pair by pair once they hold at most this many open pairs per entry.
-PAIRS_PER_ENTRY = 2
 
-_STRIP_STARTS = np.arange(STRIPS, dtype=np.uint64) << np.uint64(59)
-_WEIGHTS = tokens.mix(np.arange(1, KEEP + 1, dtype=np.uint64)) | np.uint64(1)
+_POINTS = np.arange(POINTS, dtype=np.uint64) << np.uint64(59)
 
 
 def shingle_set(words: np.ndarray, length: int) -> np.ndarray:
@@ -43,21 +49,32 @@ def shingle_set(words: np.ndarray, length: int) -> np.ndarray:
     return np.unique(tokens.runs(words, max(1, min(length, len(words)))))
 
 
-def sketch(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The retained values, and the key of the inverted list of each strip that has any."""
-    starts = np.searchsorted(values, _STRIP_STARTS)
-    counts = np.minimum(np.diff(starts, append=len(values)), KEEP)
-    held = np.arange(KEEP) < counts[:, None]
-    kept = np.where(held, values[np.minimum(starts[:, None] + np.arange(KEEP), len(values) - 1)], np.uint64(0))
-    keys = tokens.mix((kept * _WEIGHTS).sum(1, dtype=np.uint64) + np.arange(STRIPS, dtype=np.uint64))
-    return kept[held], keys[counts > 0]
+def sketch(values: np.ndarray) -> np.ndarray:
+    """The values retained at each point, one row per point, from a sorted set."""
+    return values[(np.searchsorted(values, _POINTS)[:, None] + np.arange(KEEP)) % len(values)]
+
+
+def list_keys(values: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of the inverted lists that a sorted set belongs to.
+
+    In a short set, at most one in ``run`` values differs from those of a similar set, so some
+    ``run`` values in a row are common.  Sets near the limit of SHORT are listed in both ways.
+    """
+    keys = []
+    if len(values) <= SHORT:
+        run = min(-(-percent // (100 - percent)), len(values)) if percent < 100 else len(values)
+        keys.append(tokens.runs(np.concatenate([values, values[: run - 1]]), run))
+    if 100 * len(values) >= percent * SHORT:
+        kept = sketch(values)
+        keys.append(tokens.runs(kept.ravel(), KEEP)[::KEEP])
+    return np.unique(np.concatenate(keys))
 
 
 def estimate(a: np.ndarray, b: np.ndarray) -> float:
     """Similarity of two documents: the share of their union's bottom values that both retain."""
-    union, times = np.unique(np.concatenate([a, b]), return_counts=True)
-    strip = union >> np.uint64(59)
-    rank = np.arange(len(union)) - np.searchsorted(strip, strip)
+    union, times = np.unique(np.concatenate([np.unique(a), np.unique(b)]), return_counts=True)
+    part = union >> np.uint64(59)
+    rank = np.arange(len(union)) - np.searchsorted(part, part)
     return float((times[rank < KEEP] == 2).mean())
 
 
@@ -93,35 +110,44 @@ def _documents(docs: DataFrame, length: int, describe: Callable[[np.ndarray], tu
     return docs.mapInArrow(run, from_arrow_schema(pa.schema([("doc_id", pa.int64()), *columns])))
 
 
-def _listed(values: np.ndarray) -> tuple:
+def _listed(values: np.ndarray, percent: int) -> tuple:
     if not len(values):
         return 0, None, []
-    return len(values), int(tokens.mix(values).sum(dtype=np.uint64).view(np.int64)), sketch(values)[1].view(np.int64)
+    set_id = int(tokens.mix(values).sum(dtype=np.uint64).view(np.int64))
+    return len(values), set_id, list_keys(values, percent).view(np.int64)
 
 
 def _stored(values: np.ndarray) -> tuple:
-    return (sketch(values)[0].tobytes(), _pack(values)) if len(values) else (b"", b"")
+    return (sketch(values).tobytes(), _pack(values)) if len(values) else (b"", b"")
 
 
 _LISTED = pa.schema([("n_shingles", pa.int64()), ("set_id", pa.int64()), ("lists", pa.list_(pa.int64()))])
 _STORED = pa.schema([("sketch", pa.binary()), ("shingles", pa.binary())])
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The (a, b) pairs whose full shingle sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int, floor: int) -> DataFrame:
+    """The (a, b) pairs of at least ``floor`` percent similarity.
+
+    ``linked`` tells whether they reach ``percent``.  ``apart`` has the shingles in which
+    they differ: first those of ``a`` alone, which fewer documents have.
+    """
+    columns = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("n_shingles", pa.int64()), ("linked", pa.bool_()), ("apart", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, kept = batch.select(["a", "b"]), []
-            for sketch_a, sketch_b, all_a, all_b in zip(*(batch.column(i) for i in range(2, 6))):
-                near = estimate(np.frombuffer(sketch_a.as_py(), np.uint64), np.frombuffer(sketch_b.as_py(), np.uint64))
-                if near < percent / 100 - MARGIN:
-                    kept.append(False)
+            rows = []
+            for id_a, id_b, sketch_a, sketch_b, all_a, all_b in zip(*(c.to_pylist() for c in batch.columns)):
+                near = estimate(np.frombuffer(sketch_a, np.uint64), np.frombuffer(sketch_b, np.uint64))
+                if near < floor / 100 - MARGIN:
                     continue
-                a, b = _unpack(all_a.as_py()), _unpack(all_b.as_py())
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                kept.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield ids.filter(pa.array(kept, pa.bool_()))
+                a, b = _unpack(all_a), _unpack(all_b)
+                apart = np.setdiff1d(a, b, assume_unique=True), np.setdiff1d(b, a, assume_unique=True)
+                both = len(a) - len(apart[0])
+                union = len(b) + len(apart[0])
+                if 100 * both >= floor * union:
+                    rows.append((id_a, id_b, len(a), 100 * both >= percent * union, np.concatenate(apart).view(np.int64)))
+            made = zip(*rows) if rows else [[]] * len(columns)
+            yield pa.RecordBatch.from_arrays([pa.array(x, c.type) for x, c in zip(made, columns)], schema=columns)
 
     def side(name: str) -> DataFrame:
         return sets.select(
@@ -129,68 +155,52 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         )
 
     whole = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "sketch_a", "sketch_b", "all_a", "all_b")
-    return whole.mapInArrow(run, "a long, b long")
-
-
-def _open_pairs(entries: DataFrame) -> int:
-    """Pairs within the lists whose documents are not yet known to be connected."""
-    parts = entries.groupBy("list", "component").agg(F.count(F.lit(1)).cast("double").alias("n"))
-    lists = parts.groupBy("list").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"))
-    return int(lists.agg(F.sum((F.col("n") * F.col("n") - F.col("same")) / 2)).first()[0] or 0)
+    return whole.mapInArrow(run, from_arrow_schema(columns))
 
 
-def _close(size_a: str, size_b: str, percent: int):
-    """Sets whose sizes differ more cannot be similar enough."""
-    return F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * percent
+def _through_hosts(compared: DataFrame, percent: int) -> DataFrame:
+    """Links between documents of one host of which at least one is not linked with it.
 
-
-def _links(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
-    """Enough confirmed links to connect whatever the lists connect.
-
-    A list of many near copies has more pairs than can be compared, and needs
-    few of them.  While such lists are open, every document meets one host from
-    its lists, and connected documents are not compared again.  The first hosts
-    are the documents that share lists with most others: in a family of edited
-    copies, those closest to the original.  Later ones are drawn by lot, weighted
-    in the same way.  The pairs left between different components are then
-    compared exhaustively, so no connection is missed.
+    If x is not linked with the host but with y, then x and y share more than
+    percent / (100 + percent) of the shingles in which y differs from the host.  One of
+    the first of those, in any fixed order, is therefore common; y is looked up by them.
     """
-    found, labelled, size = None, entries.withColumn("component", F.col("doc_id")), entries.count()
-    left, before = _open_pairs(labelled), float("inf")
-    turn = 0
-    while left > PAIRS_PER_ENTRY * size and left < 0.9 * before:
-        lot = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(turn)), 1) / 2.0**63
-        order = F.ln(lot) / F.pow("met", F.lit(4)) if turn else F.col("met")
-        host = F.max(F.struct(order.alias("order"), "doc_id", "component", "n_shingles"))
-        hosts = labelled.groupBy("list").agg(host.alias("host"))
-        pairs = (
-            labelled.join(hosts, "list")
-            .where((F.col("component") != F.col("host.component")) & _close("n_shingles", "host.n_shingles", percent))
-            .groupBy("doc_id")
-            .agg(F.max("host").alias("host"))
-            .select(F.col("doc_id").alias("a"), F.col("host.doc_id").alias("b"))
-        )
-        new = _confirmed(pairs, sets, percent).checkpoint()
-        found = new if found is None else found.unionByName(new)
-        labelled = _labelled(entries, found).checkpoint()
-        before, left, turn = left, _open_pairs(labelled), turn + 1
-    if left:
-        other = labelled.select("list", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "component", "n_shingles")])
-        pairs = (
-            labelled.join(other, "list")
-            .where((F.col("doc_id") < F.col("doc_id_b")) & (F.col("component") != F.col("component_b")))
-            .where(_close("n_shingles", "n_shingles_b", percent))
-            .select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b"))
-            .distinct()
-        )
-        new = _confirmed(pairs, sets, percent).checkpoint()
-        found = new if found is None else found.unionByName(new)
-    return found
-
-
-def _labelled(entries: DataFrame, links: DataFrame) -> DataFrame:
+    size = F.size("apart")
+    first = F.slice("apart", 1, size - F.floor(size * percent / (100 + percent)).cast("int"))
+    held = compared.where(size > 0).select(
+        F.col("b").alias("host"), F.explode(first).alias("mark"), F.col("a").alias("y"), F.col("apart").alias("apart_y"), F.col("n_shingles").alias("n_y")
+    )
+    asked = compared.where("not linked").select(F.col("b").alias("host"), F.explode("apart").alias("mark"), F.col("a").alias("x"), "apart", "n_shingles")
+    differ = size + F.size("apart_y") - 2 * F.size(F.array_intersect("apart", "apart_y"))
+    linked = differ * (100 + percent) <= (100 - percent) * (F.col("n_shingles") + F.col("n_y"))
+    return asked.join(held, ["host", "mark"]).where((F.col("x") != F.col("y")) & linked).select(F.col("x").alias("a"), F.col("y").alias("b")).distinct()
+
+
+def _links(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Enough confirmed links to connect whatever the lists connect."""
+    hosts = entries.groupBy("list").agg(F.max(F.struct("met", "doc_id")).alias("host"))
+    guests = entries.join(hosts, "list").groupBy("doc_id").agg(F.max("host").alias("host")).select("doc_id", F.col("host.doc_id").alias("host"))
+    guests = guests.checkpoint()
+    # Similarity is a metric: what is linked with a guest of the host is at least this close to the host.
+    floor = max(2 * percent - 100, 0)
+    pairs = guests.where("doc_id != host").select(F.col("doc_id").alias("a"), F.col("host").alias("b"))
+    compared = _compared(pairs, sets, percent, floor).checkpoint()
+    links = compared.where("linked").select("a", "b").unionByName(_through_hosts(compared, percent)).checkpoint()
+
+    # What is left: documents of different hosts, or far from their host, that are not connected yet.
     parts = connected_components(links).withColumnRenamed("id", "doc_id")
-    return entries.join(parts, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    known = guests.join(compared.select(F.col("a").alias("doc_id"), "linked"), "doc_id", "left").join(parts, "doc_id", "left")
+    known = known.withColumn("component", F.coalesce("component", "doc_id"))
+    open_entries = entries.drop("met").join(known, "doc_id").checkpoint()
+    other = open_entries.select("list", *[F.col(c).alias(f"{c}_b") for c in open_entries.columns if c != "list"])
+    settled = (F.col("host") == F.col("host_b")) & (
+        (F.col("linked").isNotNull() & F.col("linked_b").isNotNull()) | F.coalesce("linked", "linked_b", F.lit(False))
+    )
+    close = F.least("n_shingles", "n_shingles_b") * 100 >= F.greatest("n_shingles", "n_shingles_b") * percent
+    left = (F.col("doc_id") < F.col("doc_id_b")) & (F.col("component") != F.col("component_b")) & close & ~settled
+    pairs = open_entries.join(other, (open_entries["list"] == other["list"]) & left)
+    pairs = pairs.select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+    return links.unionByName(_compared(pairs, sets, percent, percent).select("a", "b"))
 
 
 def near_duplicate_groups(
@@ -207,7 +217,7 @@ def near_duplicate_groups(
     spark = docs.sparkSession
     work_dir(spark)
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    sketches = _documents(docs, shingle_words, _listed, _LISTED).checkpoint()
+    sketches = _documents(docs, shingle_words, partial(_listed, percent=percent), _LISTED).checkpoint()
 
     # Equal sets are one class; only its smallest id is compared with others.
     named = sketches.where("doc_id is not null and n_shingles > 0")
@@ -221,11 +231,8 @@ def near_duplicate_groups(
     # Only documents that share a list are needed again, with their whole sets.
     asked = docs.join(entries.select("doc_id").distinct(), "doc_id", "left_semi")
     links = _links(entries, _documents(asked, shingle_words, _stored, _STORED).checkpoint(), percent)
-    if links is not None:
-        parts = connected_components(links).withColumnRenamed("id", "first_id")
-        classes = classes.join(parts, "first_id", "left")
-    else:
-        classes = classes.withColumn("component", F.col("first_id"))
+    parts = connected_components(links).withColumnRenamed("id", "first_id")
+    classes = classes.join(parts, "first_id", "left")
     groups = classes.select("set_id", F.coalesce("component", "first_id").alias("component_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return (

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplane.llm.batches import broadcast_if_small
+
 SLICE_ROWS = 100_000
 _HASH_RANGE = 2.0**63
 
@@ -41,8 +43,9 @@ def running_totals(
 
 def _join(rows: DataFrame, table: DataFrame, columns: list[str]) -> DataFrame:
     """Join on columns where null equals null; ``table`` has each combination once."""
-    renamed = table.select([F.col(c).alias(f"_r{columns.index(c)}") if c in columns else F.col(c) for c in table.columns])
+    keys = [f"_r{i}" for i in range(len(columns))]
+    table = broadcast_if_small(table.withColumnsRenamed(dict(zip(columns, keys))))
     same = F.lit(True)
-    for i, c in enumerate(columns):
-        same = F.col(c).eqNullSafe(F.col(f"_r{i}")) if i == 0 else same & F.col(c).eqNullSafe(F.col(f"_r{i}"))
-    return rows.join(renamed, same).drop(*[f"_r{i}" for i in range(len(columns))])
+    for column, key in zip(columns, keys):
+        same = same & F.col(column).eqNullSafe(F.col(key))
+    return rows.join(table, same).drop(*keys)

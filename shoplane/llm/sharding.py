@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplane.llm.running_totals import running_totals
+from shoplane.session import work_dir
 
 BITS = 4
 LEVELS = 1 << BITS
@@ -67,6 +68,7 @@ def assign_shards(
     id_col: str = "doc_id",
     text_col: str = "text",
     balance: str = "rows",
+    whole: bool = False,
 ) -> DataFrame:
     """Put every document into one of ``shards`` runs of the curve.
 
@@ -77,7 +79,8 @@ def assign_shards(
     Returns (doc_id, size, text_crc32, shard, slot) for each row: the text's bytes
     plus 8 for the id, its CRC-32 (a null text has no bytes), and the row's place
     in its shard, counted from 0.  Rows that agree in all of it are
-    interchangeable.  Other columns are ignored.
+    interchangeable.  Other columns are ignored, unless ``whole`` is set: then the
+    documents themselves are returned, with ``shard`` and ``slot`` as last columns.
     """
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     if dimensions is None:
@@ -89,9 +92,13 @@ def assign_shards(
         (F.octet_length(text) + F.lit(8)).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
         levels.alias("levels"),
+        *([F.struct("*").alias("row")] if whole else []),
     )
     rows = rows.withColumn("curve", curve("levels")).drop("levels")
     rows = rows.withColumn("key", F.shiftrightunsigned(F.xxhash64("doc_id", "text_crc32"), 1))
+    if not whole:
+        work_dir(docs.sparkSession)
+        rows = rows.checkpoint()
     weight = F.lit(1) if balance == "rows" else F.col("size")
     total = rows.agg(F.sum(weight)).first()[0] or 1
     placed = running_totals(rows, [], ["curve"], "key", weight)
@@ -101,7 +108,10 @@ def assign_shards(
     else:
         placed = running_totals(placed.drop("before"), ["shard"], ["curve"], "key", F.lit(1))
         placed = placed.withColumnRenamed("before", "slot")
-    return placed.select("doc_id", "size", "text_crc32", "shard", F.col("slot").cast("long"))
+    columns = ["doc_id", "size", "text_crc32"]
+    if whole:
+        columns = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("shard", "slot")]
+    return placed.select(*columns, "shard", F.col("slot").cast("long"))
 
 
 def _curve(levels: pd.Series) -> pd.Series:
