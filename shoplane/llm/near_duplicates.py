@@ -31,7 +31,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shoplane.functions.components import connected_components
 from shoplane.llm import tokens
-from shoplane.llm.batches import bound_batches
+from shoplane.llm.batches import bound_batches, broadcast_if_small
 from shoplane.session import work_dir
 
 POINTS = 32
@@ -41,6 +41,9 @@ SHORT = 128
 #: Estimates of a pair this far below a limit (over four standard deviations) rule it out.
 MARGIN = 0.15
 
+#: Guests at least this similar to their host, in percent, are looked up by how they differ from it.
+NEAR_HOST = 40
+
 _POINTS = np.arange(POINTS, dtype=np.uint64) << np.uint64(59)
 
 
@@ -118,7 +121,8 @@ def _listed(values: np.ndarray, percent: int) -> tuple:
 
 
 def _stored(values: np.ndarray) -> tuple:
-    return (sketch(values).tobytes(), _pack(values)) if len(values) else (b"", b"")
+    """A long set's sketch, and the set; a short one is no longer than its sketch would be."""
+    return sketch(values).tobytes() if len(values) > POINTS * KEEP else b"", _pack(values)
 
 
 _LISTED = pa.schema([("n_shingles", pa.int64()), ("set_id", pa.int64()), ("lists", pa.list_(pa.int64()))])
@@ -137,9 +141,10 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int, floor: int) -> Da
         for batch in batches:
             rows = []
             for id_a, id_b, sketch_a, sketch_b, all_a, all_b in zip(*(c.to_pylist() for c in batch.columns)):
-                near = estimate(np.frombuffer(sketch_a, np.uint64), np.frombuffer(sketch_b, np.uint64))
-                if near < floor / 100 - MARGIN:
-                    continue
+                if sketch_a and sketch_b:
+                    near = estimate(np.frombuffer(sketch_a, np.uint64), np.frombuffer(sketch_b, np.uint64))
+                    if near < floor / 100 - MARGIN:
+                        continue
                 a, b = _unpack(all_a), _unpack(all_b)
                 apart = np.setdiff1d(a, b, assume_unique=True), np.setdiff1d(b, a, assume_unique=True)
                 both = len(a) - len(apart[0])
@@ -181,8 +186,8 @@ def _links(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     hosts = entries.groupBy("list").agg(F.max(F.struct("met", "doc_id")).alias("host"))
     guests = entries.join(hosts, "list").groupBy("doc_id").agg(F.max("host").alias("host")).select("doc_id", F.col("host.doc_id").alias("host"))
     guests = guests.checkpoint()
-    # Similarity is a metric: what is linked with a guest of the host is at least this close to the host.
-    floor = max(2 * percent - 100, 0)
+    # Similarity is a metric: what is linked with a linked guest is at least 2 * percent - 100 close to the host.
+    floor = max(min(2 * percent - 100, NEAR_HOST), 0)
     pairs = guests.where("doc_id != host").select(F.col("doc_id").alias("a"), F.col("host").alias("b"))
     compared = _compared(pairs, sets, percent, floor).checkpoint()
     links = compared.where("linked").select("a", "b").unionByName(_through_hosts(compared, percent)).checkpoint()
@@ -191,7 +196,8 @@ def _links(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     parts = connected_components(links).withColumnRenamed("id", "doc_id")
     known = guests.join(compared.select(F.col("a").alias("doc_id"), "linked"), "doc_id", "left").join(parts, "doc_id", "left")
     known = known.withColumn("component", F.coalesce("component", "doc_id"))
-    open_entries = entries.drop("met").join(known, "doc_id").checkpoint()
+    sizes = sets.select("doc_id", (F.octet_length("shingles") / 6).cast("long").alias("n_shingles"))
+    open_entries = entries.drop("met").join(known.join(sizes, "doc_id"), "doc_id").checkpoint()
     other = open_entries.select("list", *[F.col(c).alias(f"{c}_b") for c in open_entries.columns if c != "list"])
     settled = (F.col("host") == F.col("host_b")) & (
         (F.col("linked").isNotNull() & F.col("linked_b").isNotNull()) | F.coalesce("linked", "linked_b", F.lit(False))
@@ -223,13 +229,16 @@ def near_duplicate_groups(
     named = sketches.where("doc_id is not null and n_shingles > 0")
     classes = named.groupBy("set_id").agg(F.min("doc_id").alias("first_id")).checkpoint()
     firsts = named.join(classes.select(F.col("first_id").alias("doc_id"), "set_id"), ["doc_id", "set_id"])
-    entries = firsts.select("doc_id", "n_shingles", F.explode("lists").alias("list"))
-    shared = entries.groupBy("list").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    entries = firsts.select("doc_id", F.explode("lists").alias("list")).repartition("list")
+    shared = entries.groupBy("list").agg(
+        F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
+    )
+    shared = shared.where("first < last").select("list", "n")
     met = F.sum("n").over(Window.partitionBy("doc_id")).cast("double")
     entries = entries.join(shared, "list").distinct().withColumn("met", met).drop("n").checkpoint()
 
     # Only documents that share a list are needed again, with their whole sets.
-    asked = docs.join(entries.select("doc_id").distinct(), "doc_id", "left_semi")
+    asked = docs.join(broadcast_if_small(entries.select("doc_id").distinct()), "doc_id", "left_semi")
     links = _links(entries, _documents(asked, shingle_words, _stored, _STORED).checkpoint(), percent)
     parts = connected_components(links).withColumnRenamed("id", "first_id")
     classes = classes.join(parts, "first_id", "left")
