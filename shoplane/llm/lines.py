@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplane.functions.components import connected_components
+from shoplane.llm.batches import broadcast_if_small
 from shoplane.session import work_dir
 
 DISTANCE = 2
@@ -55,13 +56,18 @@ def _keys(distance: int) -> tuple[list[Column], list[Column]]:
     return index, probes
 
 
-def _pairs(lines: DataFrame) -> DataFrame:
-    """(a, b) ids of lines that share a segment in a possible place, each pair once."""
-    keyed = lines.select("id", F.explode("keys").alias("k")).select("id", "k.*").where("key is not null")
-    keyed = keyed.repartition("key")
-    # Most keys occur once; they are dropped before anything is joined.
-    met = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("probe").alias("unheld"))
-    keyed = keyed.join(met.where("n > 1 and not unheld").select("key"), "key").checkpoint()
+def _pairs(lines: DataFrame, distance: int) -> DataFrame:
+    """(a, b) ids of lines that share a segment in a possible place, each pair once.
+
+    The first ``distance`` + 1 keys of a line are those of its segments, the others probe.
+    """
+    keyed = lines.select("id", F.posexplode("keys").alias("k", "key")).where("key is not null")
+    keyed = keyed.select("id", "key", (F.col("k") > distance).alias("probe")).repartition("key")
+    # Most keys belong to one line; they are dropped before anything is joined.
+    met = keyed.groupBy("key").agg(
+        F.min("id").alias("first"), F.max("id").alias("last"), F.min("probe").alias("unheld")
+    )
+    keyed = keyed.join(met.where("first < last and not unheld").select("key"), "key").checkpoint()
     held = keyed.where("not probe").select("key", F.col("id").alias("other"))
     both = keyed.join(held, "key").where("id != other and (probe or id < other)")
     return both.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
@@ -91,16 +97,15 @@ def near_duplicate_lines(
     split = split.withColumn("size", F.char_length("line"))
 
     index, probes = _keys(distance)
-    keys = [F.struct(k.alias("key"), F.lit(probe).alias("probe")) for ks, probe in ((index, False), (probes, True)) for k in ks]
     lines = (
-        split.select("id", "size", "doc_id", F.when(F.col("size") >= min_chars, F.array(*keys)).alias("keys"))
+        split.select("id", "size", "doc_id", F.when(F.col("size") >= min_chars, F.array(*index, *probes)).alias("keys"))
         .groupBy("id", "size")
         .agg(F.count(F.lit(1)).alias("n_rows"), F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
         .checkpoint()
     )
-    pairs = _pairs(lines).checkpoint()
+    pairs = _pairs(lines, distance).checkpoint()
     asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = split.select("id", "line").join(asked, "id", "left_semi").dropDuplicates(["id"]).checkpoint()
+    texts = split.select("id", "line").join(broadcast_if_small(asked), "id", "left_semi").dropDuplicates(["id"]).checkpoint()
     links = (
         pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
         .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
