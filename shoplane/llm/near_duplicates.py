@@ -172,13 +172,14 @@ def _through_hosts(compared: DataFrame, percent: int) -> DataFrame:
     """
     size = F.size("apart")
     first = F.slice("apart", 1, size - F.floor(size * percent / (100 + percent)).cast("int"))
-    held = compared.where(size > 0).select(
-        F.col("b").alias("host"), F.explode(first).alias("mark"), F.col("a").alias("y"), F.col("apart").alias("apart_y"), F.col("n_shingles").alias("n_y")
-    )
-    asked = compared.where("not linked").select(F.col("b").alias("host"), F.explode("apart").alias("mark"), F.col("a").alias("x"), "apart", "n_shingles")
-    differ = size + F.size("apart_y") - 2 * F.size(F.array_intersect("apart", "apart_y"))
-    linked = differ * (100 + percent) <= (100 - percent) * (F.col("n_shingles") + F.col("n_y"))
-    return asked.join(held, ["host", "mark"]).where((F.col("x") != F.col("y")) & linked).select(F.col("x").alias("a"), F.col("y").alias("b")).distinct()
+    held = compared.where(size > 0).select("b", F.explode(first).alias("mark"), F.col("a").alias("y"))
+    asked = compared.where("not linked").select("b", F.explode("apart").alias("mark"), F.col("a").alias("x"))
+    pairs = asked.join(held, ["b", "mark"]).where("x != y").select("x", "y").distinct()
+    both = pairs.join(compared.select(F.col("a").alias("x"), F.col("apart").alias("apart_x"), F.col("n_shingles").alias("n_x")), "x")
+    both = both.join(compared.select(F.col("a").alias("y"), F.col("apart").alias("apart_y"), F.col("n_shingles").alias("n_y")), "y")
+    differ = F.size("apart_x") + F.size("apart_y") - 2 * F.size(F.array_intersect("apart_x", "apart_y"))
+    linked = differ * (100 + percent) <= (100 - percent) * (F.col("n_x") + F.col("n_y"))
+    return both.where(linked).select(F.col("x").alias("a"), F.col("y").alias("b"))
 
 
 def _links(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
