@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 # A body counts only when it is one JSON object, with white space around it allowed.
 _ONE_OBJECT = r"^\s*\{[\s\S]*\}\s*$"
-_INT_TEXT = r"^-?[0-9]+$"
-_DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_INT_TEXT = r"^-?[0-9]+\z"
+_DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def json_object(body: Column | str) -> Column:

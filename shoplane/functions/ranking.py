@@ -64,7 +64,7 @@ def rank_within(
     )
     cond = [F.col("_pid") == F.col("_cpid")] + [F.col(c).eqNullSafe(F.col(a)) for c, a in zip(by, group_alias)]
     joined = ordered.join(counts, cond, "inner")
-    rank = (F.col("_before") + F.col("_loc") - F.col("_lo") + F.lit(1)).cast("int")
+    rank = (F.col("_before") + F.col("_loc") - F.col("_lo") + F.lit(1)).cast("bigint")
     return joined.select(*[F.col(c) for c in df.columns], rank.alias(name))
 
 

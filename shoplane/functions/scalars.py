@@ -112,7 +112,7 @@ def path_key(c: Column | str, positive: bool = True) -> Column:
     """A path id read as a whole number: digits only after trimming spaces (and above 0
     unless ``positive`` is false); else NULL."""
     t = F.btrim(col(c), F.lit(" "))
-    n = F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
+    n = F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("bigint"))
     return F.when(n > 0, n) if positive else n
 
 

@@ -85,9 +85,26 @@ def product_images(shop: Shop) -> DataFrame:
     images = shop.product_image.select(
         "ProductID", "ImageId", F.col("Image_url").alias("ImageUrl"), "SortOrder", "UploadedAt"
     )
-    return rank_within(
+    ranked = rank_within(
         images, ["ProductID"], [F.col("SortOrder").asc_nulls_first(), F.col("ImageId").asc()], "position"
     )
+    return ranked.withColumn("position", F.col("position").cast("int"))
+
+
+def product_images_requests(shop: Shop) -> DataFrame:
+    """Answer every logged gallery request with the product's images in gallery order; [] when there are none."""
+    reqs = R.with_key(R.requests_of(shop.api_request, R.PRODUCT_IMAGES)).select("request_id", F.col("key").alias("ProductID"))
+    wanted = reqs.select(F.col("ProductID").alias("_want")).where("_want is not null").distinct()
+    image = F.struct("SortOrder", "ImageId", F.col("Image_url").alias("ImageUrl"), "UploadedAt")
+    galleries = (
+        shop.product_image.join(wanted, F.col("ProductID") == F.col("_want"), "left_semi")
+        .groupBy(F.col("ProductID").alias("_pid"))
+        .agg(F.sort_array(F.collect_list(image)).alias("_images"))
+    )
+    fields = ["ImageId", "ImageUrl", "SortOrder", "UploadedAt"]
+    images = F.transform(F.coalesce("_images", F.array()), lambda e: F.struct(*[e[f].alias(f) for f in fields]))
+    joined = reqs.join(galleries, F.col("ProductID") == F.col("_pid"), "left")
+    return joined.select("request_id", "ProductID", images.alias("Images"))
 
 
 def cover_images(shop: Shop) -> DataFrame:

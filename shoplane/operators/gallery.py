@@ -38,7 +38,7 @@ from shoplane.sources.tables import Shop, columns
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 QUOTA = 5
-IMAGE_TYPES = r"(?i)\.(jpg|jpeg|png)$"
+IMAGE_TYPES = r"(?i)\.(jpg|jpeg|png)\z"
 
 
 # --------------------------------------------------------------------------- uploads
@@ -392,7 +392,6 @@ def apply_gallery_changes(shop: Shop) -> Change:
         F.lit(None).cast("bigint").alias("target"),
     )
     accepted_prev = uploads.select("request_id")
-    seen: list[set] = []
     while True:
         flagged = files.join(accepted_prev.withColumn("_acc", F.lit(0)), "request_id", "left").withColumn(
             "_acc", F.coalesce(F.col("_acc"), F.lit(1))
@@ -423,10 +422,6 @@ def apply_gallery_changes(shop: Shop) -> Change:
         )
         if not changed:
             break
-        signature = accepted_now.agg(F.count(F.lit(1)), F.sum("request_id"), F.sum(F.col("request_id") * F.col("request_id"))).first()
-        if tuple(signature) in [tuple(s) for s in seen]:
-            break
-        seen.append(tuple(signature))
         accepted_prev = accepted_now.checkpoint(eager=True)
     kept = images.filter(F.col("ProductID").isNotNull()).join(
         changing.select(F.col("g").alias("_rp")), F.col("ProductID") == F.col("_rp"), "left_anti"

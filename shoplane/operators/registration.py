@@ -71,8 +71,12 @@ def resolve_signups(cand: DataFrame) -> DataFrame:
     """Decide every candidate: 'ok', 'email_taken' or 'id_number_taken'."""
     work_dir(cand.sparkSession)
     state = cand.withColumn("state", F.lit(UNDECIDED)).checkpoint(eager=True)
-    while state.filter(F.col("state") == UNDECIDED).limit(1).count() > 0:
+    left = state.count()
+    while left:
         state = _decide_round(state).checkpoint(eager=True)
+        before, left = left, state.filter(F.col("state") == UNDECIDED).count()
+        if left == before:
+            raise RuntimeError(f"{left} sign-ups wait for each other; none could be decided")
     return state
 
 
@@ -82,13 +86,15 @@ def register_users(shop: Shop) -> Change:
     reqs = R.with_body(R.requests_of(shop.api_request, R.USER_REGISTER))
     reqs = J.prepare(reqs, text_fields + ["Email", "PasswordHash", "FaceImageName", "DateOfBirth"])
     v = J.P
-    invalid = F.col("v").isNull() | ~_filled(v, "Name") | ~_filled(v, "Email") | ~_filled(v, "PasswordHash")
+    email = normalize_email(J.read_as(v, "Email", "string")[0])
+    # An Email that is an object or a list is no address, and could not be compared with others.
+    invalid = F.col("v").isNull() | ~_filled(v, "Name") | ~_filled(v, "Email") | email.isNull() | ~_filled(v, "PasswordHash")
     face_name = F.when(J.is_string(v, "FaceImageName"), J.text(v, "FaceImageName"))
     rows = reqs.select(
         "request_id",
         "request_ts",
         invalid.alias("invalid"),
-        normalize_email(J.read_as(v, "Email", "string")[0]).alias("Email"),
+        email.alias("Email"),
         face_image_path(face_name, F.col("request_ts")).alias("FaceImage"),
         *[J.read_as(v, f, "string")[0].alias(f) for f in text_fields],
         J.read_as(v, "DateOfBirth", "date")[0].alias("DateOfBirth"),

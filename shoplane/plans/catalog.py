@@ -38,3 +38,7 @@ def gallery_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def image_asset_ids(spark: SparkSession, root: str) -> DataFrame:
     return C.image_asset_ids(Shop(spark, root))
+
+
+def product_images_requests(spark: SparkSession, root: str) -> DataFrame:
+    return C.product_images_requests(Shop(spark, root))

@@ -55,3 +55,7 @@ def customer_summary(spark: SparkSession, root: str) -> DataFrame:
     from shoplane.operators.reports import customer_summary as report
 
     return report(Shop(spark, root))
+
+
+def order_detail_requests(spark: SparkSession, root: str) -> DataFrame:
+    return O.order_detail_requests(Shop(spark, root))

@@ -24,6 +24,7 @@ SESSION_CONF = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
