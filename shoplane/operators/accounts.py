@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplane.functions import jsonbody as J
+from shoplane.functions.components import connected_components
 from shoplane.functions.scalars import normalize_email
+from shoplane.operators.changes import Change
+from shoplane.session import work_dir
 from shoplane.sources import requests as R
 from shoplane.sources.tables import Shop, columns
 
@@ -149,6 +152,54 @@ def duplicate_accounts(shop: Shop) -> DataFrame:
     return out.filter((F.col("email_dupes") > 0) | (F.col("id_dupes") > 0))
 
 
+def surviving_accounts(shop: Shop) -> DataFrame:
+    """The account that stays for each customer account: (UserId, survivor_id).
+
+    Accounts belong to one person when a chain of shared emails or identity
+    numbers connects them; the lowest UserId stays.  Blank keys connect nothing.
+    Every account is linked to the first with its key only, so a key shared by very
+    many accounts makes no more links than accounts.
+    """
+    keys = F.explode(F.create_map(F.lit("email"), normalize_email("Email"), F.lit("id"), F.col("IdNumber")))
+    users = shop.user_tb.select("UserId", keys.alias("kind", "value")).where(F.col("value").rlike(r"(?U)\S"))
+    first = users.groupBy("kind", "value").agg(F.min("UserId").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    links = users.join(first, ["kind", "value"]).select("UserId", "first")
+    people = connected_components(links, "UserId", "first").withColumnRenamed("id", "UserId")
+    return shop.user_tb.select("UserId").join(people, "UserId", "left").select(
+        "UserId", F.coalesce("component", "UserId").alias("survivor_id")
+    )
+
+
+def merge_accounts(shop: Shop) -> tuple[DataFrame, Change]:
+    """Merge the accounts of each person.
+
+    Returns one row per account (survivor, and how many accounts, orders and
+    addresses the person has), and the orders and addresses moved to the survivors.
+    Rows without a known account stay as they are.
+    """
+    work_dir(shop.spark)
+    accounts = surviving_accounts(shop).checkpoint()
+    owned = accounts
+    for table, count in (("shop_order", "order_count"), ("address", "address_count")):
+        per_user = shop.table(table).groupBy(F.col("UserID").alias("_uid")).agg(F.count(F.lit(1)).alias(count))
+        owned = owned.join(per_user, F.col("UserId") == F.col("_uid"), "left").drop("_uid")
+    people = owned.groupBy("survivor_id").agg(
+        F.count(F.lit(1)).alias("account_count"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("order_count", "address_count")],
+    )
+    merged = accounts.join(people, "survivor_id").select(
+        "UserId", "survivor_id", "account_count", "order_count", "address_count"
+    )
+    # Few accounts give way to another, so mostly this side is small.
+    moved = accounts.where("UserId != survivor_id").select(F.col("UserId").alias("_from"), "survivor_id")
+    tables = {}
+    for table in ("shop_order", "address"):
+        rows = shop.table(table).join(moved, F.col("UserID") == F.col("_from"), "left")
+        owner = F.coalesce("survivor_id", "UserID").alias("UserID")
+        tables[table] = rows.select(*[owner if c == "UserID" else c for c in columns(table)])
+    return merged, Change(tables, merged)
+
+
 # Read-by-id routes and the table each one reads.
 LOOKUP_ROUTES = {
     R.ITEM_GET: "order_items",

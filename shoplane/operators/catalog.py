@@ -7,12 +7,15 @@ nulls, and the join is one row per product on both sides.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplane.functions.ranking import rank_within
 from shoplane.functions.scalars import asset_public_id
 from shoplane.sources import requests as R
+from shoplane.sources.sinks import JSON_OPTIONS
 from shoplane.sources.tables import Shop, columns
 
 PRODUCT_COLUMNS = columns("product")
@@ -179,3 +182,21 @@ LISTING_EXCLUDES = {"user_tb": {"Password"}, "admin_tb": {"AdminPassword"}, "add
 def scan_table(shop: Shop, name: str) -> DataFrame:
     """A table listing as the shop serves it, unordered, without credential columns."""
     return shop.table(name).select(*[c for c in columns(name) if c not in LISTING_EXCLUDES.get(name, set())])
+
+
+LISTINGS = (
+    "shop_order", "order_items", "address", "category", "product_type", "product_brand", "product", "user_tb", "admin_tb",
+)
+
+
+def export_listings(shop: Shop) -> DataFrame:
+    """The shop's plain table listings, one JSON document per row: (listing, key, document).
+
+    NULL fields are members with JSON null; timestamps keep their microseconds.
+    """
+    parts = []
+    for name in LISTINGS:
+        rows = scan_table(shop, name)
+        document = F.to_json(F.struct("*"), JSON_OPTIONS)
+        parts.append(rows.select(F.lit(name).alias("listing"), F.col(rows.columns[0]).alias("key"), document.alias("document")))
+    return reduce(DataFrame.unionByName, parts)

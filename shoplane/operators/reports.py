@@ -1,6 +1,6 @@
-"""Sales and customer reports over the stored orders.
+"""Sales, customer, payment and order reports over the stored tables.
 
-Both are single aggregations with map-side partial aggregation, so a product
+All aggregate before they join, with map-side partial aggregation, so a product
 in a tenth of all lines or a buyer with a huge history is combined inside
 each task before the shuffle.  Distinct order counts are computed by Spark's
 two-step distinct aggregation, which first spreads a hot product's rows by
@@ -9,9 +9,10 @@ order id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplane.session import work_dir
 from shoplane.sources.tables import Shop
 
 
@@ -64,3 +65,153 @@ def customer_summary(shop: Shop) -> DataFrame:
         "first_order",
         "last_order",
     )
+
+
+def reconcile_payments(shop: Shop) -> DataFrame:
+    """Compare what the gateway reports as paid with each order's stored total.
+
+    Repeats of a notice, and notices that name one payment of one order, count
+    once.  Orders the shop does not know keep their row, and so do payments that
+    name no order (OrderId NULL).
+    """
+    notices = shop.payment_notice.where(F.col("payment_status") == "COMPLETE").dropDuplicates(["notice_id"])
+    text = F.trim("amount_gross")
+    amount = F.when(text.rlike(r"^[0-9]{1,10}(\.[0-9]{1,2})?\z"), text).cast("decimal(12,2)")
+    # Without a payment id, a notice is a payment of its own.
+    own_id = F.when(F.col("pf_payment_id").isNull(), F.col("notice_id"))
+    payments = notices.groupBy(F.col("custom_int1").alias("_oid"), "pf_payment_id", own_id.alias("_notice")).agg(
+        F.min_by(amount, F.when(amount.isNotNull(), F.col("notice_id"))).alias("amount")
+    )
+    paid = payments.groupBy("_oid").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count_if(F.col("amount").isNull()).alias("unreadable"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(22,2)").alias("paid"),
+    )
+    asked = paid.select(F.col("_oid").alias("_asked"))
+    orders = shop.shop_order.select("OrderId", "TotalAmount", "PaymentStatus").join(
+        asked, F.col("OrderId") == F.col("_asked"), "left_semi"
+    )
+    verdict = (
+        F.when(F.col("OrderId").isNull(), "unknown_order")
+        .when((F.col("unreadable") > 0) | F.col("TotalAmount").isNull(), "unclear")
+        .when(F.col("paid") < F.col("TotalAmount"), "underpaid")
+        .when(F.col("paid") > F.col("TotalAmount"), "overpaid")
+        .otherwise("settled")
+    )
+    return paid.join(orders, F.col("_oid") == F.col("OrderId"), "left").select(
+        F.col("_oid").alias("OrderId"), "payments", "unreadable", "paid", "TotalAmount", "PaymentStatus", verdict.alias("verdict")
+    )
+
+
+def category_branches(category: DataFrame) -> DataFrame:
+    """Every category with each category of its branch, itself included: (CategoryId, member).
+
+    Each round joins the paths found so far end to end, so the number of rounds
+    grows with the logarithm of the depth.  Links that form a loop only find known
+    pairs again.
+    """
+    work_dir(category.sparkSession)
+    every = category.select("CategoryId", F.col("CategoryId").alias("member"))
+    known = every.select(F.col("member").alias("CategoryId"))
+    links = category.select(F.col("ParentCategoryId").alias("CategoryId"), F.col("CategoryId").alias("member"))
+    pairs = every.unionByName(links.join(known, "CategoryId", "left_semi")).distinct().checkpoint()
+    size, before = pairs.count(), 0
+    while size > before:
+        onward = pairs.select(F.col("CategoryId").alias("member"), F.col("member").alias("_next"))
+        pairs = pairs.join(onward, "member").select("CategoryId", F.col("_next").alias("member")).distinct().checkpoint()
+        before, size = size, pairs.count()
+    return pairs
+
+
+def category_sales(shop: Shop) -> DataFrame:
+    """Sales of every category with all categories below it.
+
+    Lines are summed per product before they meet the catalog, and per category
+    before they meet the branches, so a product in a tenth of all lines costs one row.
+    """
+    zero = F.lit(0).cast("decimal(12,2)")
+    per_product = shop.order_items.groupBy(F.col("ProductID").alias("_pid")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.coalesce("Quantity", F.lit(0))).alias("units"),
+        F.sum(F.coalesce("SubTotal", zero)).alias("revenue"),
+    )
+    direct = (
+        shop.product.select("ProductId", F.col("CategoryID").alias("member"))
+        .join(per_product, F.col("ProductId") == F.col("_pid"), "left")
+        .groupBy("member")
+        .agg(F.count(F.lit(1)).alias("products"), *[F.sum(c).alias(c) for c in ("lines", "units", "revenue")])
+    )
+    own = F.when(F.col("CategoryId") == F.col("member"), F.col("revenue"))
+
+    def total(column, kind: str = "bigint"):
+        return F.coalesce(F.sum(column), F.lit(0)).cast(kind)
+
+    branches = category_branches(shop.category).join(direct, "member", "left").groupBy("CategoryId").agg(
+        F.count(F.lit(1)).alias("branch_size"),
+        *[total(c).alias(c) for c in ("products", "lines", "units")],
+        total(own, "decimal(22,2)").alias("own_revenue"),
+        total("revenue", "decimal(22,2)").alias("revenue"),
+    )
+    return shop.category.select("CategoryId", "Name").join(branches, "CategoryId")
+
+
+def bought_together(shop: Shop, partners: int = 5) -> DataFrame:
+    """For every product, the others most often bought in the same order.
+
+    Each pair of an order is made and counted once, smaller id first, and only the
+    counts are turned round.  Spark keeps the best partners within each task before
+    it shuffles them by product.
+    """
+    catalog = shop.product.select(F.col("ProductId").alias("ProductID"))
+    bought = (
+        shop.order_items.where("OrderID is not null").select("OrderID", "ProductID")
+        .join(catalog, "ProductID", "left_semi")
+        .distinct()
+    )
+    other = bought.select("OrderID", F.col("ProductID").alias("OtherID"))
+    counts = bought.join(other, "OrderID").where("ProductID < OtherID").groupBy("ProductID", "OtherID").agg(
+        F.count(F.lit(1)).alias("shared_orders")
+    )
+    ways = F.array(
+        F.struct("ProductID", "OtherID"), F.struct(F.col("OtherID").alias("ProductID"), F.col("ProductID").alias("OtherID"))
+    )
+    both = counts.select("shared_orders", F.explode(ways).alias("pair")).select("pair.*", "shared_orders")
+    best = Window.partitionBy("ProductID").orderBy(F.desc("shared_orders"), "OtherID")
+    shelf = both.withColumn("position", F.row_number().over(best)).where(F.col("position") <= partners)
+    names = shop.product.select(F.col("ProductId").alias("OtherID"), F.col("ProductName").alias("OtherName"))
+    return shelf.join(names, "OtherID").select("ProductID", "position", "OtherID", "OtherName", "shared_orders")
+
+
+def order_audit(shop: Shop) -> DataFrame:
+    """Check every stored order against its lines, its order number and its mail marks."""
+    quantity, stored = F.col("Quantity"), F.col("SubTotal")
+    differs = F.coalesce(stored != F.col("PricePerItem") * quantity, F.lit(False))
+    lines = shop.order_items.groupBy(F.col("OrderID").alias("_oid")).agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.count_if(quantity.isNull() | (quantity < 1)).alias("bad_quantities"),
+        F.count_if(stored.isNull() | differs).alias("wrong_subtotals"),
+        F.sum(F.coalesce(stored, F.lit(0).cast("decimal(12,2)"))).alias("subtotal"),
+    )
+    shared = (
+        shop.shop_order.where("OrderNumber is not null")
+        .groupBy(F.col("OrderNumber").alias("_number"))
+        .count()
+        .where("count > 1")
+        .select("_number")
+    )
+    joined = shop.shop_order.join(lines, F.col("OrderId") == F.col("_oid"), "left").join(
+        shared, F.col("OrderNumber") == F.col("_number"), "left"
+    )
+    checked = joined.select(
+        "OrderId",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("line_count", "bad_quantities", "wrong_subtotals")],
+        F.coalesce("subtotal", F.lit(0)).cast("decimal(22,2)").alias("subtotal"),
+        F.col("_oid").isNull().alias("no_lines"),
+        F.coalesce(F.col("TotalAmount") < F.coalesce("subtotal", F.lit(0)), F.lit(True)).alias("total_too_low"),
+        F.col("_number").isNotNull().alias("number_shared"),
+        (F.coalesce("confirmation_email_sent", F.lit(False)) != F.col("email_sent_at").isNotNull()).alias("mail_mismatch"),
+    )
+    return checked.withColumn(
+        "clean",
+        F.expr("bad_quantities = 0 and wrong_subtotals = 0 and not (no_lines or total_too_low or number_shared or mail_mismatch)"),
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplane.operators import accounts as A
 from shoplane.operators import audits
+from shoplane.sources.sinks import write_change
 from shoplane.sources.tables import Shop
 
 
@@ -39,3 +40,12 @@ def lookup_by_key(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_report(spark: SparkSession, root: str) -> DataFrame:
     return audits.orphan_report(Shop(spark, root))
+
+
+def merge_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return A.merge_accounts(Shop(spark, root))[0]
+
+
+def merge_accounts_and_write(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
+    """Merge accounts and write the orders and addresses that now belong to the surviving ones."""
+    return write_change(A.merge_accounts(Shop(spark, root))[1], out_dir)

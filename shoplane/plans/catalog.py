@@ -42,3 +42,12 @@ def image_asset_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def product_images_requests(spark: SparkSession, root: str) -> DataFrame:
     return C.product_images_requests(Shop(spark, root))
+
+
+def export_listings(spark: SparkSession, root: str) -> DataFrame:
+    return C.export_listings(Shop(spark, root))
+
+
+def export_listings_and_write(spark: SparkSession, root: str, out_dir: str) -> None:
+    """Write each listing's JSON documents, one a line, to its own folder ``listing=<table>``."""
+    export_listings(spark, root).select("listing", "document").write.partitionBy("listing").text(out_dir)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplane.operators import orders as O
+from shoplane.operators import reports
 from shoplane.sources.tables import Shop
 
 
@@ -46,16 +47,28 @@ def items_by_order(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_sales(spark: SparkSession, root: str) -> DataFrame:
-    from shoplane.operators.reports import product_sales as report
-
-    return report(Shop(spark, root))
+    return reports.product_sales(Shop(spark, root))
 
 
 def customer_summary(spark: SparkSession, root: str) -> DataFrame:
-    from shoplane.operators.reports import customer_summary as report
-
-    return report(Shop(spark, root))
+    return reports.customer_summary(Shop(spark, root))
 
 
 def order_detail_requests(spark: SparkSession, root: str) -> DataFrame:
     return O.order_detail_requests(Shop(spark, root))
+
+
+def reconcile_payments(spark: SparkSession, root: str) -> DataFrame:
+    return reports.reconcile_payments(Shop(spark, root))
+
+
+def category_sales(spark: SparkSession, root: str) -> DataFrame:
+    return reports.category_sales(Shop(spark, root))
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return reports.bought_together(Shop(spark, root))
+
+
+def order_audit(spark: SparkSession, root: str) -> DataFrame:
+    return reports.order_audit(Shop(spark, root))

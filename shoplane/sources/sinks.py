@@ -8,10 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+#: NULL fields stay in the documents, and timestamps keep their microseconds.
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def write_documents(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
     """Write nested results as JSON lines, keeping NULL fields."""
-    writer = df.write.mode(mode).option("ignoreNullFields", "false")
+    writer = df.write.mode(mode).options(**JSON_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.json(path)
