@@ -133,9 +133,9 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int, floor: int) -> Da
     """The (a, b) pairs of at least ``floor`` percent similarity.
 
     ``linked`` tells whether they reach ``percent``.  ``apart`` has the shingles in which
-    they differ: first those of ``a`` alone, which fewer documents have.
+    they differ: first the ``added`` ones of ``a`` alone, which fewer documents have.
     """
-    columns = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("n_shingles", pa.int64()), ("linked", pa.bool_()), ("apart", pa.list_(pa.int64()))])
+    columns = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("n_shingles", pa.int64()), ("linked", pa.bool_()), ("added", pa.int32()), ("apart", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,7 +150,7 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int, floor: int) -> Da
                 both = len(a) - len(apart[0])
                 union = len(b) + len(apart[0])
                 if 100 * both >= floor * union:
-                    rows.append((id_a, id_b, len(a), 100 * both >= percent * union, np.concatenate(apart).view(np.int64)))
+                    rows.append((id_a, id_b, len(a), 100 * both >= percent * union, len(apart[0]), np.concatenate(apart).view(np.int64)))
             made = zip(*rows) if rows else [[]] * len(columns)
             yield pa.RecordBatch.from_arrays([pa.array(x, c.type) for x, c in zip(made, columns)], schema=columns)
 
@@ -169,12 +169,28 @@ def _through_hosts(compared: DataFrame, percent: int) -> DataFrame:
     If x is not linked with the host but with y, then x and y share more than
     percent / (100 + percent) of the shingles in which y differs from the host.  One of
     the first of those, in any fixed order, is therefore common; y is looked up by them.
+    Shingles that y has and the host lacks come first.  A pair that meets in one that both
+    lack shares none of those, which bounds how similar it can be; where that is too little,
+    it is not made.
     """
-    size = F.size("apart")
+    size, lacking = F.size("apart"), F.size("apart") - F.col("added")
     first = F.slice("apart", 1, size - F.floor(size * percent / (100 + percent)).cast("int"))
-    held = compared.where(size > 0).select("b", F.explode(first).alias("mark"), F.col("a").alias("y"))
-    asked = compared.where("not linked").select("b", F.explode("apart").alias("mark"), F.col("a").alias("x"))
-    pairs = asked.join(held, ["b", "mark"]).where("x != y").select("x", "y").distinct()
+    held = compared.where(size > 0).select(
+        "b", F.posexplode(first).alias("at", "mark"), F.col("a").alias("y"), F.col("linked").alias("linked_y"),
+        F.col("added").alias("added_y"), lacking.alias("lacking_y"), F.col("n_shingles").alias("size_y"),
+    )
+    held = held.withColumn("new", F.col("at") < F.col("added_y")).where("new or lacking_y > added_y")
+    asked = compared.where("not linked").select(
+        "b", F.explode("apart").alias("mark"), F.col("a").alias("x"),
+        F.col("added").alias("added_x"), lacking.alias("lacking_x"), F.col("n_shingles").alias("size_x"),
+    )
+    common = F.least("lacking_x", "lacking_y") + F.when(F.col("new"), F.least("added_x", "added_y")).otherwise(0)
+    least = F.col("added_x") + F.col("lacking_x") + F.col("added_y") + F.col("lacking_y") - 2 * common
+    possible = least * (100 + percent) <= (100 - percent) * (F.col("size_x") + F.col("size_y"))
+    # Where neither is linked with the host, each would find the other.
+    once = (F.col("x") < F.col("y")) | (F.col("linked_y") & (F.col("x") != F.col("y")))
+    same = (asked["b"] == held["b"]) & (asked["mark"] == held["mark"])
+    pairs = asked.join(held, same & once & possible).select("x", "y").distinct()
     both = pairs.join(compared.select(F.col("a").alias("x"), F.col("apart").alias("apart_x"), F.col("n_shingles").alias("n_x")), "x")
     both = both.join(compared.select(F.col("a").alias("y"), F.col("apart").alias("apart_y"), F.col("n_shingles").alias("n_y")), "y")
     differ = F.size("apart_x") + F.size("apart_y") - 2 * F.size(F.array_intersect("apart_x", "apart_y"))
