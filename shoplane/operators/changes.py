@@ -428,7 +428,7 @@ def _patch_rows(shop: Shop, spec: PatchSpec, extra_invalid: Column | None = None
         )
     if extra_invalid is not None:
         invalid = invalid | extra_invalid
-    keys = table.select(F.col(key).alias("_exists"))
+    keys = R.asked_rows(reqs, table.select(F.col(key).alias("_exists")), "_exists")
     rows = reqs.join(keys, F.col("key") == F.col("_exists"), "left")
     status = F.when(invalid, F.lit(INVALID)).when(F.col("_exists").isNull(), F.lit(NOT_FOUND)).otherwise(F.lit(OK))
     return rows.select("request_id", "request_ts", "route", "key", status.alias("status"), *cols)
@@ -635,7 +635,7 @@ def replace_users(shop: Shop) -> Change:
 
 
 def _key_outcomes(reqs: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    known = table.select(F.col(key).alias("_k"))
+    known = R.asked_rows(reqs, table.select(F.col(key).alias("_k")), "_k")
     joined = reqs.join(known, F.col("key") == F.col("_k"), "left")
     status = F.when(F.col("v").isNull(), F.lit(INVALID)).when(F.col("_k").isNull(), F.lit(NOT_FOUND)).otherwise(F.lit(OK))
     return joined.select("request_id", "key", status.alias("status"))

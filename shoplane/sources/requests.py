@@ -90,3 +90,13 @@ def with_key(requests: DataFrame, name: str = "key") -> DataFrame:
 def with_body(requests: DataFrame, name: str = "v") -> DataFrame:
     """Add the body as a VARIANT when it is one JSON object, else NULL."""
     return requests.withColumn(name, json_object("body"))
+
+
+def asked_rows(requests: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The table rows whose ``column`` is the key of some request.
+
+    Where the distinct keys are few, Spark sends them to the table, and joining the
+    requests to these rows does not shuffle every key of a large table.
+    """
+    names = requests.select(F.col("key").alias("_asked")).where(F.col("_asked").isNotNull()).distinct()
+    return rows.join(names, F.col(column) == F.col("_asked"), "left_semi")
