@@ -18,6 +18,10 @@ UNKNOWN = "und"
 LENGTH = 3
 #: A text counts as evidence of at most so many trigrams, which keeps scores of long texts apart.
 EVIDENCE = 50
+#: So many trigrams of average fit are added to each text, so that a few odd words do not condemn a short one.
+PRIOR = 20
+#: At most this share of a language's own texts may count as foreign to it.
+FOREIGN = 0.01
 _SCALE = 1 << 20
 
 
@@ -29,35 +33,48 @@ class LanguageModel:
     log_probability: np.ndarray
 
     def predict(self, spark: SparkSession, text: Column) -> Column:
-        """A struct of ``lang`` and ``score`` (0 to 1) for each text.
+        """A struct of ``lang``, ``score`` (0 to 1) and ``fit`` for each text.
 
-        Null texts, texts without any letter, and all texts when nothing was
-        learned are UNKNOWN with score 0.
+        ``score`` compares the learned languages with each other.  ``fit`` tells how
+        well the text suits the best of them: its mean log probability per trigram,
+        less what is usual in that language.  Null texts, texts without any letter,
+        and all texts when nothing was learned are UNKNOWN with score and fit 0.
         """
         if not self.languages:
-            return F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
+            return F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(0.0).alias("fit"))
         bound_batches(spark)
-        shared = spark.sparkContext.broadcast((self.languages, self.log_probability))
+        blank = int(Grams(LENGTH).buckets(pa.array([" "]))[0][0])
+        lettered = self.log_probability.copy()
+        lettered[:, blank] = -np.inf  # digits and symbols between words say nothing about the language
+        share = np.exp(lettered[:, :BUCKETS])
+        usual = (share * self.log_probability[:, :BUCKETS]).sum(1) / share.sum(1)
+        shared = spark.sparkContext.broadcast((self.languages, self.log_probability, usual))
 
         def score(texts: pa.Array) -> pa.Array:
-            languages, table = shared.value
+            languages, table, usual = shared.value
             grams, parts = Grams(LENGTH), []
             for first, last in tokens.slices(texts):
                 buckets, starts = grams.buckets(texts.slice(first, last - first))
                 count = np.add.reduceat(buckets != BUCKETS, starts, dtype=np.int64)
                 total = np.stack([np.add.reduceat(row[buckets], starts) for row in table])
+                blanks = np.add.reduceat(buckets == blank, starts, dtype=np.int64)
+                telling = count - blanks
+                likely = total.argmax(0)
+                fit = total.max(0) - blanks * table[likely, blank] - telling * usual[likely]
                 total *= np.minimum(1.0, EVIDENCE / np.maximum(count, 1))
                 weight = np.exp(total - total.max(0))
-                best = total.argmax(0)
-                lang = pa.array(languages).take(pa.array(best))
-                parts.append(pa.StructArray.from_arrays([lang, pa.array(1 / weight.sum(0))], ["lang", "score"]))
-            return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("lang", pa.string()), ("score", pa.float64())]))
+                lang = pa.array(languages).take(pa.array(likely))
+                columns = [lang, pa.array(1 / weight.sum(0)), pa.array(fit / (telling + PRIOR))]
+                parts.append(pa.StructArray.from_arrays(columns, ["lang", "score", "fit"]))
+            kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("fit", pa.float64())])
+            return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
-        found = F.arrow_udf(score, "struct<lang: string, score: double>")(text)
+        found = F.arrow_udf(score, "struct<lang: string, score: double, fit: double>")(text)
         known = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
         return F.struct(
             F.when(known, found["lang"]).otherwise(UNKNOWN).alias("lang"),
             F.when(known, found["score"]).otherwise(0.0).alias("score"),
+            F.when(known, found["fit"]).otherwise(0.0).alias("fit"),
         )
 
 
@@ -93,14 +110,45 @@ def train_language_model(
     """
     bound_batches(labelled.sparkSession)
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null")
+    sample, languages = _sample(rows, rows_per_language)
+    return _fitted(sample, languages)
+
+
+def calibrated_language_model(
+    labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", rows_per_language: int = 20_000
+) -> tuple[LanguageModel, dict[str, float]]:
+    """The model, and for each language the lowest ``fit`` of a text that is written in it.
+
+    A fifth of the texts is held back from learning to find those limits.  Read
+    backwards, they have the same letters but are in no language; the limit lies
+    halfway between the two, or lower if more than FOREIGN of the texts would fail.
+    A language without any text held back has no limit.
+    """
+    spark = labelled.sparkSession
+    bound_batches(spark)
+    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null")
+    sample, languages = _sample(rows, rows_per_language)
+    held = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5)) == 0
+    model = _fitted(sample.where(~held), languages)
+    texts = sample.where(held).distinct()
+    found = texts.select("lang", *[model.predict(spark, t)["fit"].alias(n) for n, t in (("fit", F.col("text")), ("backwards", F.reverse("text")))])
+    middle = (F.percentile_approx("fit", 0.5) + F.percentile_approx("backwards", 0.5)) / 2
+    limits = found.groupBy("lang").agg(F.least(middle, F.percentile_approx("fit", FOREIGN)).alias("lowest")).collect()
+    return model, {r["lang"]: r["lowest"] for r in limits}
+
+
+def _sample(rows: DataFrame, rows_per_language: int) -> tuple[DataFrame, list[str]]:
+    """About ``rows_per_language`` rows at most of each language, and the languages."""
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     large = {lang: n for lang, n in sizes.items() if n > rows_per_language}
     share = F.lit(_SCALE)
     for lang, n in large.items():
         share = F.when(F.col("lang") == lang, int(_SCALE * rows_per_language / n)).otherwise(share)
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(_SCALE)) < share)
+    return rows.where(F.pmod(F.xxhash64("text"), F.lit(_SCALE)) < share), sorted(sizes)
+
+
+def _fitted(sample: DataFrame, languages: list[str]) -> LanguageModel:
     counts = _counts(sample).groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
-    languages = sorted(sizes)
     table = np.ones((len(languages), BUCKETS + 1))
     table[counts["lang"].map({lang: i for i, lang in enumerate(languages)}).to_numpy(int), counts["bucket"].to_numpy(int)] += counts["n"].to_numpy(int)
     table = np.log(table / np.maximum(table[:, :BUCKETS].sum(1, keepdims=True), 1))
