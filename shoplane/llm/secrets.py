@@ -1,23 +1,28 @@
 """Secret scans that also look inside encoded text.
 
-A text is the first layer of a worklist.  Each layer is searched for secrets and
-for encoded parts: percent escapes, Unicode escapes, base64, and compressed data
-in base64.  Decoded parts become new layers until none is left; a layer seen
-before at its place is not decoded again, so data that decodes to itself ends too.  Every
-layer knows where its characters come from, so a secret is reported where its
-outermost encoded form stands in the document.
+Each layer of a text is searched for secrets and for encoded parts: percent
+escapes, Unicode escapes, base64 (also wrapped into lines), and compressed data in
+base64.  Decoded parts are new layers, until none is left; a layer seen before at its
+place is not decoded again, so data that decodes to itself ends too.
+
+A secret is reported where its outermost encoded form stands in the document.  So
+layers of unescaped text know where their characters come from, while of what is
+inside base64 only the kinds of secrets matter.  Such layers are bytes, whatever
+their encoding; large ones lie in an unnamed temporary file, not in memory.
 """
 
 from __future__ import annotations
 
-import base64
 import binascii
 import bz2
 import hashlib
 import lzma
+import mmap
 import re
+import tempfile
 import zlib
 from bisect import bisect_right
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,8 +32,10 @@ from pyspark.sql.pandas.types import from_arrow_type
 from shoplane.llm.batches import bound_batches
 
 KINDS = ("assign", "access", "hex")
-#: Compressed data is unpacked up to this size; what would be larger is counted in ``n_oversized``.
-MAX_UNPACKED = 16 << 20
+#: Data is decoded and unpacked in pieces of this size.
+PIECE = 1 << 20
+#: Larger layers are kept in a file.
+IN_MEMORY = 16 << 20
 
 _ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
@@ -37,6 +44,17 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+_NEXT_LINE = re.compile(r"[\x20\t]*\r?\n[\x20\t]*([A-Za-z0-9+/_-]+={0,2})(?=([\x20\t]*(?:[\r\n]|\Z))?)")
+_WORD = re.compile(r"[A-Z]?[a-z_-]*")
+
+_ASSIGN_BYTES = re.compile(_ASSIGN.pattern.encode(), re.IGNORECASE)
+_OTHER_BYTES = [(1, re.compile(_ACCESS.pattern.encode())), (2, re.compile(_HEX.pattern.encode()))]
+_ESCAPES_BYTES = re.compile(rb"(?:%[0-9A-Fa-f]{2}){1,4096}|(?:\\u[0-9A-Fa-f]{4}){1,4096}")
+_BASE64_BYTES = re.compile(_BASE64.pattern.encode())
+_WRAPPED_BYTES = re.compile(
+    rb"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:[\x20\t]*\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)+={0,2}"
+)
+_STANDARD = bytes.maketrans(b"-_", b"+/")
 
 _FIELDS = {
     "n_assign": pa.int64(),
@@ -44,7 +62,6 @@ _FIELDS = {
     "n_hex": pa.int64(),
     "base_sha256": pa.string(),
     "spans": pa.string(),
-    "n_oversized": pa.int64(),
 }
 
 #: Where the characters of a layer stand in the document: from each of the starts
@@ -104,56 +121,154 @@ def _escapes(text: str, places: Places) -> tuple[str, Places] | None:
     return "".join(parts), (starts, sources)
 
 
-def _unpacked(data: bytes) -> bytes | None:
-    """Decompressed data, the data itself if it isn't compressed, or None if it would be too large."""
+def _runs(text: str) -> Iterator[tuple[int, int]]:
+    """Where base64 stands in a text; lines it is wrapped into are one run.
+
+    All lines of a run but the last have the width of the first.  A word of prose
+    that follows on the next line is not taken for the last one.
+    """
+    at = 0
+    while m := _BASE64.search(text, at):
+        start, at = m.span()
+        width = size = at - start
+        while text[at - 1] != "=" and (line := _NEXT_LINE.match(text, at)):
+            length = len(line[1])
+            size += length
+            ends = line[2] is not None
+            if length > width or length == width and not ends and size % 4:
+                break
+            if length < width and _WORD.fullmatch(line[1]) and (length > 4 or size % 4 or not ends):
+                break
+            at = line.end(1)
+            if length < width or not ends:
+                break
+        yield start, at
+
+
+def _decoded(run: bytes | memoryview) -> Iterator[bytes]:
+    """The data in a base64 run; an odd last character is left out."""
+    rest = b""
+    for at in range(0, len(run), PIECE):
+        part = rest + bytes(run[at : at + PIECE]).translate(_STANDARD, b"\x20\t\r\n=")
+        whole = len(part) & ~3
+        yield binascii.a2b_base64(part[:whole])
+        rest = part[whole:]
+    if len(rest) > 1:
+        yield binascii.a2b_base64(rest + b"=" * (4 - len(rest)))
+
+
+def _unpacker(data: bytes):
     if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-        unpack = zlib.decompressobj(47)
-    elif data[:3] == b"BZh":
-        unpack = bz2.BZ2Decompressor()
-    elif data[:6] == b"\xfd7zXZ\x00":
-        unpack = lzma.LZMADecompressor()
-    else:
-        return data
-    try:
-        out = unpack.decompress(data, MAX_UNPACKED + 1)
-    except (zlib.error, OSError, EOFError, lzma.LZMAError):
-        return data
-    return out if len(out) <= MAX_UNPACKED else None
-
-
-def _decoded(token: str) -> tuple[str, bool]:
-    """The text in a base64 token, or nothing; and whether it was too large to unpack."""
-    body = token.rstrip("=").replace("-", "+").replace("_", "/")
-    try:
-        data = _unpacked(base64.b64decode(body + "=" * (-len(body) % 4)))
-        return ("", True) if data is None else (data.decode("utf-8"), False)
-    except (binascii.Error, UnicodeDecodeError):
-        return "", False
-
-
-def scan(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]], int]:
-    """Secrets written out in the text, those and the encoded ones, and layers too large to unpack."""
-    base = find_secrets(text)
-    found, seen, oversized = set(base), set(), 0
-    work: list[tuple[str, Places]] = [(text, ([0], [(0, len(text), False)]))]
-    while work:
-        layer, places = work.pop()
-        mark = hashlib.blake2b(layer.encode("utf-8", "surrogatepass"), digest_size=16).digest(), places[1][0][0]
+        return zlib.decompressobj(47)
+    if data[:3] == b"BZh":
+        return bz2.BZ2Decompressor()
+    return lzma.LZMADecompressor() if data[:6] == b"\xfd7zXZ\x00" else None
+
+
+def _unpacked(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """Data with all its compressed streams unpacked; what isn't compressed, or is damaged, stays as it is."""
+    unpack, data = None, b""
+    for piece in pieces:
+        data += piece
+        while data:
+            if unpack is None:
+                while len(data) < 6 and (piece := next(pieces, b"")):
+                    data += piece
+                unpack = _unpacker(data)
+                if unpack is None:
+                    yield data
+                    yield from pieces
+                    return
+            given, more = data, True
+            try:
+                while more:
+                    out = unpack.decompress(data, PIECE)
+                    yield out
+                    data = b"" if unpack.eof else getattr(unpack, "unconsumed_tail", b"")
+                    more = not unpack.eof and (data or len(out) == PIECE or not getattr(unpack, "needs_input", True))
+            except (zlib.error, OSError, EOFError, lzma.LZMAError):
+                yield given
+                yield from pieces
+                return
+            if unpack.eof:
+                # Streams may be padded with zeros.
+                data, unpack = unpack.unused_data.lstrip(b"\0"), None
+
+
+def _stored(pieces: Iterator[bytes]) -> bytes | mmap.mmap:
+    """The pieces as one buffer, which is backed by a file if it is large."""
+    parts, size = [], 0
+    for piece in pieces:
+        parts.append(piece)
+        size += len(piece)
+        if size > IN_MEMORY:
+            with tempfile.TemporaryFile() as file:
+                file.writelines(parts)
+                parts.clear()
+                file.writelines(pieces)
+                file.flush()
+                return mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+    return b"".join(parts)
+
+
+def _unescaped(layer: bytes | mmap.mmap) -> Iterator[bytes]:
+    at = 0
+    for m in _ESCAPES_BYTES.finditer(layer):
+        yield from (layer[i : min(i + PIECE, m.start())] for i in range(at, m.start(), PIECE))
+        escape = m[0].decode()
+        yield bytes.fromhex(escape.replace("%", "")) if escape[0] == "%" else _unescape(escape).encode()
+        at = m.end()
+    yield from (layer[i : i + PIECE] for i in range(at, len(layer), PIECE))
+
+
+def _inner(layer: bytes | mmap.mmap) -> Iterator[bytes | mmap.mmap]:
+    """The layers that are encoded in this one, each made when it is asked for."""
+    if _ESCAPES_BYTES.search(layer):
+        yield _stored(_unescaped(layer))
+    for pattern in (_BASE64_BYTES, _WRAPPED_BYTES):
+        for m in pattern.finditer(layer):
+            yield _stored(_unpacked(_decoded(memoryview(layer)[m.start() : m.end()])))
+
+
+def _kinds_inside(run: str) -> set[int]:
+    """The kinds of secrets in a base64 run, at any depth."""
+    kinds, seen = set(), set()
+    # Only the layers around the current one are held.
+    open_layers = [iter([_stored(_unpacked(_decoded(run.encode())))])]
+    while open_layers:
+        layer = next(open_layers[-1], None)
+        if layer is None:
+            open_layers.pop()
+            continue
+        mark = hashlib.blake2b(layer, digest_size=16).digest()
         if mark in seen:
             continue
         seen.add(mark)
-        if layer is not text:
-            for start, kind, end in find_secrets(layer):
-                first, last = _place(places, start, end)
-                found.add((first, kind, last))
-        if ("%" in layer or "\\u" in layer) and (plain := _escapes(layer, places)):
-            work.append(plain)
-        for m in _BASE64.finditer(layer):
-            inner, large = _decoded(m[0])
-            oversized += large
-            if inner and inner.isprintable() or any(c in inner for c in "\n\t"):
-                work.append((inner, ([0], [(*_place(places, *m.span()), True)])))
-    return base, sorted(found), oversized
+        if any(m.end(2) - m.start(2) >= 6 for m in _ASSIGN_BYTES.finditer(layer)):
+            kinds.add(0)
+        kinds.update(kind for kind, pattern in _OTHER_BYTES if pattern.search(layer))
+        if len(kinds) == len(KINDS):
+            break
+        open_layers.append(_inner(layer))
+    return kinds
+
+
+def scan(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
+    """Secrets written out in the text; and those together with the encoded ones."""
+    base = find_secrets(text)
+    found, layer, places = set(base), text, ([0], [(0, len(text), False)])
+    while True:
+        for start, end in _runs(layer):
+            first, last = _place(places, start, end)
+            found.update((first, kind, last) for kind in _kinds_inside(layer[start:end]))
+        # Each round takes away a level of escapes, so the text gets shorter.
+        plain = _escapes(layer, places) if "%" in layer or "\\u" in layer else None
+        if not plain:
+            return base, sorted(found)
+        layer, places = plain
+        for start, kind, end in find_secrets(layer):
+            first, last = _place(places, start, end)
+            found.add((first, kind, last))
 
 
 def _named(spans: list[tuple[int, int, int]]) -> str:
@@ -171,9 +286,9 @@ def secret_spans(text: Column) -> Column:
     def run(texts: pa.Array) -> pa.Array:
         rows = []
         for value in texts:
-            base, found, oversized = scan(value.as_py() or "")
+            base, found = scan(value.as_py() or "")
             counts = [sum(kind == k for _, kind, _ in base) for k in range(len(KINDS))]
-            rows.append((*counts, hashlib.sha256(_named(base).encode()).hexdigest(), _named(found), oversized))
+            rows.append((*counts, hashlib.sha256(_named(base).encode()).hexdigest(), _named(found)))
         columns = zip(*rows) if rows else [[]] * len(_FIELDS)
         return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, _FIELDS.values())], list(_FIELDS))
 
