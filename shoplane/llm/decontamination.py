@@ -3,7 +3,7 @@
 The windows of a benchmark are hashed into a sorted table that every task gets.
 Each document's own windows are looked up in it as numpy arrays, and every hit is
 verified word by word.  The table holds WINDOWS_PER_BLOCK windows at most; a
-larger benchmark is handled in several blocks whose findings are merged.
+larger benchmark is handled in several blocks, whose findings are merged by row.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from shoplane.llm import tokens
 from shoplane.llm.batches import bound_batches
+from shoplane.session import work_dir
 
 WINDOW = 13
 WINDOWS_PER_BLOCK = 1_000_000
-_HITS = "doc_id long, n_words long, hits array<struct<first: long, last: long>>, items array<string>"
+_HITS = "row long, doc_id long, n_words long, hits array<struct<first: long, last: long>>, items array<string>"
 _WINDOWS = "size long, mark long, words binary, item_id string"
 
 
@@ -54,9 +55,8 @@ def benchmark_windows(items: DataFrame, id_col: str, text_col: str, window: int)
     return items.select(F.col(id_col).cast("string"), text_col).mapInArrow(run, _WINDOWS)
 
 
-def _blocks(windows: DataFrame, limit: int) -> Iterator[list]:
-    """The windows as lists of about ``limit`` rows, cut by hash; one empty list if there are none."""
-    count = -(-windows.count() // limit) or 1
+def _blocks(windows: DataFrame, count: int) -> Iterator[list]:
+    """The windows as ``count`` lists of about equal length, cut by hash."""
     for k in range(count):
         yield windows.where(F.pmod(F.xxhash64("mark"), F.lit(count)) == k).collect()
 
@@ -72,9 +72,9 @@ def _hits(docs: DataFrame, block: list) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, tables = shared.value
         for batch in batches:
-            for first, last in tokens.slices(batch.column(1)):
+            for first, last in tokens.slices(batch.column(2)):
                 part = batch.slice(first, last - first)
-                data, starts, ends, at, hashes = _words(part.column(1))
+                data, starts, ends, at, hashes = _words(part.column(2))
                 ranges, items = [[] for _ in range(part.num_rows)], [set() for _ in range(part.num_rows)]
                 for size, table in tables.items():
                     marks = tokens.runs(hashes, size).view(np.int64)
@@ -85,7 +85,7 @@ def _hits(docs: DataFrame, block: list) -> DataFrame:
                     for i, doc in zip(found[inside].tolist(), owner[inside].tolist()):
                         named = known[size][int(marks[i])].get(_joined(data, starts[i : i + size], ends[i : i + size]))
                         if named:
-                            items[doc].update(named)
+                            items[doc].update(item for item in named if item is not None)
                             a = i - int(at[doc])
                             if ranges[doc] and ranges[doc][-1]["first"] <= a <= ranges[doc][-1]["last"]:
                                 ranges[doc][-1]["last"] = max(ranges[doc][-1]["last"], a + size)
@@ -95,11 +95,12 @@ def _hits(docs: DataFrame, block: list) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0),
+                        part.column(1),
                         pa.array(np.diff(at), pa.int64()),
                         pa.array(ranges, kind),
                         pa.array([sorted(x) for x in items], pa.list_(pa.string())),
                     ],
-                    ["doc_id", "n_words", "hits", "items"],
+                    ["row", "doc_id", "n_words", "hits", "items"],
                 )
 
     return docs.mapInArrow(run, _HITS)
@@ -132,19 +133,25 @@ def benchmark_hits(
 
     Returns (doc_id, n_words, n_hit, hits, items) for each row: its words, how
     many lie in an occurring window, their ranges, and the sorted ids of the
-    items.  A null text has no words.  Items without words or id are ignored.
+    items.  A null text has no words.  Items without words are ignored; those without
+    an id count in ``n_hit`` and ``hits``, but can't be named in ``items``.
     Other columns of both tables are ignored.
     """
     bound_batches(docs.sparkSession)
-    windows = benchmark_windows(benchmark.where(F.col(item_col).isNotNull()), item_col, item_text_col, window)
-    docs = docs.select(F.col(id_col).cast("long"), text_col)
-    parts = [_hits(docs, block) for block in _blocks(windows, windows_per_block)]
-    found = parts[0]
-    if len(parts) > 1:
-        for part in parts[1:]:
+    windows = benchmark_windows(benchmark, item_col, item_text_col, window)
+    docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"), text_col)
+    count = -(-windows.count() // windows_per_block) or 1
+    if count > 1:
+        # Every block has to meet the same row numbers.
+        work_dir(docs.sparkSession)
+        docs = docs.checkpoint()
+    found, *others = [_hits(docs, block) for block in _blocks(windows, count)]
+    if others:
+        for part in others:
             found = found.unionByName(part)
-        # A document's words are the same in every block, so they tell repeated ids apart no worse than one block does.
-        found = found.groupBy("doc_id", "n_words").agg(
+        found = found.groupBy("row").agg(
+            F.first("doc_id").alias("doc_id"),
+            F.first("n_words").alias("n_words"),
             F.flatten(F.collect_list("hits")).alias("hits"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
         )
