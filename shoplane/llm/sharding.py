@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from shoplane.llm.running_totals import running_totals
 from shoplane.session import work_dir
@@ -44,20 +45,32 @@ def hilbert_index(levels: np.ndarray, bits: int = BITS) -> np.ndarray:
     return out
 
 
-def ordinal(text: Column) -> Column:
-    """A number that orders texts by their first seven bytes."""
-    start = F.rpad(F.hex(F.substring(text.cast("binary"), 1, 7)), 14, "0")
-    return F.conv(start, 16, 10).cast("double")
+def _name_level(docs: DataFrame, name: Column) -> Column:
+    """The level of a text column, by the share of rows whose names come before; null is the lowest."""
+    names = docs.select(name.alias("name")).where("name is not null").groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.orderBy("name")) - F.col("n")
+    level = F.floor(before * LEVELS / F.sum("n").over(Window.partitionBy()))
+    ranked = names.select("name", level.alias("level"))
+    firsts = ranked.groupBy("level").agg(F.min("name").alias("first")).orderBy("level").collect()
+    level = F.lit(0)
+    for row in firsts[1:]:
+        level = F.when(name >= F.lit(row["first"]), row["level"]).otherwise(level)
+    return level
 
 
 def _levels(docs: DataFrame, dimensions: list[Column]) -> list[Column]:
     """The dimensions in LEVELS steps that hold about equally many rows; null is the lowest."""
+    kinds = docs.select(*[d.alias(str(i)) for i, d in enumerate(dimensions)]).schema
+    numbers = [d for d, field in zip(dimensions, kinds) if not isinstance(field.dataType, StringType)]
     steps = [i / LEVELS for i in range(1, LEVELS)]
-    cuts = docs.agg(*[F.percentile_approx(d, steps, 1000) for d in dimensions]).first()
+    cuts = iter(docs.agg(*[F.percentile_approx(d, steps, 1000) for d in numbers]).first() if numbers else ())
     out = []
-    for dimension, bounds in zip(dimensions, cuts):
-        above = [F.when(dimension > b, 1).otherwise(0) for b in bounds or []]
-        out.append(sum(above, F.lit(0)))
+    for dimension, field in zip(dimensions, kinds):
+        if isinstance(field.dataType, StringType):
+            out.append(_name_level(docs, dimension))
+        else:
+            above = [F.when(dimension > b, 1).otherwise(0) for b in next(cuts) or []]
+            out.append(sum(above, F.lit(0)))
     return out
 
 
@@ -72,7 +85,7 @@ def assign_shards(
 ) -> DataFrame:
     """Put every document into one of ``shards`` runs of the curve.
 
-    ``dimensions`` are numeric columns or expressions; by default the language,
+    ``dimensions`` are numeric or text columns or expressions; by default the language,
     the source and the length of the text.  ``balance`` is "rows" for shards whose
     row counts differ by at most one, or "bytes" for shards of about equal size.
 
@@ -84,7 +97,7 @@ def assign_shards(
     """
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     if dimensions is None:
-        dimensions = [ordinal(F.col("lang")), ordinal(F.col("source")), F.octet_length(text).cast("double")]
+        dimensions = [F.col("lang"), F.col("source"), F.octet_length(text).cast("double")]
     curve = F.pandas_udf(_curve, "long")
     levels = F.array(*[level.cast("long") for level in _levels(docs, dimensions)])
     rows = docs.select(
