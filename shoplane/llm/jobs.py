@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,11 @@ from shoplane.llm.decontamination import benchmark_hits, contaminated
 from shoplane.llm.exact_duplicates import exact_duplicates
 from shoplane.llm.language import train_language_model
 from shoplane.llm.lines import near_duplicate_lines
+from shoplane.llm.manifest import fold, leaf_digest, merkle_proofs, proof_digest
 from shoplane.llm.mixing import mix_sources
 from shoplane.llm.near_duplicates import near_duplicate_groups
 from shoplane.llm.personal_data import find_personal_data
+from shoplane.llm.quality import judge_quality
 from shoplane.llm.secrets import scan_secrets
 from shoplane.llm.sharding import assign_shards
 from shoplane.llm.urls import filter_urls
@@ -87,3 +91,37 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix with weighted sources takes."""
     return mix_sources(_documents(spark, root)).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """A Merkle proof for every document, and whether it exposes a changed text.
+
+    A fifth of the documents, chosen by a checksum of their id, are verified as if
+    someone had lower-cased their text; they fail wherever that changes anything.
+    """
+    docs = _documents(spark, root)
+    others = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    leaves = docs.select(
+        "doc_id",
+        "source",
+        leaf_digest(*others, F.col("text")).alias("leaf"),
+        F.when(tampered, leaf_digest(*others, lowered)).alias("changed"),
+    )
+    proofs = merkle_proofs(leaves, "leaf", "source", "doc_id")
+    proofs = proofs.withColumn("folded_root", fold(F.coalesce("changed", "leaf"), F.col("proof")))
+    return proofs.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        proof_digest(F.col("proof")).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Figures on every document's text, and whether quality rules let it stay."""
+    return judge_quality(_documents(spark, root))
