@@ -16,6 +16,7 @@ from shoplane.llm.mixing import mix_sources
 from shoplane.llm.near_duplicates import near_duplicate_groups
 from shoplane.llm.personal_data import find_personal_data
 from shoplane.llm.quality import judge_quality
+from shoplane.llm.search import rank_documents
 from shoplane.llm.secrets import scan_secrets
 from shoplane.llm.sharding import assign_shards
 from shoplane.llm.urls import filter_urls
@@ -125,3 +126,8 @@ def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Figures on every document's text, and whether quality rules let it stay."""
     return judge_quality(_documents(spark, root))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that answer each benchmark item best."""
+    return rank_documents(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
