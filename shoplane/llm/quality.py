@@ -73,12 +73,13 @@ def _covered(marks: Column, window: int) -> Column:
 def repeated_words(words: Column, window: int = WINDOW) -> Column:
     """How many words lie in a run of ``window`` words that occurs at least twice; runs are compared by 64-bit hashes."""
 
-    def count(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(words) - (window - 1))
-        marks = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, window)))
+    def count(hashes: Column) -> Column:
+        starts = F.slice(hashes, 1, F.size(hashes) - (window - 1))
+        marks = F.transform(starts, lambda first, i: F.xxhash64(first, *[hashes[i + k] for k in range(1, window)]))
         return _let(marks, lambda m: F.when(F.size(F.array_distinct(m)) < F.size(m), _covered(m, window)).otherwise(0))
 
-    return _let(words, lambda w: F.when(F.size(w) > window, count(w)).otherwise(0))
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    return F.when(F.size(words) > window, _let(hashes, count)).otherwise(0)
 
 
 def measure(text: Column) -> dict[str, Column]:
