@@ -1,11 +1,16 @@
 """Near-duplicate lines by a segment-partition edit join.
 
-Cut a line into ``distance`` + 1 segments.  A line within ``distance`` edits of it
-still holds at least one of them, since an edit touches one segment at most, and
-holds it near its old place.  So every line is indexed by its segments and its
-length, and for each length it could pair with, a line probes the index with the
-few of its own substrings that can be a segment of such a line.  Pairs that meet
-are verified with a banded edit distance.
+Cut a line into one segment more than the edits allowed.  A line within those edits
+still holds at least one of them, since an edit touches one segment at most, and holds
+it near its old place.  So every line is indexed by its segments and its length, and for
+each length it could pair with, a line probes the index with the few of its own
+substrings that can be a segment of such a line.  Pairs that meet are verified with a
+banded edit distance.
+
+Where many lines meet in one segment, all pairs would be too many.  What is left of
+the lines without that segment is then within the same edits, so it is cut, indexed and
+probed in the same way.  Lines that still meet in crowds are mostly variants of one line:
+they are compared with one of them, and only those that stay apart with each other.
 
 Everything is DataFrame functions.  The expression of each segment and probe is
 written out, so that all of them run in generated code.
@@ -20,8 +25,14 @@ from shoplane.functions.components import connected_components
 from shoplane.llm.batches import broadcast_if_small
 from shoplane.session import work_dir
 
+#: Most edits between two lines, and how many characters a line needs for each.
 DISTANCE = 2
-MIN_CHARS = 10
+CHARS_PER_EDIT = 5
+#: Lines with a key in common of which all pairs are made.
+CROWD = 16
+#: How often crowded lines are cut again, and compared with one of them.
+CUTS = 2
+ROUNDS = 4
 
 
 def _segment(size: Column, k: int, distance: int) -> tuple[Column, Column]:
@@ -32,45 +43,96 @@ def _segment(size: Column, k: int, distance: int) -> tuple[Column, Column]:
     return k * short + extra, short + F.when(F.lit(count - k) <= long, 1).otherwise(0)
 
 
-def _keys(distance: int) -> tuple[list[Column], list[Column]]:
-    """Index keys of a line's segments, and the keys with which it probes for shorter or equally long lines.
+def _keys(line: Column, size: Column, distance: int, shortest: int = 0, longest: int = 2**31 - 1) -> list[tuple[bool, Column, Column]]:
+    """(probe, key, rest) of a line's segments, and of its probes for shorter or equally long lines.
 
     If lines agree left of segment k up to ``k`` edits and right of it within the
     others, the segment has moved by at most k places from the start and by at most
-    distance - k from the end; only such places are probed.
+    distance - k from the end; only such places are probed.  Lines between ``shortest``
+    and ``longest`` are indexed.  ``rest`` is the line without the segment.
     """
-    line, size = F.col("line"), F.col("size")
-    index, probes = [], []
+    keys = []
     for k in range(distance + 1):
-        start, length = _segment(size, k, distance)
-        index.append(F.xxhash64(F.lit(k), size, F.substring(line, start + 1, length)))
         for less in range(distance + 1):
             start, length = _segment(size - less, k, distance)
             for shift in range(-distance, distance + 1):
                 # ``shift`` places from the start are ``shift - less`` places from the end.
-                if abs(shift) > k or abs(shift - less) > distance - k or (less == 0 and shift == 0):
+                if abs(shift) > k or abs(shift - less) > distance - k:
                     continue
                 at = start + shift
-                key = F.xxhash64(F.lit(k), size - less, F.substring(line, at + 1, length))
-                probes.append(F.when((at >= 0) & (size >= less), key))
-    return index, probes
+                key = F.xxhash64(F.lit(distance), F.lit(k), size - less, F.substring(line, at + 1, length))
+                possible = (at >= 0) & (size - less).between(max(shortest, 0), longest)
+                rest = F.concat(F.substring(line, F.lit(1), at), F.substring(line, at + length + 1, size))
+                keys.append((less > 0 or shift != 0, F.when(possible, key), rest))
+    return keys
 
 
-def _pairs(lines: DataFrame, distance: int) -> DataFrame:
-    """(a, b) ids of lines that share a segment in a possible place, each pair once.
+def _line_keys(distance: int, chars_per_edit: int) -> list[tuple[bool, Column, Column]]:
+    """The keys of a line for each number of edits; the shorter of two lines says how many are allowed."""
+    line, size = F.col("line"), F.col("size")
+    keys = _keys(line, size, distance, distance * chars_per_edit)
+    for fewer in range(1, distance):
+        keys += _keys(line, size, fewer, fewer * chars_per_edit, (fewer + 1) * chars_per_edit - 1)
+    return keys
 
-    The first ``distance`` + 1 keys of a line are those of its segments, the others probe.
-    """
-    keyed = lines.select("id", F.posexplode("keys").alias("k", "key")).where("key is not null")
-    keyed = keyed.select("id", "key", (F.col("k") > distance).alias("probe")).repartition("key")
-    # Most keys belong to one line; they are dropped before anything is joined.
+
+def _met(keyed: DataFrame) -> DataFrame:
+    """Add ``n``, the number of rows with the same key, and leave out keys in which no lines can pair."""
+    keyed = keyed.where("key is not null").repartition("key")
     met = keyed.groupBy("key").agg(
-        F.min("id").alias("first"), F.max("id").alias("last"), F.min("probe").alias("unheld")
+        F.count(F.lit(1)).alias("n"), F.min("id").alias("first"), F.max("id").alias("last"), F.min("probe").alias("unheld")
+    )
+    return keyed.join(met.where("first < last and not unheld").select("key", "n"), "key").checkpoint()
+
+
+def _pairs(keyed: DataFrame, apart: str = "true") -> DataFrame:
+    """(a, b) ids of lines with a common key that one of them holds as a segment, as far as ``apart`` holds."""
+    held = keyed.where("not probe").select("key", *[F.col(c).alias(f"{c}_b") for c in keyed.columns if c != "key"])
+    both = keyed.join(held, "key").where((F.col("id") != F.col("id_b")) & (F.col("probe") | (F.col("id") < F.col("id_b"))) & F.expr(apart))
+    return both.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct()
+
+
+def _cut_again(crowded: DataFrame, distance: int) -> DataFrame:
+    """Key crowded lines by what is left of them without the segment in which they meet."""
+    size = F.char_length("line")
+    keys = _keys(F.col("line"), size, distance)
+    rows = F.explode(F.array(*[F.struct(F.lit(p).alias("probe"), k.alias("key"), r.alias("rest")) for p, k, r in keys]))
+    rows = crowded.select("id", F.col("key").alias("before"), F.col("probe").alias("probed"), rows.alias("new")).where("new.key is not null")
+    # A line that probed before never pairs with another that did, so it needn't be held now.
+    return rows.select(
+        "id", (F.col("new.probe") | F.col("probed")).alias("probe"), F.xxhash64("before", "new.key").alias("key"), F.col("new.rest").alias("line")
     )
-    keyed = keyed.join(met.where("first < last and not unheld").select("key"), "key").checkpoint()
-    held = keyed.where("not probe").select("key", F.col("id").alias("other"))
-    both = keyed.join(held, "key").where("id != other and (probe or id < other)")
-    return both.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, distance: int, chars_per_edit: int) -> DataFrame:
+    """The pairs whose lines are as few edits apart as the shorter one allows."""
+    both = pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
+    both = both.join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
+    allowed = F.floor(F.least(F.char_length("line_a"), F.char_length("line_b")) / chars_per_edit)
+    return both.where(F.levenshtein("line_a", "line_b", distance).between(0, allowed)).select("a", "b")
+
+
+def _join_crowds(crowded: DataFrame, links: DataFrame, texts: DataFrame, distance: int, chars_per_edit: int) -> DataFrame:
+    """Add links until lines with a common key are connected or known to be too far apart.
+
+    In each round the lines of a key are compared with one of them, but for those already
+    connected with it.  What is still apart after the last round is compared in pairs.
+    """
+    for round_ in range(ROUNDS + 1):
+        parts = connected_components(links)
+        known = crowded.join(parts, "id", "left").withColumn("component", F.coalesce("component", "id")).select("key", "id", "probe", "component")
+        if round_ == ROUNDS:
+            pairs = _pairs(known, "component != component_b")
+        else:
+            held = F.when(~F.col("probe"), F.struct("id", "component"))
+            hosts = known.groupBy("key").agg(F.min_by(held, F.when(~F.col("probe"), F.xxhash64("component", F.lit(round_)))).alias("host"))
+            pairs = known.join(hosts, "key").where(F.col("component") != F.col("host.component"))
+            pairs = pairs.select(F.least("id", "host.id").alias("a"), F.greatest("id", "host.id").alias("b")).distinct()
+        pairs = pairs.checkpoint()
+        if not pairs.head(1):
+            break
+        links = links.unionByName(_verified(pairs, texts, distance, chars_per_edit)).checkpoint()
+    return links
 
 
 def near_duplicate_lines(
@@ -78,50 +140,51 @@ def near_duplicate_lines(
     id_col: str = "doc_id",
     text_col: str = "text",
     distance: int = DISTANCE,
-    min_chars: int = MIN_CHARS,
+    chars_per_edit: int = CHARS_PER_EDIT,
 ) -> DataFrame:
-    """Group the distinct lines of all documents by links of at most ``distance`` edits.
+    """Group the distinct lines of all documents by links of a few edits.
 
-    Lines are trimmed of spaces, and blank ones are left out.  Lines shorter than
-    ``min_chars`` are linked with nothing, as a few edits would make one any other.
-    Null texts have no lines.  Other columns are ignored.
+    Two lines are linked if they are at most ``distance`` edits apart, and no more than one
+    for each ``chars_per_edit`` characters of the shorter one; the shortest lines are only
+    ever equal.  Lines are trimmed of spaces, and blank ones are left out.  Null texts have
+    no lines.  Other columns are ignored.
 
     Returns one row per distinct line: ``line_id`` (its 64-bit hash), ``n_chars``,
     ``n_rows`` (how often it occurs), ``doc_id`` (the smallest id it occurs in),
-    ``n_links`` (other lines within reach), ``class_id`` (the smallest line_id it is
-    connected with), and ``kept`` (whether that is its own).
+    ``class_id`` (the smallest line_id it is connected with), and ``kept`` (whether that is
+    its own).
     """
     work_dir(docs.sparkSession)
     split = docs.select(F.col(id_col).alias("doc_id"), F.explode(F.split(text_col, r"[\n\r]+")).alias("line"))
     split = split.withColumn("line", F.trim("line")).where("line != ''").withColumn("id", F.xxhash64("line"))
     split = split.withColumn("size", F.char_length("line"))
 
-    index, probes = _keys(distance)
+    probes, keys, rests = zip(*_line_keys(distance, chars_per_edit))
     lines = (
-        split.select("id", "size", "doc_id", F.when(F.col("size") >= min_chars, F.array(*index, *probes)).alias("keys"))
+        split.select("id", "size", "doc_id", F.array(*keys).alias("keys"))
         .groupBy("id", "size")
         .agg(F.count(F.lit(1)).alias("n_rows"), F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
         .checkpoint()
     )
-    pairs = _pairs(lines, distance).checkpoint()
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = split.select("id", "line").join(broadcast_if_small(asked), "id", "left_semi").dropDuplicates(["id"]).checkpoint()
-    links = (
-        pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
-        .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
-        .where(F.levenshtein("line_a", "line_b", distance) >= 0)
-        .select("a", "b")
-        .checkpoint()
-    )
-    counts = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n_links"))
-    classes = connected_components(links).join(counts, "id")
+    keyed = lines.select("id", F.posexplode("keys").alias("k", "key"))
+    keyed = _met(keyed.withColumn("probe", F.array(*[F.lit(p) for p in probes])[F.col("k")]))
+    asked = broadcast_if_small(keyed.select("id").distinct())
+    texts = split.select("id", "size", "line").join(asked, "id", "left_semi").dropDuplicates(["id"]).checkpoint()
+
+    pairs = _pairs(keyed.where(F.col("n") <= CROWD).select("key", "id", "probe"))
+    crowded = keyed.where(F.col("n") > CROWD).join(texts, "id").withColumn("line", F.array(*rests)[F.col("k")])
+    for _ in range(CUTS):
+        keyed = _met(_cut_again(crowded, distance))
+        pairs = pairs.unionByName(_pairs(keyed.where(F.col("n") <= CROWD).select("key", "id", "probe")))
+        crowded = keyed.where(F.col("n") > CROWD)
+    links = _verified(pairs.distinct(), texts, distance, chars_per_edit).checkpoint()
+    links = _join_crowds(crowded.select("key", "id", "probe").distinct(), links, texts, distance, chars_per_edit)
     class_id = F.coalesce("component", "id")
-    return lines.join(classes, "id", "left").select(
+    return lines.join(connected_components(links), "id", "left").select(
         F.col("id").alias("line_id"),
         F.col("size").cast("long").alias("n_chars"),
         "n_rows",
         "doc_id",
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         class_id.alias("class_id"),
         (class_id == F.col("id")).alias("kept"),
     )

@@ -21,22 +21,56 @@ def edited(rng, line, edits):
     return line
 
 
-def test_links_equal_those_of_all_pairs(spark):
+def classes(lines):
+    """The lines connected by as many edits as their length allows, from all pairs."""
+    parent = {line: line for line in lines}
+
+    def top(line):
+        while parent[line] != line:
+            line = parent[line]
+        return line
+
+    for a in lines:
+        for b in lines:
+            if a < b and abs(len(a) - len(b)) <= 2 and distance(a, b) <= min(2, len(a) // 5, len(b) // 5):
+                parent[top(a)] = top(b)
+    groups = {}
+    for line in lines:
+        groups.setdefault(top(line), set()).add(line)
+    return sorted(sorted(g) for g in groups.values())
+
+
+def found_classes(spark, lines):
+    rows = [(i, f"  {line}\n\n{line}", "clash") for i, line in enumerate(sorted(lines))] + [(99_999, None, None)]
+    got = near_duplicate_lines(spark.createDataFrame(rows, "doc_id long, text string, line string")).collect()
+    assert len(got) == len(lines) and all(r.n_rows == 2 for r in got)
+    assert all(r.kept == (r.class_id == r.line_id) for r in got)
+    named, groups = dict(enumerate(sorted(lines))), {}
+    for r in got:
+        groups.setdefault(r.class_id, set()).add(named[r.doc_id])
+    assert all(min(r.line_id for r in got if r.class_id == c) == c for c in groups)
+    return sorted(sorted(g) for g in groups.values())
+
+
+def test_classes_equal_those_of_all_pairs(spark):
     rng = random.Random(3)
-    lines = {"", "short", "shorts", "ten chars."}
-    for size in (10, 11, 12, 13, 40, 41):
+    lines = {"short", "shorts", "ten chars.", "abcdefgh", "abcdefgi", "abcd", "abce", "a", "b"}
+    for size in (5, 6, 9, 10, 11, 12, 13, 40, 41):
         for _ in range(4):
             line = "".join(rng.choice("abcdü ") for _ in range(size)).strip() or "x"
-            lines |= {edited(rng, line, n) for n in (0, 0, 1, 1, 2, 2, 3, 4) if len(line) > 5}
+            lines |= {edited(rng, line, n) for n in (0, 0, 1, 1, 2, 2, 3, 4) if len(line) > 4}
+    lines = {line.strip(" ") for line in lines} - {""}
+    assert found_classes(spark, lines) == classes(lines)
+
+
+def test_crowds_of_edited_lines_have_the_classes_of_all_pairs(spark):
+    rng = random.Random(4)
+    base = "".join(rng.choice("abcdefgh ") for _ in range(60)).strip()
+    far = "".join(rng.choice("ABCD ") for _ in range(30)).strip()
+    lines = {edited(rng, base, rng.choice([1, 2, 3, 4, 6])) for _ in range(250)}
+    lines |= {f"{far} {rng.randrange(10**6)} {far[::-1]}" for _ in range(150)} | {f"{n:06}" for n in range(0, 9000, 60)}
     lines = {line.strip(" ") for line in lines}
-    rows = [(i, f"  {line}\n\n{line}", "clash") for i, line in enumerate(sorted(lines))] + [(99_999, None, None)]
-    got = near_duplicate_lines(spark.createDataFrame(rows, "doc_id long, text string, line string")).collect()
-    ids = {r.line_id: r for r in got}
-    want = {line for line in lines if line}
-    assert len(got) == len(want) and all(r.n_rows == 2 for r in got)
-    links = sorted(sum(len(a) >= 10 <= len(b) and a != b and distance(a, b) <= 2 for b in want) for a in want)
-    assert sorted(r.n_links for r in got) == links
-    assert all(ids[r.class_id].class_id == r.class_id and r.kept == (r.class_id == r.line_id) for r in got)
+    assert found_classes(spark, lines) == classes(lines)
 
 
 def test_no_rows_give_no_lines(spark):
