@@ -7,10 +7,10 @@ each length it could pair with, a line probes the index with the few of its own
 substrings that can be a segment of such a line.  Pairs that meet are verified with a
 banded edit distance.
 
-Where many lines meet in one segment, all pairs would be too many.  What is left of
-the lines without that segment is then within the same edits, so it is cut, indexed and
-probed in the same way.  Lines that still meet in crowds are mostly variants of one line:
-they are compared with one of them, and only those that stay apart with each other.
+Where many lines meet in one segment, all pairs would be too many.  They are first
+compared with one of them, which connects the variants of one line.  If some stay apart,
+what is left of the lines without that segment is cut, indexed and probed again: it must
+be within the same edits.  Each cut leaves only lines that have still more in common.
 
 Everything is DataFrame functions.  The expression of each segment and probe is
 written out, so that all of them run in generated code.
@@ -18,6 +18,8 @@ written out, so that all of them run in generated code.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +32,8 @@ DISTANCE = 2
 CHARS_PER_EDIT = 5
 #: Lines with a key in common of which all pairs are made.
 CROWD = 16
-#: How often crowded lines are cut again, and compared with one of them.
-CUTS = 2
-ROUNDS = 4
+#: How often larger groups are cut again.
+CUTS = 4
 
 
 def _segment(size: Column, k: int, distance: int) -> tuple[Column, Column]:
@@ -68,27 +69,30 @@ def _keys(line: Column, size: Column, distance: int, shortest: int = 0, longest:
 
 
 def _line_keys(distance: int, chars_per_edit: int) -> list[tuple[bool, Column, Column]]:
-    """The keys of a line for each number of edits; the shorter of two lines says how many are allowed."""
+    """The keys of a line for each number of edits, segments first; the shorter of two lines says how many are allowed."""
     line, size = F.col("line"), F.col("size")
     keys = _keys(line, size, distance, distance * chars_per_edit)
     for fewer in range(1, distance):
         keys += _keys(line, size, fewer, fewer * chars_per_edit, (fewer + 1) * chars_per_edit - 1)
-    return keys
+    return sorted(keys, key=lambda key: key[0])
 
 
 def _met(keyed: DataFrame) -> DataFrame:
-    """Add ``n``, the number of rows with the same key, and leave out keys in which no lines can pair."""
+    """Add ``n``, the number of rows with the same key, and leave out keys in which no lines can pair.
+
+    ``probe`` is above 0 unless the line holds the key as a segment.
+    """
     keyed = keyed.where("key is not null").repartition("key")
     met = keyed.groupBy("key").agg(
-        F.count(F.lit(1)).alias("n"), F.min("id").alias("first"), F.max("id").alias("last"), F.min("probe").alias("unheld")
+        F.count(F.lit(1)).alias("n"), F.min("id").alias("first"), F.max("id").alias("last"), F.min("probe").alias("probe")
     )
-    return keyed.join(met.where("first < last and not unheld").select("key", "n"), "key").checkpoint()
+    return keyed.join(met.where("first < last and probe <= 0").select("key", "n"), "key").checkpoint()
 
 
-def _pairs(keyed: DataFrame, apart: str = "true") -> DataFrame:
-    """(a, b) ids of lines with a common key that one of them holds as a segment, as far as ``apart`` holds."""
-    held = keyed.where("not probe").select("key", *[F.col(c).alias(f"{c}_b") for c in keyed.columns if c != "key"])
-    both = keyed.join(held, "key").where((F.col("id") != F.col("id_b")) & (F.col("probe") | (F.col("id") < F.col("id_b"))) & F.expr(apart))
+def _pairs(keyed: DataFrame) -> DataFrame:
+    """(a, b) ids of lines with a common key that one of them holds as a segment."""
+    held = keyed.where("probe <= 0").select("key", *[F.col(c).alias(f"{c}_b") for c in keyed.columns if c != "key"])
+    both = keyed.join(held, "key").where((F.col("id") != F.col("id_b")) & ((F.col("probe") > 0) | (F.col("id") < F.col("id_b"))))
     return both.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct()
 
 
@@ -96,11 +100,14 @@ def _cut_again(crowded: DataFrame, distance: int) -> DataFrame:
     """Key crowded lines by what is left of them without the segment in which they meet."""
     size = F.char_length("line")
     keys = _keys(F.col("line"), size, distance)
-    rows = F.explode(F.array(*[F.struct(F.lit(p).alias("probe"), k.alias("key"), r.alias("rest")) for p, k, r in keys]))
+    rows = F.explode(F.array(*[F.struct(F.lit(int(p)).alias("probe"), k.alias("key"), r.alias("rest")) for p, k, r in keys]))
     rows = crowded.select("id", F.col("key").alias("before"), F.col("probe").alias("probed"), rows.alias("new")).where("new.key is not null")
     # A line that probed before never pairs with another that did, so it needn't be held now.
     return rows.select(
-        "id", (F.col("new.probe") | F.col("probed")).alias("probe"), F.xxhash64("before", "new.key").alias("key"), F.col("new.rest").alias("line")
+        "id",
+        F.greatest("new.probe", "probed").alias("probe"),
+        F.xxhash64("before", "new.key").alias("key"),
+        F.col("new.rest").alias("line"),
     )
 
 
@@ -112,27 +119,18 @@ def _verified(pairs: DataFrame, texts: DataFrame, distance: int, chars_per_edit:
     return both.where(F.levenshtein("line_a", "line_b", distance).between(0, allowed)).select("a", "b")
 
 
-def _join_crowds(crowded: DataFrame, links: DataFrame, texts: DataFrame, distance: int, chars_per_edit: int) -> DataFrame:
-    """Add links until lines with a common key are connected or known to be too far apart.
+def _with_one(crowded: DataFrame) -> DataFrame:
+    """(a, b) of each line and the one line with which all others of its key are compared."""
+    hosts = crowded.where("probe <= 0").groupBy("key").agg(F.min("id").alias("host"))
+    pairs = crowded.join(hosts, "key").where("id != host")
+    return pairs.select(F.least("id", "host").alias("a"), F.greatest("id", "host").alias("b")).distinct()
 
-    In each round the lines of a key are compared with one of them, but for those already
-    connected with it.  What is still apart after the last round is compared in pairs.
-    """
-    for round_ in range(ROUNDS + 1):
-        parts = connected_components(links)
-        known = crowded.join(parts, "id", "left").withColumn("component", F.coalesce("component", "id")).select("key", "id", "probe", "component")
-        if round_ == ROUNDS:
-            pairs = _pairs(known, "component != component_b")
-        else:
-            held = F.when(~F.col("probe"), F.struct("id", "component"))
-            hosts = known.groupBy("key").agg(F.min_by(held, F.when(~F.col("probe"), F.xxhash64("component", F.lit(round_)))).alias("host"))
-            pairs = known.join(hosts, "key").where(F.col("component") != F.col("host.component"))
-            pairs = pairs.select(F.least("id", "host.id").alias("a"), F.greatest("id", "host.id").alias("b")).distinct()
-        pairs = pairs.checkpoint()
-        if not pairs.head(1):
-            break
-        links = links.unionByName(_verified(pairs, texts, distance, chars_per_edit)).checkpoint()
-    return links
+
+def _apart(crowded: DataFrame, parts: DataFrame) -> DataFrame:
+    """The rows of keys whose lines are not all connected."""
+    known = crowded.select("key", "id").join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    open_keys = known.groupBy("key").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first < last")
+    return crowded.join(open_keys.select("key"), "key", "left_semi")
 
 
 def near_duplicate_lines(
@@ -166,21 +164,28 @@ def near_duplicate_lines(
         .agg(F.count(F.lit(1)).alias("n_rows"), F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
         .checkpoint()
     )
-    keyed = lines.select("id", F.posexplode("keys").alias("k", "key"))
-    keyed = _met(keyed.withColumn("probe", F.array(*[F.lit(p) for p in probes])[F.col("k")]))
+    held = probes.count(False)  # the first keys, so their places become 0 and less
+    keyed = _met(lines.select("id", F.posexplode("keys").alias("probe", "key")).withColumn("probe", F.col("probe") - (held - 1)))
     asked = broadcast_if_small(keyed.select("id").distinct())
     texts = split.select("id", "size", "line").join(asked, "id", "left_semi").dropDuplicates(["id"]).checkpoint()
 
-    pairs = _pairs(keyed.where(F.col("n") <= CROWD).select("key", "id", "probe"))
-    crowded = keyed.where(F.col("n") > CROWD).join(texts, "id").withColumn("line", F.array(*rests)[F.col("k")])
-    for _ in range(CUTS):
-        keyed = _met(_cut_again(crowded, distance))
-        pairs = pairs.unionByName(_pairs(keyed.where(F.col("n") <= CROWD).select("key", "id", "probe")))
-        crowded = keyed.where(F.col("n") > CROWD)
+    few = F.col("n") <= CROWD
+    pairs = _pairs(keyed.where(few).select("key", "id", "probe")).unionByName(_with_one(keyed.where(~few)))
     links = _verified(pairs.distinct(), texts, distance, chars_per_edit).checkpoint()
-    links = _join_crowds(crowded.select("key", "id", "probe").distinct(), links, texts, distance, chars_per_edit)
+    parts = connected_components(links).checkpoint()
+    crowded = _apart(keyed.where(~few), parts)
+    if crowded.head(1):
+        crowded = crowded.join(texts, "id").withColumn("line", F.array(*rests)[F.col("probe") + (held - 1)])
+        pairs = []
+        for _ in range(CUTS):
+            keyed = _met(_cut_again(crowded, distance))
+            pairs.append(_pairs(keyed.where(few).select("key", "id", "probe")))
+            crowded = keyed.where(~few)
+        pairs.append(_pairs(crowded.select("key", "id", "probe")))
+        more = _verified(reduce(DataFrame.unionByName, pairs).distinct(), texts, distance, chars_per_edit)
+        parts = connected_components(links.unionByName(more).checkpoint())
     class_id = F.coalesce("component", "id")
-    return lines.join(connected_components(links), "id", "left").select(
+    return lines.join(parts, "id", "left").select(
         F.col("id").alias("line_id"),
         F.col("size").cast("long").alias("n_chars"),
         "n_rows",
