@@ -145,8 +145,9 @@ def outcome_columns(numbered: DataFrame, key: str, stored: list[str], lead: list
     return numbered.select("request_id", *cols)
 
 
-def append_rows(table: DataFrame, name: str, new_rows: DataFrame, fill: dict[str, Column]) -> DataFrame:
+def append_rows(table: DataFrame, name: str, new_rows: DataFrame, fill: dict[str, Column] | None = None) -> DataFrame:
     """The table's next state: stored rows plus accepted new rows (missing columns from ``fill`` or NULL)."""
+    fill = fill or {}
     cols = []
     for c, dtype in zip(columns(name), [f.dataType for f in table.schema.fields]):
         if c in fill:
@@ -158,18 +159,18 @@ def append_rows(table: DataFrame, name: str, new_rows: DataFrame, fill: dict[str
     return table.unionByName(new_rows.select(*cols))
 
 
-def _insert(shop: Shop, spec: InsertSpec, extra=None, fill=None, lead=None, output=None, reqs=None) -> Change:
-    key = columns(spec.table)[0]
-    if reqs is None:
-        reqs = R.with_body(R.requests_of(shop.api_request, spec.route))
-    candidates = validate_inserts(reqs, spec, extra)
-    numbered = number_new_rows(candidates, shop.table(spec.table), key)
-    stored = output or [n for n, _ in spec.stored]
-    outcomes = outcome_columns(numbered, key, stored, lead)
+def _stamped(candidates: DataFrame, *names: str) -> DataFrame:
+    """Candidates with the request time as these columns."""
+    return candidates.withColumns({name: F.col("request_ts") for name in names})
+
+
+def insert_rows(shop: Shop, table: str, candidates: DataFrame, output: list[str], lead: list[str] | None = None) -> Change:
+    """Number the accepted candidates, append them to the table, and report ``output`` for every request."""
+    key = columns(table)[0]
+    numbered = number_new_rows(candidates, shop.table(table), key)
+    outcomes = outcome_columns(numbered, key, output, lead)
     accepted = numbered.filter(F.col("reason").isNull())
-    fill = fill or {}
-    table = append_rows(shop.table(spec.table), spec.table, accepted, {k: f for k, f in fill.items()})
-    return Change({spec.table: table}, outcomes)
+    return Change({table: append_rows(shop.table(table), table, accepted)}, outcomes)
 
 
 ORDER_INSERT = InsertSpec(
@@ -187,20 +188,16 @@ ORDER_INSERT = InsertSpec(
 )
 
 
+def order_candidates(shop: Shop) -> DataFrame:
+    reqs = R.with_body(R.requests_of(shop.api_request, ORDER_INSERT.route))
+    reqs = reqs.withColumn("OrderNumber", order_number("request_ts"))
+    return _stamped(validate_inserts(reqs, ORDER_INSERT, keep=["OrderNumber"]), "OrderDate", "CreatedAt", "UpdatedAt")
+
+
 def create_orders(shop: Shop) -> Change:
     """Insert every logged direct order creation with an order number assigned."""
-    reqs = R.with_body(R.requests_of(shop.api_request, ORDER_INSERT.route))
-    reqs = reqs.withColumn("OrderNumber", order_number("request_ts")).withColumn("OrderDate", F.col("request_ts"))
-    reqs = reqs.withColumn("CreatedAt", F.col("request_ts"))
-    spec = ORDER_INSERT
-    key = "OrderId"
-    candidates = validate_inserts(reqs, spec, keep=["OrderNumber", "OrderDate", "CreatedAt"])
-    numbered = number_new_rows(candidates, shop.shop_order, key)
-    stored = [n for n, _ in spec.stored] + ["OrderNumber", "OrderDate", "CreatedAt"]
-    outcomes = outcome_columns(numbered, key, stored)
-    accepted = numbered.filter(F.col("reason").isNull())
-    table = append_rows(shop.shop_order, "shop_order", accepted, {"UpdatedAt": F.col("request_ts")})
-    return Change({"shop_order": table}, outcomes)
+    output = [n for n, _ in ORDER_INSERT.stored] + ["OrderNumber", "OrderDate", "CreatedAt"]
+    return insert_rows(shop, "shop_order", order_candidates(shop), output)
 
 
 ITEM_INSERT = InsertSpec(
@@ -221,16 +218,14 @@ ITEM_INSERT = InsertSpec(
 )
 
 
+def item_candidates(shop: Shop) -> DataFrame:
+    reqs = R.with_body(R.requests_of(shop.api_request, ITEM_INSERT.route))
+    return _stamped(validate_inserts(reqs, ITEM_INSERT), "CreatedAt", "UpdatedAt")
+
+
 def create_order_items(shop: Shop) -> Change:
     """Insert every logged direct order-line creation; nothing is recomputed."""
-    reqs = R.with_body(R.requests_of(shop.api_request, ITEM_INSERT.route)).withColumn("CreatedAt", F.col("request_ts"))
-    spec = ITEM_INSERT
-    candidates = validate_inserts(reqs, spec, keep=["CreatedAt"])
-    numbered = number_new_rows(candidates, shop.order_items, "ItemId")
-    outcomes = outcome_columns(numbered, "ItemId", [n for n, _ in spec.stored] + ["CreatedAt"])
-    accepted = numbered.filter(F.col("reason").isNull())
-    table = append_rows(shop.order_items, "order_items", accepted, {"UpdatedAt": F.col("request_ts")})
-    return Change({"order_items": table}, outcomes)
+    return insert_rows(shop, "order_items", item_candidates(shop), [n for n, _ in ITEM_INSERT.stored] + ["CreatedAt"])
 
 
 ADDRESS_INSERT = InsertSpec(
@@ -255,27 +250,20 @@ ADDRESS_OUTPUT = [
 ]
 
 
+def address_candidates(shop: Shop) -> DataFrame:
+    reqs = R.with_body(R.requests_of(shop.api_request, ADDRESS_INSERT.route))
+    return _stamped(validate_inserts(reqs, ADDRESS_INSERT), "CreatedAt").withColumn("CityOrSuburb", F.lit(None).cast("string"))
+
+
 def create_addresses(shop: Shop) -> Change:
     """Insert every logged address creation; CityOrSuburb is never written."""
-    reqs = R.with_body(R.requests_of(shop.api_request, ADDRESS_INSERT.route))
-    spec = ADDRESS_INSERT
-    candidates = (
-        validate_inserts(reqs, spec)
-        .withColumn("CityOrSuburb", F.lit(None).cast("string"))
-        .withColumn("CreatedAt", F.col("request_ts"))
-    )
-    numbered = number_new_rows(candidates, shop.address, "AddressId")
-    outcomes = outcome_columns(numbered, "AddressId", ADDRESS_OUTPUT)
-    accepted = numbered.filter(F.col("reason").isNull())
-    return Change({"address": append_rows(shop.address, "address", accepted, {})}, outcomes)
+    return insert_rows(shop, "address", address_candidates(shop), ADDRESS_OUTPUT)
 
 
 CATEGORY_FIELDS = [("Name", "string"), ("Description", "string"), ("Image", "string"), ("ParentCategoryId", "bigint")]
 
 
-def create_categories(shop: Shop) -> Change:
-    """Insert category creations from both routes; the strict route also needs a Description
-    and stores a falsy Image or parent as NULL."""
+def category_candidates(shop: Shop) -> DataFrame:
     plain = InsertSpec("category", R.CATEGORY_CREATE, CATEGORY_FIELDS, required=["Name"])
     strict = InsertSpec(
         "category",
@@ -288,27 +276,39 @@ def create_categories(shop: Shop) -> Change:
     for variant, spec in (("plain", plain), ("strict", strict)):
         reqs = R.with_body(R.requests_of(shop.api_request, spec.route))
         parts.append(validate_inserts(reqs, spec).withColumn("variant", F.lit(variant)))
-    candidates = parts[0].unionByName(parts[1])
-    numbered = number_new_rows(candidates, shop.category, "CategoryId")
-    outcomes = outcome_columns(numbered, "CategoryId", [n for n, _ in CATEGORY_FIELDS], lead=["variant"])
-    accepted = numbered.filter(F.col("reason").isNull())
-    fill = {"CreatedAt": F.col("request_ts"), "UpdatedAt": F.col("request_ts")}
-    return Change({"category": append_rows(shop.category, "category", accepted, fill)}, outcomes)
+    return _stamped(parts[0].unionByName(parts[1]), "CreatedAt", "UpdatedAt")
+
+
+def create_categories(shop: Shop) -> Change:
+    """Insert category creations from both routes; the strict route also needs a Description
+    and stores a falsy Image or parent as NULL."""
+    return insert_rows(shop, "category", category_candidates(shop), [n for n, _ in CATEGORY_FIELDS], lead=["variant"])
+
+
+TYPE_INSERT = InsertSpec(
+    "product_type", R.TYPE_CREATE, [("CategoryID", "bigint"), ("TypeName", "string")], required=["CategoryID", "TypeName"]
+)
+BRAND_INSERT = InsertSpec("product_brand", R.BRAND_CREATE, [("BrandName", "string")], required=["BrandName"])
+
+
+def type_candidates(shop: Shop) -> DataFrame:
+    reqs = R.with_body(R.requests_of(shop.api_request, TYPE_INSERT.route))
+    return _stamped(validate_inserts(reqs, TYPE_INSERT), "CreatedAt", "UpdatedAt")
 
 
 def create_types(shop: Shop) -> Change:
     """Insert every logged product-type creation; the category is not checked."""
-    spec = InsertSpec(
-        "product_type", R.TYPE_CREATE, [("CategoryID", "bigint"), ("TypeName", "string")],
-        required=["CategoryID", "TypeName"],
-    )
-    return _insert(shop, spec, fill={"CreatedAt": F.col("request_ts"), "UpdatedAt": F.col("request_ts")})
+    return insert_rows(shop, "product_type", type_candidates(shop), ["CategoryID", "TypeName"])
+
+
+def brand_candidates(shop: Shop) -> DataFrame:
+    reqs = R.with_body(R.requests_of(shop.api_request, BRAND_INSERT.route))
+    return _stamped(validate_inserts(reqs, BRAND_INSERT), "CreatedAt", "UpdatedAt")
 
 
 def create_brands(shop: Shop) -> Change:
     """Insert every logged brand creation; names equal in another case are still accepted."""
-    spec = InsertSpec("product_brand", R.BRAND_CREATE, [("BrandName", "string")], required=["BrandName"])
-    return _insert(shop, spec, fill={"CreatedAt": F.col("request_ts"), "UpdatedAt": F.col("request_ts")})
+    return insert_rows(shop, "product_brand", brand_candidates(shop), ["BrandName"])
 
 
 PRODUCT_INSERT = InsertSpec(
@@ -334,32 +334,31 @@ PRODUCT_INSERT = InsertSpec(
 )
 
 
+def product_candidates(shop: Shop) -> DataFrame:
+    """Product creations whose category is still to be checked."""
+    reqs = R.with_body(R.requests_of(shop.api_request, PRODUCT_INSERT.route))
+    return _stamped(validate_inserts(reqs, PRODUCT_INSERT), "CreatedAt", "UpdatedAt")
+
+
 def create_products(shop: Shop) -> Change:
     """Insert product creations: zero prices allowed, flags default to true, category checked last."""
-    reqs = R.with_body(R.requests_of(shop.api_request, PRODUCT_INSERT.route))
-    spec = PRODUCT_INSERT
     known = shop.category.select(F.col("CategoryId").alias("_known_cat")).distinct()
-    checked = validate_inserts(reqs, spec).join(known, F.col("CategoryID") == F.col("_known_cat"), "left")
+    checked = product_candidates(shop).join(known, F.col("CategoryID") == F.col("_known_cat"), "left")
     unknown = F.when(F.col("_known_cat").isNull(), F.lit("unknown_category"))
     candidates = checked.withColumn("reason", F.coalesce(F.col("reason"), unknown)).drop("_known_cat")
-    numbered = number_new_rows(candidates, shop.product, "ProductId")
-    outcomes = outcome_columns(numbered, "ProductId", [n for n, _ in spec.stored])
-    accepted = numbered.filter(F.col("reason").isNull())
-    fill = {"CreatedAt": F.col("request_ts"), "UpdatedAt": F.col("request_ts")}
-    return Change({"product": append_rows(shop.product, "product", accepted, fill)}, outcomes)
+    return insert_rows(shop, "product", candidates, [n for n, _ in PRODUCT_INSERT.stored])
 
 
 ADMIN_FIELDS = ["AdminUsername", "AdminName", "AdminSurname", "AdminEmail", "Role"]
 
 
-def create_admins(shop: Shop) -> Change:
-    """Create admin accounts; only a password hash is required.  The hash is stored, never returned."""
+def admin_candidates(shop: Shop) -> DataFrame:
     reqs = J.prepare(R.with_body(R.requests_of(shop.api_request, R.ADMIN_CREATE)), ADMIN_FIELDS + ["AdminPasswordHash"])
     v = J.P
     hash_text = J.read_as(v, "AdminPasswordHash", "string")[0]
     missing = F.col("v").isNull() | hash_text.isNull() | (hash_text == "")
     stamp = audit_time("request_ts")
-    candidates = reqs.select(
+    return reqs.select(
         "request_id",
         "request_ts",
         F.when(missing, F.lit("missing_field")).alias("reason"),
@@ -368,10 +367,11 @@ def create_admins(shop: Shop) -> Change:
         stamp.alias("AdminLastLogin"),
         hash_text.alias("AdminPassword"),
     )
-    numbered = number_new_rows(candidates, shop.admin_tb, "AdminId")
-    outcomes = outcome_columns(numbered, "AdminId", ADMIN_FIELDS + ["AccountCreatedDate", "AdminLastLogin"])
-    accepted = numbered.filter(F.col("reason").isNull())
-    return Change({"admin_tb": append_rows(shop.admin_tb, "admin_tb", accepted, {})}, outcomes)
+
+
+def create_admins(shop: Shop) -> Change:
+    """Create admin accounts; only a password hash is required.  The hash is stored, never returned."""
+    return insert_rows(shop, "admin_tb", admin_candidates(shop), ADMIN_FIELDS + ["AccountCreatedDate", "AdminLastLogin"])
 
 
 # --------------------------------------------------------------------------- patches
@@ -396,10 +396,8 @@ class PatchSpec:
     needs_text: list[str] = dc_field(default_factory=list)
 
 
-def _patch_rows(shop: Shop, spec: PatchSpec, extra_invalid: Column | None = None) -> DataFrame:
-    """One row per patch request: key, applies flag, outcome and the typed values."""
-    table = shop.table(spec.table)
-    key = columns(spec.table)[0]
+def patch_requests(shop: Shop, spec: PatchSpec) -> DataFrame:
+    """One row per patch request: key, whether it is ``invalid`` by itself, and the typed values."""
     reqs = R.with_body(R.with_key(R.requests_of(shop.api_request, *spec.routes)))
     reqs = J.prepare(reqs, [n for n, _ in spec.allowed])
     v = J.P
@@ -426,12 +424,16 @@ def _patch_rows(shop: Shop, spec: PatchSpec, extra_invalid: Column | None = None
         invalid = invalid | ~_any(
             [~J.is_null_or_absent(v, f) & ~(J.is_string(v, f) & (J.text(v, f) == "")) for f in spec.needs_any_truthy]
         )
-    if extra_invalid is not None:
-        invalid = invalid | extra_invalid
-    keys = R.asked_rows(reqs, table.select(F.col(key).alias("_exists")), "_exists")
-    rows = reqs.join(keys, F.col("key") == F.col("_exists"), "left")
-    status = F.when(invalid, F.lit(INVALID)).when(F.col("_exists").isNull(), F.lit(NOT_FOUND)).otherwise(F.lit(OK))
-    return rows.select("request_id", "request_ts", "route", "key", status.alias("status"), *cols)
+    return reqs.select("request_id", "request_ts", "route", "key", invalid.alias("invalid"), *cols)
+
+
+def _patch_rows(shop: Shop, spec: PatchSpec) -> DataFrame:
+    """Patch requests with their ``status``, which also depends on whether the table has the row."""
+    rows = patch_requests(shop, spec)
+    keys = R.asked_rows(rows, shop.table(spec.table).select(F.col(columns(spec.table)[0]).alias("_exists")), "_exists")
+    rows = rows.join(keys, F.col("key") == F.col("_exists"), "left")
+    status = F.when(F.col("invalid"), F.lit(INVALID)).when(F.col("_exists").isNull(), F.lit(NOT_FOUND)).otherwise(F.lit(OK))
+    return rows.withColumn("status", status).drop("invalid", "_exists")
 
 
 def apply_patches(table: DataFrame, name: str, patches: DataFrame, spec: PatchSpec, stamp_routes=None) -> DataFrame:
@@ -459,9 +461,9 @@ def apply_patches(table: DataFrame, name: str, patches: DataFrame, spec: PatchSp
     return joined.select(*out)
 
 
-def patch_table(shop: Shop, spec: PatchSpec, extra_invalid: Column | None = None, stamp_routes=None) -> Change:
-    patches = _patch_rows(shop, spec, extra_invalid)
-    table = apply_patches(shop.table(spec.table), spec.table, patches, spec, stamp_routes)
+def patch_table(shop: Shop, spec: PatchSpec) -> Change:
+    patches = _patch_rows(shop, spec)
+    table = apply_patches(shop.table(spec.table), spec.table, patches, spec)
     outcomes = patches.select("request_id", "key", "status")
     return Change({spec.table: table}, outcomes)
 
@@ -565,6 +567,10 @@ def patch_products(shop: Shop) -> Change:
     return Change({"product": table}, patches.select("request_id", "key", "status"))
 
 
+CATEGORY_PATCH = PatchSpec("category", (R.CATEGORY_PATCH,), CATEGORY_FIELDS, stamp=True, needs_any_truthy=["Name", "Description", "Image"])
+CATEGORY_PATCH_PARENT = PatchSpec("category", (R.CATEGORY_PATCH_PARENT,), CATEGORY_FIELDS, zero_is_null=["ParentCategoryId"])
+
+
 def patch_categories(shop: Shop) -> Change:
     """Category patches from both routes.
 
@@ -572,12 +578,8 @@ def patch_categories(shop: Shop) -> Change:
     and stamps UpdatedAt; the second may carry only a parent, stores a 0 or ''
     parent as NULL and stamps nothing.
     """
-    fields = [("Name", "string"), ("Description", "string"), ("Image", "string"), ("ParentCategoryId", "bigint")]
-    first = PatchSpec("category", (R.CATEGORY_PATCH,), fields, stamp=True, needs_any_truthy=["Name", "Description", "Image"])
-    second = PatchSpec("category", (R.CATEGORY_PATCH_PARENT,), fields, zero_is_null=["ParentCategoryId"])
-    patches = _patch_rows(shop, first).unionByName(_patch_rows(shop, second))
-    merged = PatchSpec("category", first.routes + second.routes, fields, stamp=True)
-    table = apply_patches(shop.category, "category", patches, merged, stamp_routes=first.routes)
+    patches = _patch_rows(shop, CATEGORY_PATCH).unionByName(_patch_rows(shop, CATEGORY_PATCH_PARENT))
+    table = apply_patches(shop.category, "category", patches, CATEGORY_PATCH, stamp_routes=CATEGORY_PATCH.routes)
     return Change({"category": table}, patches.select("request_id", "key", "status"))
 
 

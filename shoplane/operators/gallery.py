@@ -44,7 +44,12 @@ IMAGE_TYPES = r"(?i)\.(jpg|jpeg|png)\z"
 # --------------------------------------------------------------------------- uploads
 
 
-def _upload_requests(shop: Shop) -> DataFrame:
+def _upload_requests(shop: Shop, known: DataFrame | None = None) -> DataFrame:
+    """Uploads with their first failing reason.
+
+    ``known`` holds the request_id of each upload whose product existed when it was sent;
+    without it, the product table decides.
+    """
     reqs = R.with_body(R.requests_of(shop.api_request, R.IMAGE_UPLOAD)).withColumn(
         "key", path_key("path_id", positive=False)
     )
@@ -58,8 +63,10 @@ def _upload_requests(shop: Shop) -> DataFrame:
             F.lit(False),
         ),
     )
-    known = shop.product.select(F.col("ProductId").alias("_known"))
-    joined = reqs.join(known, F.col("key") == F.col("_known"), "left")
+    if known is None:
+        joined = reqs.join(shop.product.select(F.col("ProductId").alias("_known")), F.col("key") == F.col("_known"), "left")
+    else:
+        joined = reqs.join(known.select(F.col("request_id").alias("_known")), F.col("request_id") == F.col("_known"), "left")
     reason = (
         F.when(F.col("v").isNull() | F.col("key").isNull(), F.lit("malformed"))
         .when(F.col("_files").isNull() | (n <= 0), F.lit("no_files"))
@@ -364,7 +371,7 @@ def _replay_gallery(group: pa.Table) -> pa.Table:
     return pa.table([list(c) for c in zip(*rows)] if rows else [[] for _ in names], schema=_GALLERY_ARROW)
 
 
-def apply_gallery_changes(shop: Shop) -> Change:
+def apply_gallery_changes(shop: Shop, known: DataFrame | None = None) -> Change:
     """Replay all logged uploads, cover changes and deletes together, per product in request order.
 
     A cover change or delete may name an image created by an earlier upload in
@@ -379,7 +386,7 @@ def apply_gallery_changes(shop: Shop) -> Change:
     spark = shop.spark
     work_dir(spark)
     images = shop.product_image
-    uploads = _upload_requests(shop).filter(F.col("reason").isNull()).checkpoint(eager=True)
+    uploads = _upload_requests(shop, known).filter(F.col("reason").isNull()).checkpoint(eager=True)
     files = uploads.select("request_id", "request_ts", "ProductID", F.posexplode("urls").alias("pos", "Image_url"))
     targets = R.with_key(R.requests_of(shop.api_request, R.IMAGE_SET_COVER, R.IMAGE_DELETE)).select(
         "request_id", F.when(F.col("route") == R.IMAGE_SET_COVER, "cover").otherwise("delete").alias("kind"), "key"
@@ -447,7 +454,7 @@ def apply_gallery_changes(shop: Shop) -> Change:
     untouched = images.filter(F.col("ProductID").isNull())
     deleted_orphans = targets.filter(F.col("kind") == "delete").select(F.col("key").alias("_gone"))
     table = table.unionByName(untouched.join(deleted_orphans, F.col("ImageId") == F.col("_gone"), "left_anti"))
-    upload_answers = _upload_requests(shop).select("request_id", "reason")
+    upload_answers = _upload_requests(shop, known).select("request_id", "reason")
     answers = replayed.filter(F.col("event_rid").isNotNull()).select(
         F.col("event_rid").alias("_erid"), F.col("event_status").alias("_es")
     )
