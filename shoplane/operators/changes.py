@@ -636,6 +636,23 @@ def replace_users(shop: Shop) -> Change:
     return Change({"user_tb": table}, outcomes)
 
 
+ACCOUNT_PATCH = PatchSpec("user_tb", (R.USER_REPLACE, R.USER_HOME_ADDRESS), [*USER_REPLACED, ("Password", "string")])
+
+
+def account_patches(shop: Shop) -> DataFrame:
+    """Account replacements and home-address changes in the form of patch requests.
+
+    A replacement sets every field, also those it leaves out.
+    """
+    sent = {name: "PasswordHash" if name == "Password" else name for name, _ in ACCOUNT_PATCH.allowed}
+    reqs = J.prepare(R.with_body(R.with_key(R.requests_of(shop.api_request, *ACCOUNT_PATCH.routes))), list(sent.values()))
+    cols = []
+    for name, dtype in ACCOUNT_PATCH.allowed:
+        has = F.lit(True) if name == "HomeAddressID" else F.col("route") == R.USER_REPLACE
+        cols += [_typed_exact(J.P, sent[name], dtype).alias(f"_val_{name}"), has.alias(f"_has_{name}")]
+    return reqs.select("request_id", "request_ts", "route", "key", F.col("v").isNull().alias("invalid"), *cols)
+
+
 def _key_outcomes(reqs: DataFrame, table: DataFrame, key: str) -> DataFrame:
     known = R.asked_rows(reqs, table.select(F.col(key).alias("_k")), "_k")
     joined = reqs.join(known, F.col("key") == F.col("_k"), "left")

@@ -15,7 +15,7 @@ Each round's state is checkpointed so the plan never grows with the rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplane.functions import jsonbody as J
@@ -29,6 +29,11 @@ from shoplane.sources.tables import Shop
 UNDECIDED = "undecided"
 
 
+def new_account() -> dict[str, Column]:
+    """What every new account starts with."""
+    return {"Role": F.lit("User"), "ConfirmedUser": F.lit(False)}
+
+
 def _filled(v, name):
     t = J.jtype(v, name)
     return t.isNotNull() & (t != "VOID") & (J.text(v, name) != "")
@@ -80,8 +85,8 @@ def resolve_signups(cand: DataFrame) -> DataFrame:
     return state
 
 
-def register_users(shop: Shop) -> Change:
-    """Register every logged sign-up; no password or hash appears in the outcomes."""
+def signup_requests(shop: Shop) -> DataFrame:
+    """Every logged sign-up with its typed fields; ``invalid`` ones lack a name, email or password hash."""
     text_fields = ["Name", "Surname", "IdNumber", "Gender", "PhoneNumber"]
     reqs = R.with_body(R.requests_of(shop.api_request, R.USER_REGISTER))
     reqs = J.prepare(reqs, text_fields + ["Email", "PasswordHash", "FaceImageName", "DateOfBirth"])
@@ -90,7 +95,7 @@ def register_users(shop: Shop) -> Change:
     # An Email that is an object or a list is no address, and could not be compared with others.
     invalid = F.col("v").isNull() | ~_filled(v, "Name") | ~_filled(v, "Email") | email.isNull() | ~_filled(v, "PasswordHash")
     face_name = F.when(J.is_string(v, "FaceImageName"), J.text(v, "FaceImageName"))
-    rows = reqs.select(
+    return reqs.select(
         "request_id",
         "request_ts",
         invalid.alias("invalid"),
@@ -100,6 +105,11 @@ def register_users(shop: Shop) -> Change:
         J.read_as(v, "DateOfBirth", "date")[0].alias("DateOfBirth"),
         J.read_as(v, "PasswordHash", "string")[0].alias("Password"),
     )
+
+
+def register_users(shop: Shop) -> Change:
+    """Register every logged sign-up; no password or hash appears in the outcomes."""
+    rows = signup_requests(shop)
     stored_emails = shop.user_tb.select(normalize_email("Email").alias("_se")).filter(F.col("_se").isNotNull()).distinct()
     stored_ids = shop.user_tb.select(F.col("IdNumber").alias("_si")).filter(F.col("_si").isNotNull()).distinct()
     cand = (
@@ -125,6 +135,5 @@ def register_users(shop: Shop) -> Change:
     status = F.when(F.col("invalid"), F.lit(INVALID)).when(F.col("state") == OK, F.lit(OK)).otherwise(F.lit(CONFLICT))
     reason = F.when(F.col("invalid"), F.lit("missing_field")).when(F.col("state") != OK, F.col("state"))
     outcomes = all_rows.select("request_id", status.alias("status"), reason.alias("reason"), "UserId", "Email", "FaceImage")
-    fill = {"Role": F.lit("User"), "ConfirmedUser": F.lit(False), "HomeAddressID": F.lit(None)}
-    table = append_rows(shop.user_tb, "user_tb", numbered, fill)
+    table = append_rows(shop.user_tb, "user_tb", numbered, new_account())
     return Change({"user_tb": table}, outcomes)
