@@ -11,19 +11,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A body counts only when it is one JSON object, with white space around it allowed.
-_ONE_OBJECT = r"^\s*\{[\s\S]*\}\s*$"
+# Where a body could close a list around it.
+_CLOSES_LIST = r"\}\s*\]"
 _INT_TEXT = r"^-?[0-9]+\z"
 _DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def json_object(body: Column | str) -> Column:
-    """VARIANT of ``body`` when it is exactly one JSON object, else NULL."""
+    """VARIANT of ``body`` when it is exactly one JSON object, white space around it allowed, else NULL.
+
+    The parser stops after the first value and ignores what follows.  So the body is parsed
+    inside a list, which has to close right behind it and hold nothing else.  A body that
+    could close the list by itself is parsed inside an object as well, which it can't close too.
+
+    A repeated field has its last value if ``spark.sql.variant.allowDuplicateKeys`` is set.
+    """
     body = F.col(body) if isinstance(body, str) else body
-    parsed = F.try_parse_json(body)
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
-    return F.when(body.rlike(_ONE_OBJECT) & is_object, parsed)
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    nested = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull() & (~body.rlike(_CLOSES_LIST) | nested.isNotNull())
+    value = F.try_variant_get(listed, "$[0]", "variant")
+    return F.when(alone & F.schema_of_variant(value).startswith("OBJECT"), value)
 
 
 def _path(name: str) -> str:
@@ -56,10 +65,6 @@ def prepare(df: DataFrame, names: list[str], v: str = "v") -> DataFrame:
     )
 
 
-def drop_prepared(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c[:3] in ("_f_", "_t_", "_s_")])
-
-
 def field(v, name: str) -> Column:
     """The field as a VARIANT; SQL NULL when absent, a VARIANT null when JSON null."""
     if v is P:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplane.functions.jsonbody import json_object
 from shoplane.functions.scalars import path_key
 from shoplane.sources import requests as R
 
@@ -21,7 +20,33 @@ CHECKOUT_SCHEMA = (
     "email: STRING, phone: STRING, streetAddress: STRING>, items ARRAY<STRUCT<productId: BIGINT, quantity: STRING>>, "
     "paymentMethod STRING, deliveryFee STRING, return_Url STRING"
 )
+ACCOUNT_FIELDS = "Name STRING, Surname STRING, IdNumber STRING, Gender STRING, Email STRING, PhoneNumber STRING, PasswordHash STRING"
+CATEGORY_SCHEMA = "Name STRING, Description STRING, Image STRING, ParentCategoryId BIGINT"
 BODY_SCHEMAS = {
+    R.ORDER_CREATE: (
+        "UserID BIGINT, ShippingAddrID BIGINT, BillingAddrID BIGINT, TotalAmount DECIMAL(12,2), OrderStatus STRING, PaymentStatus STRING"
+    ),
+    R.ITEM_CREATE: (
+        "OrderID BIGINT, ProductID BIGINT, ProductName STRING, ProductDescription STRING, PricePerItem DECIMAL(12,2), "
+        "Quantity INT, SubTotal DECIMAL(12,2), ItemStatus STRING, ShippingTrackerNumber STRING"
+    ),
+    R.ADDRESS_CREATE: (
+        "UserID BIGINT, AddressType STRING, Label STRING, MeantFor STRING, Address1 STRING, Address2 STRING, "
+        "Province STRING, ZipCode STRING, Country STRING"
+    ),
+    R.CATEGORY_CREATE: CATEGORY_SCHEMA,
+    R.CATEGORY_CREATE_STRICT: CATEGORY_SCHEMA,
+    R.TYPE_CREATE: "CategoryID BIGINT, TypeName STRING",
+    R.BRAND_CREATE: "BrandName STRING",
+    R.PRODUCT_CREATE: (
+        "CategoryID BIGINT, ProductName STRING, ProductDescription STRING, Price DECIMAL(12,2), BrandID BIGINT, TypeID BIGINT, "
+        "Dimensions STRING, Weight DECIMAL(10,2), IsAvailable BOOLEAN, IsBestSeller BOOLEAN, StockQuantity INT"
+    ),
+    R.ADMIN_CREATE: (
+        "AdminUsername STRING, AdminName STRING, AdminSurname STRING, AdminEmail STRING, Role STRING, AdminPasswordHash STRING"
+    ),
+    R.USER_REPLACE: f"{ACCOUNT_FIELDS}, FaceImage STRING, Role STRING, ConfirmedUser BOOLEAN, HomeAddressID BIGINT",
+    R.USER_HOME_ADDRESS: "HomeAddressID BIGINT",
     R.CHECKOUT: CHECKOUT_SCHEMA,
     R.IMAGE_UPLOAD: "files ARRAY<STRING>",
     R.CONFIRMATION_MAIL: "orderId BIGINT",
@@ -29,10 +54,7 @@ BODY_SCHEMAS = {
     R.ID_NUMBER_PROBE: "IdNumber STRING",
     R.LOGIN: "Email STRING",
     R.LOGIN_OLD: "Email STRING",
-    R.USER_REGISTER: (
-        "Name STRING, Surname STRING, IdNumber STRING, Gender STRING, Email STRING, PhoneNumber STRING, "
-        "PasswordHash STRING, DateOfBirth STRING, FaceImageName STRING"
-    ),
+    R.USER_REGISTER: f"{ACCOUNT_FIELDS}, DateOfBirth STRING, FaceImageName STRING",
 }
 PATCH_SCHEMA = "MAP<STRING, STRING>"
 
@@ -47,11 +69,11 @@ def has_numeric_path(route):
 
 def parse_requests(log: DataFrame) -> DataFrame:
     """Sort every distinct request into 'ok' or 'invalid' with the first failing reason."""
-    reqs = log.dropDuplicates(["request_id"])
+    reqs = R.with_body(log.dropDuplicates(["request_id"]))
     route, body = F.col("route"), F.col("body")
     bad_path = has_numeric_path(route) & path_key("path_id").isNull()
     missing = needs_body(route) & (body.isNull() | body.rlike(r"^\s*$"))
-    malformed = needs_body(route) & json_object(body).isNull()
+    malformed = needs_body(route) & F.col("v").isNull()
     reason = F.when(bad_path, F.lit("bad_path_id")).when(missing, F.lit("missing_body")).when(
         malformed, F.lit("malformed_body")
     )

@@ -88,7 +88,11 @@ def with_key(requests: DataFrame, name: str = "key") -> DataFrame:
 
 
 def with_body(requests: DataFrame, name: str = "v") -> DataFrame:
-    """Add the body as a VARIANT when it is one JSON object, else NULL."""
+    """Add the body as a VARIANT when it is one JSON object, else NULL.
+
+    Of a field that a body repeats, the last value counts, as in other JSON readers.
+    """
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return requests.withColumn(name, json_object("body"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplane.sources.tables import SCHEMAS
-from shoplane.streaming.batches import read_sink, run_available, stream_table, unanswered, write_batch
+from shoplane.streaming.batches import day, read_sink, run_available, stream_table, unanswered, write_batch
 
 ANSWER_SCHEMA = "notice_id BIGINT, received_at TIMESTAMP_NTZ, custom_int1 BIGINT, accepted BOOLEAN, response STRING"
 
@@ -29,8 +29,9 @@ def classify_notices(notices: DataFrame) -> DataFrame:
 
 def notice_batch_processor(out_dir: str):
     def process(batch: DataFrame, batch_id: int) -> None:
-        answered = read_sink(batch.sparkSession, out_dir, ANSWER_SCHEMA, before=batch_id)
-        write_batch(unanswered(classify_notices(batch), answered, "notice_id"), out_dir, batch_id)
+        received = day("received_at")
+        fresh = unanswered(classify_notices(batch), out_dir, ANSWER_SCHEMA, "notice_id", received, batch_id)
+        write_batch(fresh, out_dir, batch_id, received)
 
     return process
 

@@ -35,7 +35,7 @@ def test_checkout_stream_equals_batch_and_survives_replay_and_restart(spark, dat
     replayed = SC.read_sink(spark, f"{base}/out/outcomes", SC.OUTCOME_SCHEMA)
     assert replayed.count() == first.count()
     assert replayed.select("request_id").distinct().count() == replayed.count()
-    new_orders = SC.read_sink(spark, f"{base}/out/shop_order", SCHEMAS["shop_order"])
+    new_orders = SC.read_sink(spark, f"{base}/out/shop_order", SC.PLACED["shop_order"])
     assert new_orders.count() == first.filter(F.col("status") == "ok").count()
 
 
@@ -112,3 +112,31 @@ def test_outbox_stream_over_many_micro_batches_with_late_requests(spark, data_di
     assert _rows(got, cols) == _rows(confirmation_outbox(Shop(spark, root)), cols)
     held = SO.read_sink(spark, f"{base}/out/outbox", SO.OUTBOX_SCHEMA)
     assert held.count() == held.select("OrderId").distinct().count()
+
+
+def test_catch_up_appends_what_the_stream_missed_once(spark, data_dir):
+    root = folder_root(data_dir, FOLDER)
+    out = tempfile.mkdtemp(prefix="catch-up-")
+    log, want = read_table(spark, root, "api_request"), confirmation_outbox(Shop(spark, root))
+    SO.outbox_batch_processor(root, out)(log.where("request_id % 3 = 0"), 0)
+    before = SO.outbox_result(spark, root, out).count()
+    first = SO.catch_up(spark, root, out, 0)
+    added = first.count()
+    assert 0 < before < before + added == want.count()
+    assert _rows(SO.outbox_result(spark, root, out), SO.OUTBOX_COLUMNS) == _rows(want, SO.OUTBOX_COLUMNS)
+    # The same run again replaces its rows; another one finds nothing to add.
+    assert SO.catch_up(spark, root, out, 0).count() == added and SO.catch_up(spark, root, out, 1).count() == 0
+    held = SO.read_sink(spark, f"{out}/outbox", SO.OUTBOX_SCHEMA)
+    assert held.count() == want.count() and held.where("html is null").count() == 0
+
+
+def test_a_batch_reads_only_the_days_of_its_requests(spark, data_dir):
+    root = folder_root(data_dir, FOLDER)
+    out = tempfile.mkdtemp(prefix="days-")
+    log = read_table(spark, root, "payment_notice")
+    SN.notice_batch_processor(out)(log, 0)
+    late = log.orderBy("received_at").limit(3)
+    fresh = SN.unanswered(SN.classify_notices(late), out, SN.ANSWER_SCHEMA, "notice_id", SN.day("received_at"), 1)
+    days = {str(r.received_at.date()) for r in late.collect()}
+    read = {f.split("part=")[1].split("/")[0] for f in fresh.inputFiles() if "part=" in f}
+    assert fresh.count() == 0 and read == days
