@@ -42,14 +42,16 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
-_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
+#: A percent sign or backslash that was escaped again and again, which is undone at once.
+_NESTED = r"%(?:25|5[Cc](?:u005[Cc])*u0025){2,}+|\\(?:u005[Cc]|u0025(?:25)*5[Cc]){2,}+"
+_ESCAPES = re.compile(_NESTED + r"|(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 _NEXT_LINE = re.compile(r"[\x20\t]*\r?\n[\x20\t]*([A-Za-z0-9+/_-]+={0,2})(?=([\x20\t]*(?:[\r\n]|\Z))?)")
 _WORD = re.compile(r"[A-Z]?[a-z_-]*")
 
 _ASSIGN_BYTES = re.compile(_ASSIGN.pattern.encode(), re.IGNORECASE)
 _OTHER_BYTES = [(1, re.compile(_ACCESS.pattern.encode())), (2, re.compile(_HEX.pattern.encode()))]
-_ESCAPES_BYTES = re.compile(rb"(?:%[0-9A-Fa-f]{2}){1,4096}|(?:\\u[0-9A-Fa-f]{4}){1,4096}")
+_ESCAPES_BYTES = re.compile(_NESTED.encode() + rb"|(?:%[0-9A-Fa-f]{2}){1,4096}|(?:\\u[0-9A-Fa-f]{4}){1,4096}")
 _BASE64_BYTES = re.compile(_BASE64.pattern.encode())
 _WRAPPED_BYTES = re.compile(
     rb"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:[\x20\t]*\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)+={0,2}"
@@ -90,6 +92,8 @@ def _place(places: Places, start: int, end: int) -> tuple[int, int]:
 
 
 def _unescape(escape: str) -> str:
+    if escape.count(escape[0]) == 1 and len(escape) > (3 if escape[0] == "%" else 6):  # nested
+        return escape[0]
     if escape[0] == "%":
         return bytes.fromhex(escape.replace("%", "")).decode("utf-8", "replace")
     return bytes.fromhex(escape.replace("\\u", "")).decode("utf-16-be", "replace")
@@ -216,7 +220,8 @@ def _unescaped(layer: bytes | mmap.mmap) -> Iterator[bytes]:
     for m in _ESCAPES_BYTES.finditer(layer):
         yield from (layer[i : min(i + PIECE, m.start())] for i in range(at, m.start(), PIECE))
         escape = m[0].decode()
-        yield bytes.fromhex(escape.replace("%", "")) if escape[0] == "%" else _unescape(escape).encode()
+        plain = set(escape[::3]) == {"%"}  # bytes, which need not be UTF-8 here
+        yield bytes.fromhex(escape.replace("%", "")) if plain else _unescape(escape).encode()
         at = m.end()
     yield from (layer[i : i + PIECE] for i in range(at, len(layer), PIECE))
 
