@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplane.session import work_dir
+from shoplane.session import fresh_path, work_dir
 
 BATCH_BYTES = 32 << 20
 BROADCAST_ROWS = 200_000
@@ -28,6 +28,14 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
-def without(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows whose id is not among ``dropped``; rows without an id stay."""
-    return docs.join(broadcast_if_small(dropped.select(id_col).distinct()), id_col, "left_anti").select(docs.columns)
+def numbered(docs: DataFrame) -> DataFrame:
+    """Store the rows, each as ``row`` with a ``number`` of its own that every later read agrees on."""
+    spark = docs.sparkSession
+    path = fresh_path(spark, "numbered")
+    docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The numbered rows whose number is not among ``dropped``, as they were before they were numbered."""
+    return rows.join(broadcast_if_small(dropped.select("number")), "number", "left_anti").select("row.*")

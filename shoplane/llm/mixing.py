@@ -91,13 +91,6 @@ def mix_sources(
     return mixed.select(F.col("id").alias("doc_id"), "size", "source", "source_size", "target", "taken")
 
 
-def _first_words(text: Column, count: Column) -> Column:
-    """The text up to the end of its ``count``-th word and the whitespace after it."""
-    pieces = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    blank = text.rlike(r"^[\x20\x09-\x0D]").cast("int")
-    return F.array_join(F.slice(pieces, 1, count.cast("int") + blank), "")
-
-
 def mixed_documents(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -109,16 +102,13 @@ def mixed_documents(
 ) -> DataFrame:
     """The mix itself: each document as often as it is taken, with all its columns.
 
-    The document at a source's cut ends where the budget does.  Documents without
-    words are never taken.
+    The document at a source's cut is taken if at least half of it fits the budget, so the
+    mix differs from a target by half of one document at most.  Documents without words are
+    never taken.
     """
     rows = docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), F.struct("*").alias("row")
     )
     taken = _taken(rows, weights, max_epochs, seed).where("taken > 0")
-    whole, part = F.floor(F.col("taken") / F.col("size")).cast("int"), F.col("taken") % F.col("size")
-    copies = F.concat(F.array_repeat("size", whole), F.when(part > 0, F.array(part)).otherwise(F.array().cast("array<bigint>")))
-    copied = taken.select("row", "size", F.explode(copies).alias("words"))
-    text = F.col("row")[text_col]
-    cut = F.when(F.col("words") < F.col("size"), _first_words(text, F.col("words"))).otherwise(text)
-    return copied.select(*[cut.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
+    copies = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")

@@ -123,7 +123,7 @@ def assign_shards(
         placed = placed.withColumnRenamed("before", "slot")
     columns = ["doc_id", "size", "text_crc32"]
     if whole:
-        columns = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("shard", "slot")]
+        columns = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in ("shard", "slot")]
     return placed.select(*columns, "shard", F.col("slot").cast("long"))
 
 
