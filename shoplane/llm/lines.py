@@ -126,6 +126,18 @@ def _with_one(crowded: DataFrame) -> DataFrame:
     return pairs.select(F.least("id", "host").alias("a"), F.greatest("id", "host").alias("b")).distinct()
 
 
+def _pairs_once(crowded: DataFrame) -> DataFrame:
+    """The pairs of lines with a common key, made in the smallest such key alone: crowded lines share many."""
+    rows = crowded.select("key", "id", F.least("probe", F.lit(1)).alias("probe")).distinct()
+    held = rows.where("probe <= 0")
+    keys = rows.groupBy("id").agg(F.collect_set("key").alias("keys"))
+    held_keys = held.groupBy("id").agg(F.collect_set("key").alias("keys_b")).withColumnRenamed("id", "id_b")
+    others = held.select("key", F.col("id").alias("id_b")).join(held_keys, "id_b")
+    smallest = F.array_min(F.array_intersect("keys", "keys_b"))
+    both = rows.select("key", "id").join(keys, "id").join(others, "key").where((F.col("id") != F.col("id_b")) & (F.col("key") == smallest))
+    return both.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct()
+
+
 def _apart(crowded: DataFrame, parts: DataFrame) -> DataFrame:
     """The rows of keys whose lines are not all connected."""
     known = crowded.select("key", "id").join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -181,7 +193,7 @@ def near_duplicate_lines(
             keyed = _met(_cut_again(crowded, distance))
             pairs.append(_pairs(keyed.where(few).select("key", "id", "probe")))
             crowded = keyed.where(~few)
-        pairs.append(_pairs(crowded.select("key", "id", "probe")))
+        pairs.append(_pairs_once(crowded))
         more = _verified(reduce(DataFrame.unionByName, pairs).distinct(), texts, distance, chars_per_edit)
         parts = connected_components(links.unionByName(more).checkpoint())
     class_id = F.coalesce("component", "id")
