@@ -68,6 +68,26 @@ def rank_within(
     return joined.select(*[F.col(c) for c in df.columns], rank.alias(name))
 
 
+def total_before(df: DataFrame, by: str, order: list[Column], value: str, name: str = "before") -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows that come earlier in the row's ``by`` group, 0 for the first.
+
+    ``order`` must make the order total.  As in ``rank_within``, a hot group spans several
+    partitions, and only one sum for each partition and group is handed on.
+    """
+    keys = [F.col(by).asc_nulls_first(), *order]
+    spread = df.repartitionByRange(_partitions(df, None), *keys).withColumn("_pid", F.spark_partition_id())
+    work_dir(df.sparkSession)
+    spread = spread.checkpoint(eager=True)
+    whole = Window.partitionBy("_group").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = spread.groupBy(F.col("_pid").alias("_part"), F.col(by).alias("_group")).agg(F.sum(value).alias("_sum"))
+    carried = sums.select("_part", "_group", F.sum("_sum").over(whole).alias("_carried")).where("_carried is not null")
+    within = Window.partitionBy("_pid", by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = spread.withColumn("_inside", F.sum(value).over(within))
+    same = (F.col("_pid") == F.col("_part")) & F.col(by).eqNullSafe(F.col("_group"))
+    total = F.coalesce("_inside", F.lit(0)) + F.coalesce("_carried", F.lit(0))
+    return inside.join(carried, same, "left").select(*df.columns, total.alias(name))
+
+
 def assign_ids(
     df: DataFrame,
     order: list[Column],

@@ -9,9 +9,10 @@ order id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplane.functions.ranking import total_before
 from shoplane.session import work_dir
 from shoplane.sources.tables import Shop
 
@@ -67,26 +68,41 @@ def customer_summary(shop: Shop) -> DataFrame:
     )
 
 
-def reconcile_payments(shop: Shop) -> DataFrame:
-    """Compare what the gateway reports as paid with each order's stored total.
+def completed_payments(notices: DataFrame) -> DataFrame:
+    """The payments that the gateway reports as completed, each with its amount, NULL if unreadable.
 
-    Repeats of a notice, and notices that name one payment of one order, count
-    once.  Orders the shop does not know keep their row, and so do payments that
-    name no order (OrderId NULL).
+    Notices that name one payment of one order are repeats.  The amount is that of the
+    first of them that has a readable one, so copies and the order of arrival don't matter,
+    and the same plan serves a table and a stream.
     """
-    notices = shop.payment_notice.where(F.col("payment_status") == "COMPLETE").dropDuplicates(["notice_id"])
     text = F.trim("amount_gross")
     amount = F.when(text.rlike(r"^[0-9]{1,10}(\.[0-9]{1,2})?\z"), text).cast("decimal(12,2)")
     # Without a payment id, a notice is a payment of its own.
     own_id = F.when(F.col("pf_payment_id").isNull(), F.col("notice_id"))
-    payments = notices.groupBy(F.col("custom_int1").alias("_oid"), "pf_payment_id", own_id.alias("_notice")).agg(
-        F.min_by(amount, F.when(amount.isNotNull(), F.col("notice_id"))).alias("amount")
+    return (
+        notices.where(F.col("payment_status") == "COMPLETE")
+        .groupBy(F.col("custom_int1").alias("_oid"), "pf_payment_id", own_id.alias("_notice"))
+        .agg(F.min_by(amount, F.when(amount.isNotNull(), F.col("notice_id"))).alias("amount"))
     )
-    paid = payments.groupBy("_oid").agg(
+
+
+def paid_per_order(payments: DataFrame) -> DataFrame:
+    """Number of payments, of those without an amount, and the sum paid, for each order that a payment names."""
+    return payments.groupBy("_oid").agg(
         F.count(F.lit(1)).alias("payments"),
         F.count_if(F.col("amount").isNull()).alias("unreadable"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(22,2)").alias("paid"),
     )
+
+
+def reconcile_payments(shop: Shop) -> DataFrame:
+    """Compare what the gateway reports as paid with each order's stored total.
+
+    Repeats of a notice, and notices that name one payment of one order, count
+    once.  Orders the shop does not know keep their row, and so do payments that
+    name no order (OrderId NULL).
+    """
+    paid = paid_per_order(completed_payments(shop.payment_notice))
     asked = paid.select(F.col("_oid").alias("_asked"))
     orders = shop.shop_order.select("OrderId", "TotalAmount", "PaymentStatus").join(
         asked, F.col("OrderId") == F.col("_asked"), "left_semi"
@@ -215,3 +231,58 @@ def order_audit(shop: Shop) -> DataFrame:
         "clean",
         F.expr("bad_quantities = 0 and wrong_subtotals = 0 and not (no_lines or total_too_low or number_shared or mail_mismatch)"),
     )
+
+
+def _pending(status: str) -> Column:
+    return F.lower(F.trim(status)) == "pending"
+
+
+def allocate_stock(shop: Shop) -> DataFrame:
+    """Hand out the stock to pending order lines, first come, first served.
+
+    A line gets what the earlier lines of its product leave over; order_ready tells
+    whether everything that an order still waits for is there.  A product in a tenth of
+    all lines is summed over many tasks.
+    """
+    orders = shop.shop_order.where(_pending("OrderStatus")).select(F.col("OrderId").alias("_oid"), "OrderDate")
+    waiting = (
+        shop.order_items.where(_pending("ItemStatus") & (F.col("Quantity") > 0))
+        .select("ItemId", "OrderID", "ProductID", "Quantity")
+        .join(orders, F.col("OrderID") == F.col("_oid"))
+    )
+    queue = [F.col("OrderDate").asc_nulls_last(), F.col("OrderID").asc(), F.col("ItemId").asc()]
+    queued = total_before(waiting, "ProductID", queue, "Quantity", "asked_before")
+    stock = shop.product.select(F.col("ProductId").alias("_pid"), F.greatest("StockQuantity", F.lit(0)).alias("stock"))
+    left = F.coalesce("stock", F.lit(0)) - F.col("asked_before")
+    served = queued.join(stock, F.col("ProductID") == F.col("_pid"), "left").select(
+        "ItemId", "OrderID", "ProductID", "Quantity",
+        F.greatest(F.least("Quantity", left), F.lit(0)).cast("int").alias("allocated"),
+    ).withColumn("missing", F.col("Quantity") - F.col("allocated"))
+    short = served.where("missing > 0").select(F.col("OrderID").alias("_short")).distinct()
+    return served.join(short, F.col("OrderID") == F.col("_short"), "left").select(
+        *served.columns, F.col("_short").isNull().alias("order_ready")
+    )
+
+
+def customer_cohorts(shop: Shop) -> DataFrame:
+    """How many customers of each first month order again in later months, and what they spend.
+
+    Orders are summed per customer and month first, so a customer's rows are as few as the
+    months, however many orders there are.  Orders without a customer have no cohort.
+    """
+    customer = F.when(F.col("UserID") != 0, F.col("UserID"))
+    monthly = (
+        shop.shop_order.where("OrderDate is not null")
+        .groupBy(customer.alias("customer"), F.trunc(F.col("OrderDate").cast("date"), "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum(F.coalesce("TotalAmount", F.lit(0))).alias("revenue"))
+    )
+    first = F.when(F.col("customer").isNotNull(), F.min("month").over(Window.partitionBy("customer")))
+    cohorts = monthly.withColumn("cohort", first).groupBy("cohort", "month").agg(
+        F.count("customer").alias("customers"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")
+    )
+    # Every customer of a cohort orders in its first month.
+    size = F.max(F.when(F.col("month") == F.col("cohort"), F.col("customers"))).over(Window.partitionBy("cohort"))
+    return cohorts.select(
+        "cohort", "month", F.months_between("month", "cohort").cast("int").alias("months_since"),
+        F.coalesce(size, F.lit(0)).alias("cohort_size"), "customers", "orders", F.col("revenue").cast("decimal(22,2)").alias("revenue"),
+    )

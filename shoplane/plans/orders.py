@@ -72,3 +72,11 @@ def bought_together(spark: SparkSession, root: str) -> DataFrame:
 
 def order_audit(spark: SparkSession, root: str) -> DataFrame:
     return reports.order_audit(Shop(spark, root))
+
+
+def allocate_stock(spark: SparkSession, root: str) -> DataFrame:
+    return reports.allocate_stock(Shop(spark, root))
+
+
+def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.customer_cohorts(Shop(spark, root))

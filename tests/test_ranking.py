@@ -3,7 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shoplane.functions.ranking import rank_within
+from shoplane.functions.ranking import rank_within, total_before
 
 
 def test_rank_within_matches_row_number_on_skewed_groups(spark):
@@ -23,3 +23,10 @@ def test_rank_within_without_groups_numbers_densely(spark):
     values = sorted((r.k, r.r) for r in got.collect())
     assert [r for _, r in values] == list(range(1, 501))
     assert all(k == 3 * r for k, r in values)
+
+
+def test_sums_of_earlier_rows_span_partitions(spark):
+    rows = [(i % 2 or None, i, i % 5) for i in range(400)]
+    df = spark.createDataFrame(rows, "g INT, o INT, v INT")
+    for g, o, v, before in total_before(df, "g", [F.col("o").asc()], "v").collect():
+        assert before == sum(w for h, p, w in rows if h == g and p < o)

@@ -90,3 +90,42 @@ def test_listings_read_back_as_stored(spark, data_dir, tmp_path):
         stored = read_table(spark, root, table).select(kept)
         assert again.count() == stored.count()
         assert again.exceptAll(stored).isEmpty()
+
+
+def test_stock_goes_to_the_earliest_orders(spark):
+    def line(item, order, product, quantity, status="Pending"):
+        return {"ItemId": item, "OrderID": order, "ProductID": product, "Quantity": quantity, "ItemStatus": status}
+
+    later = TS + dt.timedelta(days=1)
+    orders = [
+        {"OrderId": 1, "OrderDate": later, "OrderStatus": "Pending"}, {"OrderId": 2, "OrderDate": TS, "OrderStatus": " PENDING "},
+        {"OrderId": 3, "OrderDate": None, "OrderStatus": "pending"}, {"OrderId": 4, "OrderDate": TS, "OrderStatus": "Cancelled"},
+    ]
+    lines = [
+        line(1, 1, 7, 4), line(2, 2, 7, 3), line(3, 3, 7, 1), line(4, 4, 7, 9), line(5, 2, 8, 1), line(6, 1, None, 1),
+        line(7, 1, 7, 5, "Shipped"), line(8, 1, 7, 0), line(9, 3, 9, 2), line(10, 99, 7, 2),
+    ]
+    stock = [{"ProductId": 7, "StockQuantity": 5}, {"ProductId": 8, "StockQuantity": 1}, {"ProductId": 9, "StockQuantity": -3}]
+    rows = reports.allocate_stock(_shop(spark, shop_order=orders, order_items=lines, product=stock)).collect()
+    assert {r.ItemId: (r.allocated, r.missing, r.order_ready) for r in rows} == {
+        2: (3, 0, True), 5: (1, 0, True), 1: (2, 2, False), 6: (0, 1, False), 3: (0, 1, False), 9: (0, 2, False),
+    }
+
+
+def test_cohorts_follow_customers_over_months(spark):
+    def order(n, user, year, month, total):
+        return {"OrderId": n, "UserID": user, "OrderDate": dt.datetime(year, month, 28), "TotalAmount": total and Decimal(total)}
+
+    orders = [
+        order(1, 1, 2024, 11, "1.00"), order(2, 1, 2025, 2, "2.00"), order(3, 1, 2025, 2, None), order(4, 2, 2024, 11, "4.00"),
+        order(5, 3, 2025, 2, "8.00"), order(6, 0, 2025, 2, "16.00"), order(7, None, 2025, 2, "32.00"),
+        {"OrderId": 8, "UserID": 4, "TotalAmount": Decimal("64.00")},
+    ]
+    rows = reports.customer_cohorts(_shop(spark, shop_order=orders)).collect()
+    november, february = dt.date(2024, 11, 1), dt.date(2025, 2, 1)
+    assert {(r.cohort, r.month): (r.months_since, r.cohort_size, r.customers, r.orders, str(r.revenue)) for r in rows} == {
+        (november, november): (0, 2, 2, 2, "5.00"),
+        (november, february): (3, 2, 1, 2, "2.00"),
+        (february, february): (0, 1, 1, 1, "8.00"),
+        (None, february): (None, 0, 0, 2, "48.00"),
+    }
