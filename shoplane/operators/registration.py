@@ -6,19 +6,24 @@ request can depend on a chain of earlier ones (A takes an id, so B is rejected,
 so C -- sharing only B's email -- is accepted), which is the result of applying
 the requests one by one in request_id order.
 
-The chain is resolved in rounds of plain aggregates instead of one ordered
-loop: in every round a request is decided once no earlier undecided request
-shares a key with it.  The earliest undecided request is always decided, so
-the rounds end; in practice nearly every request is decided in the first one.
+Most are decided in rounds of plain aggregates: in every round a request is decided
+once no earlier undecided request shares a key with it.  Rounds go on while each
+halves the undecided requests, which also settles keys that very many requests share.
+What is left are long chains.  They are split into groups that share no key, and each
+group is settled in request order.
 Each round's state is checkpointed so the plan never grows with the rounds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplane.functions import jsonbody as J
+from shoplane.functions.components import connected_components
 from shoplane.functions.ranking import assign_ids, max_key
 from shoplane.functions.scalars import face_image_path, normalize_email
 from shoplane.operators.changes import CONFLICT, INVALID, OK, Change, append_rows
@@ -72,17 +77,57 @@ def _decide_round(cand: DataFrame) -> DataFrame:
     return decided.unionByName(stepped)
 
 
+def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Decide requests that come sorted by group and request id; only the keys taken in one group are held."""
+    group, emails, numbers = None, set(), set()
+    for batch in batches:
+        states = []
+        for row in batch.to_pylist():
+            if row["component"] != group:
+                group, emails, numbers = row["component"], set(), set()
+            if row["stored_e"] or row["ek"] in emails:
+                states.append("email_taken")
+            elif row["stored_i"] or row["ik"] in numbers:
+                states.append("id_number_taken")
+            else:
+                states.append(OK)
+                emails.add(row["ek"])
+                if row["ik"] is not None:
+                    numbers.add(row["ik"])
+        yield pa.RecordBatch.from_arrays([batch.column("request_id"), pa.array(states, pa.string())], ["request_id", "state"])
+
+
+def _settle_groups(state: DataFrame) -> DataFrame:
+    """Decide all that is undecided, group by group: (request_id, state) of every candidate."""
+    decided, waiting = state.where(F.col("state") != UNDECIDED), state.where(F.col("state") == UNDECIDED)
+    accepted = decided.where(F.col("state") == OK)
+    # Whoever was accepted came before all who still wait for the same key.
+    emails, numbers = accepted.select(F.col("ek").alias("_e")).distinct(), accepted.select(F.col("ik").alias("_i")).distinct()
+    waiting = waiting.join(emails, F.col("ek") == F.col("_e"), "left").join(numbers, F.col("ik") == F.col("_i"), "left")
+    email = F.xxhash64(F.lit("email"), "ek")
+    waiting = waiting.select(
+        "request_id", "ek", "ik", (F.col("stored_e") | F.col("_e").isNotNull()).alias("stored_e"),
+        (F.col("stored_i") | F.col("_i").isNotNull()).alias("stored_i"), email.alias("id"),
+    )
+    # Two keys with one hash would only put their groups together.
+    number = F.when(F.col("ik").isNotNull(), F.xxhash64(F.lit("number"), "ik")).otherwise(F.col("id"))
+    groups = connected_components(waiting.select(F.col("id").alias("a"), number.alias("b")))
+    ordered = waiting.join(groups, "id").drop("id").repartition("component").sortWithinPartitions("component", "request_id")
+    settled = ordered.mapInArrow(_settle, "request_id long, state string")
+    return decided.select("request_id", "state").unionByName(settled).checkpoint()
+
+
 def resolve_signups(cand: DataFrame) -> DataFrame:
-    """Decide every candidate: 'ok', 'email_taken' or 'id_number_taken'."""
+    """Decide every candidate, as (request_id, state): 'ok', 'email_taken' or 'id_number_taken'."""
     work_dir(cand.sparkSession)
     state = cand.withColumn("state", F.lit(UNDECIDED)).checkpoint(eager=True)
     left = state.count()
     while left:
         state = _decide_round(state).checkpoint(eager=True)
         before, left = left, state.filter(F.col("state") == UNDECIDED).count()
-        if left == before:
-            raise RuntimeError(f"{left} sign-ups wait for each other; none could be decided")
-    return state
+        if 2 * left > before:
+            return _settle_groups(state)
+    return state.select("request_id", "state")
 
 
 def signup_requests(shop: Shop) -> DataFrame:
@@ -124,7 +169,7 @@ def register_users(shop: Shop) -> Change:
             F.col("_si").isNotNull().alias("stored_i"),
         )
     )
-    decided = resolve_signups(cand).select("request_id", "state")
+    decided = resolve_signups(cand)
     merged = rows.join(decided, "request_id", "left")
     accepted = merged.filter(F.col("state") == OK)
     numbered = assign_ids(accepted, [F.col("request_id").asc()], max_key(shop.user_tb, "UserId"), "UserId")

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from shoplane.operators import registration
 from shoplane.operators.registration import register_users
 from shoplane.sources import requests as R
 from shoplane.sources.tables import SCHEMAS, Shop
@@ -38,3 +39,20 @@ def test_conflicts_follow_only_accepted_requests(spark):
     shop = Shop(spark, None, {"api_request": spark.createDataFrame(reqs, SCHEMAS["api_request"]), "user_tb": users})
     got = sorted((r.request_id, r.status, r.reason) for r in register_users(shop).outcomes.collect())
     assert got == [(1, "ok", None), (2, "conflict", "id_number_taken"), (3, "ok", None)]
+
+
+def test_long_chains_of_conflicts_take_few_rounds(spark, monkeypatch):
+    # Made-up sign-ups: each shares its email with the one before or its number with the one after.
+    rounds, step = [], registration._decide_round
+    monkeypatch.setattr(registration, "_decide_round", lambda cand: rounds.append(1) or step(cand))
+    chain = [(n, f"e{n // 2}", f"i{(n + 1) // 2}", False, n == 3000) for n in range(10_000)]
+    others = [(20_000 + n, "hot", f"h{n % 7}" if n % 3 else None, False, False) for n in range(500)]
+    made = spark.createDataFrame(chain + others, "request_id long, ek string, ik string, stored_e boolean, stored_i boolean")
+    emails, numbers, want = set(), set(), {}
+    for n, email, number, _, stored in chain + others:
+        want[n] = "email_taken" if email in emails else "id_number_taken" if stored or number in numbers else "ok"
+        if want[n] == "ok":
+            emails.add(email)
+            numbers.update({number} - {None})
+    assert {r.request_id: r.state for r in registration.resolve_signups(made).collect()} == want
+    assert len(rounds) < 4
