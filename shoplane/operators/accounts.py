@@ -216,25 +216,11 @@ LOOKUP_ROUTES = {
 def lookup_by_key(shop: Shop) -> DataFrame:
     """Answer every logged read-by-id with found or not found.
 
-    Only the asked keys are matched against each table (the request side is the
-    small one and is broadcast at run time), then the hits are joined back.
+    The asked keys are read from the log once and matched against all tables
+    together; where they are few, Spark sends them to the tables.
     """
-    resource = F.create_map(*[x for route, table in LOOKUP_ROUTES.items() for x in (F.lit(route), F.lit(table))])
-    reqs = R.with_key(R.requests_of(shop.api_request, *LOOKUP_ROUTES)).select(
-        "request_id", resource[F.col("route")].alias("resource"), "key"
-    )
-    hits = None
-    for table in dict.fromkeys(LOOKUP_ROUTES.values()):
-        key = columns(table)[0]
-        asked = reqs.filter((F.col("resource") == table) & F.col("key").isNotNull()).select(
-            F.col("key").alias("_ask")
-        ).distinct()
-        found = (
-            shop.table(table)
-            .select(F.col(key).alias("_hit"))
-            .join(asked, F.col("_hit") == F.col("_ask"), "left_semi")
-            .select(F.lit(table).alias("_res"), "_hit")
-        )
-        hits = found if hits is None else hits.unionByName(found)
-    joined = reqs.join(hits, (F.col("resource") == F.col("_res")) & (F.col("key") == F.col("_hit")), "left")
-    return joined.select("request_id", "resource", "key", F.col("_hit").isNotNull().alias("found"))
+    reqs = R.with_resource(R.requests_of(shop.api_request, *LOOKUP_ROUTES), LOOKUP_ROUTES)
+    asked = reqs.select("resource", "key").where("key is not null").distinct()
+    found = shop.stored_keys(LOOKUP_ROUTES.values()).join(asked, ["resource", "key"], "left_semi").withColumn("_found", F.lit(True))
+    answers = reqs.join(found, ["resource", "key"], "left")
+    return answers.select("request_id", "resource", "key", F.col("_found").isNotNull().alias("found"))

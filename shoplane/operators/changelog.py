@@ -69,9 +69,8 @@ class Replay:
         self.shop = shop
         self.tables: dict[str, DataFrame] = {}
         self.outcomes: list[DataFrame] = []
-        resource = F.create_map(*[x for route, table in M.DELETE_ROUTES.items() for x in (F.lit(route), F.lit(table))])
-        deletes = R.with_key(R.requests_of(shop.api_request, *M.DELETE_ROUTES))
-        self.deletes = deletes.select("request_id", resource[F.col("route")].alias("table"), "key").checkpoint()
+        deletes = R.requests_of(shop.api_request, *M.DELETE_ROUTES)
+        self.deletes = R.with_resource(deletes, M.DELETE_ROUTES).withColumnRenamed("resource", "table").checkpoint()
 
     def answer(self, rows: DataFrame, status: Column, reason: Column | None = None) -> None:
         reason = F.lit(None) if reason is None else reason

@@ -692,37 +692,17 @@ DELETE_ROUTES = {
 
 def delete_rows(shop: Shop) -> Change:
     """Apply every logged delete without cascading; the first request for a key succeeds."""
-    resource = F.create_map(*[x for route, table in DELETE_ROUTES.items() for x in (F.lit(route), F.lit(table))])
-    reqs = R.with_key(R.requests_of(shop.api_request, *DELETE_ROUTES)).select(
-        "request_id", resource[F.col("route")].alias("resource"), "key"
-    )
-    first = (
-        reqs.filter(F.col("key").isNotNull())
-        .groupBy(F.col("resource").alias("_r"), F.col("key").alias("_k"))
-        .agg(F.min("request_id").alias("_first"))
-    )
-    hits = None
-    for table in DELETE_ROUTES.values():
-        pk = columns(table)[0]
-        asked = first.filter(F.col("_r") == table)
-        found = (
-            shop.table(table)
-            .select(F.col(pk).alias("_hit"))
-            .join(asked, F.col("_hit") == F.col("_k"), "inner")
-            .select(F.lit(table).alias("_hr"), "_hit", "_first")
-        )
-        hits = found if hits is None else hits.unionByName(found)
-    joined = reqs.join(hits, (F.col("resource") == F.col("_hr")) & (F.col("key") == F.col("_hit")), "left")
+    reqs = R.with_resource(R.requests_of(shop.api_request, *DELETE_ROUTES), DELETE_ROUTES)
+    first = reqs.where("key is not null").groupBy("resource", "key").agg(F.min("request_id").alias("_first"))
+    deleted = shop.stored_keys(DELETE_ROUTES.values()).join(first, ["resource", "key"])
+    joined = reqs.join(deleted.select("_first"), F.col("request_id") == F.col("_first"), "left")
     status = (
-        F.when(F.col("key").isNull(), F.lit(INVALID))
-        .when(F.col("_hit").isNotNull() & (F.col("_first") == F.col("request_id")), F.lit(OK))
-        .otherwise(F.lit(NOT_FOUND))
+        F.when(F.col("key").isNull(), F.lit(INVALID)).when(F.col("_first").isNotNull(), F.lit(OK)).otherwise(F.lit(NOT_FOUND))
     )
     outcomes = joined.select("request_id", "resource", "key", status.alias("status"))
-    deleted = outcomes.filter(F.col("status") == OK)
     tables = {}
     for table in DELETE_ROUTES.values():
-        pk = columns(table)[0]
-        gone = deleted.filter(F.col("resource") == table).select(F.col("key").alias("_gone"))
-        tables[table] = shop.table(table).join(gone, F.col(pk) == F.col("_gone"), "left_anti")
+        # A delete of a row that isn't there removes nothing, so the asked keys are enough.
+        gone = first.where(F.col("resource") == table).select(F.col("key").alias("_gone"))
+        tables[table] = shop.table(table).join(gone, F.col(columns(table)[0]) == F.col("_gone"), "left_anti")
     return Change(tables, outcomes)

@@ -87,6 +87,12 @@ def with_key(requests: DataFrame, name: str = "key") -> DataFrame:
     return requests.withColumn(name, path_key("path_id"))
 
 
+def with_resource(requests: DataFrame, tables: dict[str, str]) -> DataFrame:
+    """The requests as (request_id, resource, key), where ``tables`` gives each route's table, the resource."""
+    resource = F.create_map(*[F.lit(x) for pair in tables.items() for x in pair])
+    return with_key(requests).select("request_id", resource[F.col("route")].alias("resource"), "key")
+
+
 def with_body(requests: DataFrame, name: str = "v") -> DataFrame:
     """Add the body as a VARIANT when it is one JSON object, else NULL.
 

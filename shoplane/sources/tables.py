@@ -9,8 +9,11 @@ filters into the Parquet scan.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Column lists of the shop tables, key first.  Money is DECIMAL(12,2);
 # timestamps are UTC wall-clock values without a zone.
@@ -117,3 +120,8 @@ class Shop:
         merged = dict(self._tables)
         merged.update(tables)
         return Shop(self.spark, self.root, merged)
+
+    def stored_keys(self, names: Iterable[str]) -> DataFrame:
+        """Primary keys of several tables in one frame: (resource, key)."""
+        keys = [self.table(n).select(F.lit(n).alias("resource"), F.col(KEYS[n]).alias("key")) for n in dict.fromkeys(names)]
+        return reduce(DataFrame.unionByName, keys)
