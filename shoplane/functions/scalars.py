@@ -20,11 +20,6 @@ def or_default(c: Column | str, fallback: Column) -> Column:
     return F.when(c.isNull() | (c == ""), fallback).otherwise(c)
 
 
-def blank_if_missing(c: Column | str) -> Column:
-    """'' for NULL, the value otherwise."""
-    return F.coalesce(col(c), F.lit(""))
-
-
 def parse_amount(c: Column | str) -> Column:
     """``parseFloat`` on text: the decimal number that starts it ('12.5kg' is 12.5), else NULL."""
     lead = F.regexp_extract(col(c), r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))", 1)
@@ -97,12 +92,6 @@ def face_image_path(filename: Column, ts: Column) -> Column:
     )
 
 
-def split_urls(c: Column | str) -> Column:
-    """Comma-joined text to an array; NULL or '' gives []."""
-    c = col(c)
-    return F.when(c.isNull() | (c == ""), F.array().cast("array<string>")).otherwise(F.split(c, ",", -1))
-
-
 def normalize_email(c: Column | str) -> Column:
     """Lower case, without trimming."""
     return F.lower(col(c))
@@ -122,13 +111,3 @@ def html_escape(c: Column | str) -> Column:
     for raw, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&#39;")):
         c = F.replace(c, F.lit(raw), F.lit(entity))
     return c
-
-
-def order_links(order_id: Column | str, base_url: str) -> Column:
-    """Shop, invoice and tracking links of an order."""
-    oid = col(order_id).cast("string")
-    return F.struct(
-        F.lit(base_url).alias("shop"),
-        F.concat(F.lit(f"{base_url}/invoice/"), oid).alias("invoice"),
-        F.concat(F.lit(f"{base_url}/orders/"), oid).alias("track"),
-    )

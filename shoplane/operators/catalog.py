@@ -163,17 +163,6 @@ def image_asset_ids(shop: Shop) -> DataFrame:
     return images.select("ImageId", "ProductID", asset_public_id("Image_url").alias("asset_id"))
 
 
-def product_prices(shop: Shop, keys: DataFrame) -> DataFrame:
-    """Id, name, description and price of the products named in ``keys`` (column ``ProductId``).
-
-    Repeated ids give one row; unknown ids give none.
-    """
-    wanted = keys.select(F.col("ProductId").alias("_want")).distinct()
-    return shop.product.join(wanted, F.col("ProductId") == F.col("_want"), "left_semi").select(
-        "ProductId", "ProductName", "ProductDescription", "Price"
-    )
-
-
 # Columns left out of plain table listings: credentials, and the address
 # listing's suburb, which the shop never returned.
 LISTING_EXCLUDES = {"user_tb": {"Password"}, "admin_tb": {"AdminPassword"}, "address": {"CityOrSuburb"}}

@@ -8,8 +8,9 @@ from shoplane.operators import accounts as A
 from shoplane.operators import catalog as CAT
 from shoplane.operators import changes as M
 from shoplane.operators import checkout as K
+from shoplane.operators import orders as O
 from shoplane.sources import requests as R
-from shoplane.sources.tables import SCHEMAS, Shop
+from shoplane.sources.tables import SCHEMAS, Shop, columns
 
 TS = dt.datetime(2025, 1, 1, 12, 0)
 
@@ -112,3 +113,30 @@ def test_a_user_shadows_an_admin_and_an_unset_password_is_reported(spark):
     status = A.account_status(shop).first()
     assert (status.state, status.account_id) == ("must_set_password", 1)
     assert "Password" not in A.account_status(shop).columns
+
+
+def test_history_documents_of_made_up_orders(spark):
+    def rows(table, *given):
+        return spark.createDataFrame([tuple(r.get(c) for c in columns(table)) for r in given], SCHEMAS[table])
+
+    def line(item, order, product, name):
+        return {"ItemId": item, "OrderID": order, "ProductID": product, "ProductName": name, "Quantity": item}
+
+    shop = Shop(spark, None, {
+        # Orders 1 and 2 tie on their date, 3 has none, 4 has no lines, 5 has no user.
+        "shop_order": rows("shop_order", {"OrderId": 1, "UserID": 8, "OrderDate": TS}, {"OrderId": 2, "UserID": 8, "OrderDate": TS},
+                           {"OrderId": 3, "UserID": 8}, {"OrderId": 4, "UserID": 8, "OrderDate": TS}, {"OrderId": 5, "OrderDate": TS}),
+        "order_items": rows("order_items", line(12, 1, 1, ""), line(11, 1, 2, "Old pail"), line(13, 2, 3, None), line(14, 3, 9, None),
+                            line(15, 5, None, "Loose"), line(16, 99, 1, "Lost")),
+        "product": rows("product", {"ProductId": 1, "ProductName": "Mop"}, {"ProductId": 2, "ProductName": "Pail"}, {"ProductId": 3, "ProductName": "Soap"}),
+        # Product 1 has two covers; product 2 has only another image; product 9 is deleted.
+        "product_image": rows("product_image", *[{"ImageId": i, "ProductID": p, "Image_url": f"u{i}", "SortOrder": s}
+                                                 for i, p, s in ((22, 1, 0), (21, 1, 0), (23, 2, 1), (24, 9, 0), (25, 3, 0))]),
+    })
+    got = {r.OrderId: (r.position, [(i.ItemId, i.ProductName, i.ImageUrl) for i in r["items"]]) for r in O.order_history(shop).collect()}
+    assert got == {
+        2: (1, [(13, "Soap", "u25")]),
+        1: (2, [(11, "Old pail", None), (12, "Mop", "u21"), (12, "Mop", "u22")]),
+        3: (3, [(14, None, None)]),
+        5: (1, [(15, "Loose", None)]),
+    }
