@@ -15,11 +15,14 @@ order, but none of them loops over requests:
   cover promotes the then-first remaining image.  A group holds one gallery
   plus the deletes of its existing images (repeats are dropped first), so its
   size is bounded by the gallery, not by the number of requests.
+* All three together are replayed per product as a sorted stream of requests, of
+  which a task holds only the gallery.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -33,7 +36,7 @@ from shoplane.session import work_dir
 from shoplane.sources import requests as R
 from shoplane.sources.tables import Shop, columns
 
-# The grouped replay runs in Python workers; ship this module's functions with
+# The replays run in Python workers; ship this module's functions with
 # the task so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -310,65 +313,54 @@ def delete_images(shop: Shop) -> Change:
 
 # --------------------------------------------------------------------------- all gallery changes together
 
-_GALLERY_EVENTS = (
-    "g long, kind string, request_id long, ImageId long, SortOrder long, n int, ids array<long>, target long"
-)
-_GALLERY_OUT = "ProductID long, ImageId long, SortOrder long, accepted_rid long, event_rid long, event_status string"
+_GALLERY_OUT = "g long, ImageId long, SortOrder long, accepted_rid long, event_rid long, event_status string"
 _GALLERY_ARROW = pa.schema(
-    [
-        ("ProductID", pa.int64()),
-        ("ImageId", pa.int64()),
-        ("SortOrder", pa.int64()),
-        ("accepted_rid", pa.int64()),
-        ("event_rid", pa.int64()),
-        ("event_status", pa.string()),
-    ]
+    [(name, pa.string() if kind == "string" else pa.int64()) for name, kind in (c.split() for c in _GALLERY_OUT.split(", "))]
 )
 
 
-def _replay_gallery(group: pa.Table) -> pa.Table:
-    """One product: stored images, then its uploads, cover changes and deletes in request order."""
-    cols = {name: group.column(name).to_pylist() for name in group.column_names}
-    g = cols["g"][0]
-    sort, events = {}, []
-    for kind, rid, iid, so, n, ids, target in zip(
-        cols["kind"], cols["request_id"], cols["ImageId"], cols["SortOrder"], cols["n"], cols["ids"], cols["target"]
-    ):
-        if kind == "image":
-            sort[iid] = so
-        else:
-            events.append((rid, kind, n, ids, target))
-    events.sort(key=lambda e: e[0])
-    accepted, answers = [], []
-    for rid, kind, n, ids, target in events:
-        if kind == "upload":
-            if len(sort) + n > QUOTA:
-                answers.append((rid, "quota_exceeded"))
+def _answer(event: dict, sort: dict[int, int | None]) -> str:
+    """Apply one request to a gallery, given as the SortOrder of each image."""
+    target = event["target"]
+    if event["kind"] == "upload":
+        if len(sort) + event["n"] > QUOTA:
+            return "quota_exceeded"
+        top = max((v for v in sort.values() if v is not None), default=-1)
+        sort.update({image: top + 1 + pos for pos, image in enumerate(event["ids"])})
+    elif target not in sort:
+        return NOT_FOUND
+    elif event["kind"] == "cover":
+        sort.update({image: image for image, v in sort.items() if v == 0})
+        sort[target] = 0
+    elif sort.pop(target) == 0 and sort:
+        sort[min(sort, key=lambda i: (sort[i] is not None, sort[i] or 0, i))] = 0
+    return OK
+
+
+def _replay_galleries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replay galleries that come one after another, each as its stored images and then its requests in order.
+
+    Requests stream through, however many name one product; only the gallery itself is held.
+    """
+    group, sort = None, {}
+
+    def images() -> list[dict]:
+        return [{"g": group, "ImageId": image, "SortOrder": v} for image, v in sort.items()]
+
+    for batch in batches:
+        out = []
+        for event in batch.to_pylist():
+            if event["g"] != group:
+                out += images()
+                group, sort = event["g"], {}
+            if event["kind"] == "image":
+                sort[event["ImageId"]] = event["SortOrder"]
                 continue
-            top = max((v for v in sort.values() if v is not None), default=-1)
-            for pos in range(n):
-                sort[ids[pos]] = top + 1 + pos
-            accepted.append(rid)
-            answers.append((rid, OK))
-        elif target not in sort:
-            answers.append((rid, NOT_FOUND))
-        elif kind == "cover":
-            for h in list(sort):
-                if h != target and sort[h] == 0:
-                    sort[h] = h
-            sort[target] = 0
-            answers.append((rid, OK))
-        else:
-            was_cover = sort.pop(target) == 0
-            if was_cover and sort:
-                first = min(sort, key=lambda i: (sort[i] is not None, sort[i] if sort[i] is not None else 0, i))
-                sort[first] = 0
-            answers.append((rid, OK))
-    rows = [(g, h, v, None, None, None) for h, v in sort.items()]
-    rows += [(g, None, None, rid, None, None) for rid in accepted]
-    rows += [(g, None, None, None, rid, status) for rid, status in answers]
-    names = ["ProductID", "ImageId", "SortOrder", "accepted_rid", "event_rid", "event_status"]
-    return pa.table([list(c) for c in zip(*rows)] if rows else [[] for _ in names], schema=_GALLERY_ARROW)
+            rid, status = event["request_id"], _answer(event, sort)
+            accepted = rid if event["kind"] == "upload" and status == OK else None
+            out.append({"g": group, "accepted_rid": accepted, "event_rid": rid, "event_status": status})
+        yield pa.RecordBatch.from_pylist(out, _GALLERY_ARROW)
+    yield pa.RecordBatch.from_pylist(images(), _GALLERY_ARROW)
 
 
 def apply_gallery_changes(shop: Shop, known: DataFrame | None = None) -> Change:
@@ -381,7 +373,8 @@ def apply_gallery_changes(shop: Shop, known: DataFrame | None = None) -> Change:
     the accepted set stops changing), routes every cover change and delete to
     the product owning its image, and replays each product.  Rounds repeat
     until the accepted uploads are the same twice in a row.  Requests naming no
-    image are no-ops; images of products missing from the catalog are kept.
+    image are no-ops; images of products missing from the catalog are kept.  An image
+    without a product is a gallery of its own.
     """
     spark = shop.spark
     work_dir(spark)
@@ -392,9 +385,11 @@ def apply_gallery_changes(shop: Shop, known: DataFrame | None = None) -> Change:
         "request_id", F.when(F.col("route") == R.IMAGE_SET_COVER, "cover").otherwise("delete").alias("kind"), "key"
     )
     base = max_key(images, "ImageId")
-    stored_owner = images.filter(F.col("ProductID").isNotNull()).select(F.col("ImageId").alias("_oid"), F.col("ProductID").alias("_og"))
-    stored_events = images.filter(F.col("ProductID").isNotNull()).select(
-        F.col("ProductID").alias("g"), F.lit("image").alias("kind"), F.lit(None).cast("bigint").alias("request_id"),
+    # Product ids are not negative, so an image without one can be told by its own id.
+    grouped = images.withColumn("g", F.coalesce(F.col("ProductID"), -F.col("ImageId")))
+    stored_owner = grouped.select(F.col("ImageId").alias("_oid"), F.col("g").alias("_og"))
+    stored_events = grouped.select(
+        "g", F.lit("image").alias("kind"), F.lit(None).cast("bigint").alias("request_id"),
         "ImageId", "SortOrder", F.lit(None).cast("int").alias("n"), F.lit(None).cast("array<bigint>").alias("ids"),
         F.lit(None).cast("bigint").alias("target"),
     )
@@ -422,7 +417,8 @@ def apply_gallery_changes(shop: Shop, known: DataFrame | None = None) -> Change:
         changing = upload_events.select("g").unionByName(routed.select("g")).distinct().checkpoint(eager=True)
         touched_images = stored_events.join(changing, "g", "left_semi")
         events = touched_images.unionByName(upload_events).unionByName(routed)
-        replayed = events.groupBy("g").applyInArrow(_replay_gallery, _GALLERY_OUT).checkpoint(eager=True)
+        in_order = events.repartition("g").sortWithinPartitions("g", F.col("request_id").asc_nulls_first())
+        replayed = in_order.mapInArrow(_replay_galleries, _GALLERY_OUT).checkpoint(eager=True)
         accepted_now = replayed.filter(F.col("accepted_rid").isNotNull()).select(F.col("accepted_rid").alias("request_id"))
         changed = (
             accepted_now.exceptAll(accepted_prev).limit(1).count() + accepted_prev.exceptAll(accepted_now).limit(1).count()
@@ -430,30 +426,23 @@ def apply_gallery_changes(shop: Shop, known: DataFrame | None = None) -> Change:
         if not changed:
             break
         accepted_prev = accepted_now.checkpoint(eager=True)
-    kept = images.filter(F.col("ProductID").isNotNull()).join(
-        changing.select(F.col("g").alias("_rp")), F.col("ProductID") == F.col("_rp"), "left_anti"
-    )
-    final = replayed.filter(F.col("ImageId").isNotNull()).select("ProductID", "ImageId", "SortOrder").unionByName(
-        kept.select("ProductID", "ImageId", "SortOrder")
-    )
+    kept = grouped.join(changing, "g", "left_anti")
+    final = replayed.where("ImageId is not null").select("g", "ImageId", "SortOrder").unionByName(kept.select("g", "ImageId", "SortOrder"))
     new_meta = numbered.filter(F.col("_acc") == 0).select(
         F.col("guess").alias("_nid"), F.col("Image_url").alias("_nurl"), F.col("request_ts").alias("_nts")
     )
     stored = images.select(F.col("ImageId").alias("_sid"), F.col("Image_url").alias("_surl"), F.col("UploadedAt").alias("_sts"))
     table = (
-        final.select("ProductID", "ImageId", "SortOrder").join(stored, F.col("ImageId") == F.col("_sid"), "left")
+        final.join(stored, F.col("ImageId") == F.col("_sid"), "left")
         .join(new_meta, F.col("ImageId") == F.col("_nid"), "left")
         .select(
             "ImageId",
-            "ProductID",
+            F.when(F.col("g") >= 0, F.col("g")).alias("ProductID"),
             F.coalesce(F.col("_surl"), F.col("_nurl")).alias("Image_url"),
             "SortOrder",
             F.coalesce(F.col("_sts"), F.col("_nts")).alias("UploadedAt"),
         )
     )
-    untouched = images.filter(F.col("ProductID").isNull())
-    deleted_orphans = targets.filter(F.col("kind") == "delete").select(F.col("key").alias("_gone"))
-    table = table.unionByName(untouched.join(deleted_orphans, F.col("ImageId") == F.col("_gone"), "left_anti"))
     upload_answers = _upload_requests(shop, known).select("request_id", "reason")
     answers = replayed.filter(F.col("event_rid").isNotNull()).select(
         F.col("event_rid").alias("_erid"), F.col("event_status").alias("_es")

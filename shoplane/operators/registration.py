@@ -16,9 +16,11 @@ Each round's state is checkpointed so the plan never grows with the rounds.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,10 @@ from shoplane.session import work_dir
 from shoplane.sources import requests as R
 from shoplane.sources.tables import Shop
 
+# Conflict groups are settled in Python workers; this sends the module's functions along,
+# so that executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 UNDECIDED = "undecided"
 
 

@@ -122,3 +122,24 @@ def test_gallery_replay_answers_each_gallery_request_once(spark, data_dir):
     for r in alone:
         if r.reason not in (None, "quota_exceeded"):
             assert mine[r.request_id] == r.reason
+
+
+def test_images_without_a_product_change_alone(spark):
+    images = [(1, None, 4), (2, None, 0), (3, 7, 0), (4, None, 0)]
+    asked = [(R.IMAGE_SET_COVER, "1", None), (R.IMAGE_DELETE, "2", None), (R.IMAGE_SET_COVER, "2", None), (R.IMAGE_DELETE, "2", None)]
+    change = G.apply_gallery_changes(_shop(spark, images, asked))
+    got = {r.ImageId: (r.ProductID, r.SortOrder) for r in change.tables["product_image"].collect()}
+    assert got == {1: (None, 0), 3: (7, 0), 4: (None, 0)}
+    assert sorted((r.request_id, r.status) for r in change.outcomes.collect()) == [(1, "ok"), (2, "ok"), (3, "not_found"), (4, "not_found")]
+
+
+def test_a_product_with_most_uploads_is_replayed_in_order(spark):
+    # Made-up log: many uploads for one product, and deletes of its stored images.
+    asked = [(R.IMAGE_UPLOAD, "7", '{"files": [%s]}' % ", ".join(['"a.png"'] * (1 + n % 3))) for n in range(25_000)]
+    asked[9_000], asked[20_000] = (R.IMAGE_DELETE, "1", None), (R.IMAGE_DELETE, "2", None)
+    shop = _shop(spark, [(1, 7, 0), (2, 7, 1)], asked)
+    table = G.apply_gallery_changes(shop).tables["product_image"]
+    got = {r.ImageId: (r.ProductID, r.SortOrder) for r in table.collect()}
+    stored = [{"ImageId": 1, "ProductID": 7, "SortOrder": 0}, {"ImageId": 2, "ProductID": 7, "SortOrder": 1}]
+    log = [{"request_id": n, "route": route, "path_id": path, "body": body} for n, (route, path, body) in enumerate(asked, start=1)]
+    assert got == replay.replay_gallery_log(stored, {7}, log)
