@@ -183,6 +183,16 @@ def test_certain_personal_data_is_always_reported(spark):
     assert got[0].spans.startswith("email:2:19,ip:21:31")
 
 
+def test_rare_forms_of_personal_data_teach_the_trees_too(spark):
+    # Contact data made up for the test: one address in 150 texts, among very many numbers.
+    rng = np.random.default_rng(6)
+    numbers = [" ".join(f"order {n} left" for n in rng.integers(10**9, 10**10, 10)) for _ in range(6000)]
+    texts = [f"{t} or n{i}.x@mail{i % 9}.example.org too" if i % 150 == 0 else t for i, t in enumerate(numbers)]
+    hidden = ["or jo.doe(at)mail.example.org too", "order 4831190275 left"]
+    got = {r.doc_id: r.spans for r in find_personal_data(frame(spark, [*texts, *hidden])).where("doc_id >= 6000").collect()}
+    assert got == {6000: "email:3:29", 6001: ""}
+
+
 def test_personal_data_without_its_mark_is_added(spark):
     # Contact data made up for the test.
     rng = np.random.default_rng(5)
