@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import identify_language
 from shoplane.llm.decontamination import benchmark_hits
 from shoplane.llm.exact_duplicates import exact_duplicates
-from shoplane.llm.language import train_language_model
+from shoplane.llm.language import calibrated_language_model, train_language_model
 from shoplane.llm.mixing import mix_sources, mixed_documents
 from shoplane.llm.personal_data import find_personal_data
 from shoplane.llm.secrets import scan, scan_secrets
@@ -137,6 +137,17 @@ def test_languages_are_told_apart_on_texts_not_learned(spark):
     assert train_language_model(docs.limit(0)).languages == []
 
 
+def test_every_labelled_text_is_learned(spark):
+    # One word for each text, made up for the test; each counts 1 more than a bucket never seen.
+    texts = ["".join(chr(97 + n // 26**k % 26) for k in range(4)) for n in range(25_000)]
+    docs = spark.createDataFrame([(t, "xx") for t in texts], "text string, lang string")
+    model, limits = calibrated_language_model(docs)
+    for learned in (model, train_language_model(docs)):
+        chance = np.exp(learned.log_probability[0][:-1])
+        assert round((chance / chance.min() - 1).sum()) == 4 * len(texts)
+    assert limits.keys() == {"xx"}
+
+
 def test_texts_in_no_learned_language_are_dropped(spark):
     words = {"de": "der die und nicht schön über haus", "fr": "le la été avec être maison où"}
     rows = [(" ".join(np.random.default_rng(i).permutation(w.split())), lang) for i in range(60) for lang, w in words.items()]
