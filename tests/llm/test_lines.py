@@ -1,6 +1,9 @@
 """Line classes against the edit distance of all pairs."""
 
 import random
+import re
+
+from pyspark.sql import functions as F
 
 from shoplane.llm import lines as line_groups
 from shoplane.llm.lines import near_duplicate_lines
@@ -22,7 +25,7 @@ def edited(rng, line, edits):
     return line
 
 
-def classes(lines):
+def classes(lines, edits=2):
     """The lines connected by as many edits as their length allows, from all pairs."""
     parent = {line: line for line in lines}
 
@@ -33,7 +36,7 @@ def classes(lines):
 
     for a in lines:
         for b in lines:
-            if a < b and abs(len(a) - len(b)) <= 2 and distance(a, b) <= min(2, len(a) // 5, len(b) // 5):
+            if a < b and abs(len(a) - len(b)) <= edits and distance(a, b) <= min(edits, len(a) // 5, len(b) // 5):
                 parent[top(a)] = top(b)
     groups = {}
     for line in lines:
@@ -41,9 +44,9 @@ def classes(lines):
     return sorted(sorted(g) for g in groups.values())
 
 
-def found_classes(spark, lines):
+def found_classes(spark, lines, **settings):
     rows = [(i, f"  {line}\n\n{line}", "clash") for i, line in enumerate(sorted(lines))] + [(99_999, None, None)]
-    got = near_duplicate_lines(spark.createDataFrame(rows, "doc_id long, text string, line string")).collect()
+    got = near_duplicate_lines(spark.createDataFrame(rows, "doc_id long, text string, line string"), **settings).collect()
     assert len(got) == len(lines) and all(r.n_rows == 2 for r in got)
     assert all(r.kept == (r.class_id == r.line_id) for r in got)
     named, groups = dict(enumerate(sorted(lines))), {}
@@ -96,3 +99,20 @@ def test_lines_with_another_word_changed_are_not_all_compared(spark, monkeypatch
 
 def test_no_rows_give_no_lines(spark):
     assert near_duplicate_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_keys_are_short_enough_to_be_compiled(spark, capsys):
+    lines = spark.range(9).select("id", F.col("id").cast("string").alias("line"), F.lit(30).alias("size"))
+    _, keys, _, _ = zip(*line_groups._line_keys(2, 5))
+    wide = lines.withColumn("wide", line_groups._wide(F.col("line"))).withColumns(line_groups._cuts(2))
+    wide.select("id", F.array(*keys)).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # Java only ever interprets methods of more than 8,000 bytes.
+    assert sizes and max(sizes) < 8000
+
+
+def test_three_edits_have_the_classes_of_all_pairs(spark):
+    rng = random.Random(6)
+    base = "".join(rng.choice("abcdefgh é") for _ in range(50)).strip()
+    lines = sorted({edited(rng, base, rng.choice([1, 3, 5, 7])).strip(" ") for _ in range(60)})
+    assert found_classes(spark, lines, distance=3) == classes(lines, 3)
